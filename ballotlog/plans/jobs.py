@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ballotlog.operators import events as ev
 from ballotlog.operators import sessions as ss
+from ballotlog.operators import votes as vt
 from ballotlog.plans.pipelines import isolate_and_store, rank_zones
 from ballotlog.profile import DEFAULT_PROFILE
 from ballotlog.session import fresh_folder
@@ -114,3 +115,86 @@ def timestamp_parse_failures(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_folder(spark, "unreadable_times")
     ev.unreadable_times(_logs(spark, root)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- vote reports
+
+
+def machine_day_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Per machine log and day: ready time, first vote start, last vote end and events."""
+    return vt.machine_day_bounds(_isolated(spark, root))
+
+
+def late_closing_sections(spark: SparkSession, root: str) -> DataFrame:
+    """Machine logs with events after midnight of an election day."""
+    return vt.late_closing_sections(_isolated(spark, root))
+
+
+def biometric_share_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Per zone: share of completed votes authorised by fingerprint, and manual authorisations."""
+    return vt.biometric_share_by_zone(_isolated(spark, root))
+
+
+def fingerprint_retries(spark: SparkSession, root: str) -> DataFrame:
+    """Distribution of fingerprint requests per completed vote."""
+    return vt.fingerprint_retries(_isolated(spark, root))
+
+
+def abandoned_votes_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Per zone: started votes and votes that never reached the end marker."""
+    return vt.abandoned_votes_by_zone(_isolated(spark, root))
+
+
+def repeat_election_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Zones with votes on the second-round day: votes, machines and mean duration."""
+    return vt.repeat_election_zones(_isolated(spark, root))
+
+
+def machines_per_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Machine logs and isolated events per zone and day."""
+    return vt.machines_per_zone(_isolated(spark, root))
+
+
+def zone_rank_within_state(spark: SparkSession, root: str) -> DataFrame:
+    """Zones ranked within their state by average per-machine vote time."""
+    return vt.zone_rank_within_state(_isolated(spark, root))
+
+
+def slowest_machines(spark: SparkSession, root: str) -> DataFrame:
+    """The ten machine logs with the longest average time per vote."""
+    return ss.top_by(vt.machine_stats(_isolated(spark, root)), "avg_vote_seconds", ["uf", "filename"], 10)
+
+
+def machine_vote_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per machine log and day: votes and mean, median, min and max vote time."""
+    return vt.machine_vote_stats(_isolated(spark, root))
+
+
+def state_vote_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per state: completed votes, machines with votes and average vote time."""
+    return vt.state_vote_stats(_isolated(spark, root))
+
+
+def hourly_vote_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Completed votes per state, day and hour of completion."""
+    return vt.hourly_vote_throughput(_isolated(spark, root))
+
+
+def voter_wait_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Idle time between consecutive completed votes per machine log and day."""
+    return vt.voter_wait_gaps(_isolated(spark, root))
+
+
+def vote_step_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Per zone: mean waiting, authorising and casting time of a vote."""
+    return vt.vote_step_durations(_isolated(spark, root))
+
+
+def daily_state_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Isolated events per state and day by rule group."""
+    return vt.daily_state_event_counts(_isolated(spark, root))
+
+
+def approx_vote_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per zone: approximate median and 90th percentile of per-machine vote time."""
+    return vt.approx_vote_quantiles(_isolated(spark, root))
