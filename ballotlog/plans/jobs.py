@@ -12,13 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballotlog.operators import catalog as cat
 from ballotlog.operators import events as ev
+from ballotlog.operators import metadata as md
+from ballotlog.operators import quality as qa
 from ballotlog.operators import sessions as ss
+from ballotlog.operators import upsert as ups
 from ballotlog.operators import votes as vt
 from ballotlog.plans.pipelines import isolate_and_store, rank_zones
 from ballotlog.profile import DEFAULT_PROFILE
 from ballotlog.session import fresh_folder
-from ballotlog.sources.tables import read_table
+from ballotlog.schema import ISOLATED_EVENTS
+from ballotlog.sources.tables import read_csv_table, read_table, replace_table, write_csv_table
 
 
 def _logs(spark: SparkSession, root: str) -> DataFrame:
@@ -198,3 +203,78 @@ def daily_state_event_counts(spark: SparkSession, root: str) -> DataFrame:
 def approx_vote_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per zone: approximate median and 90th percentile of per-machine vote time."""
     return vt.approx_vote_quantiles(_isolated(spark, root))
+
+
+# ---------------------------------------------------------------- catalogue and quality
+
+
+def rule_hit_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows matched by each of the sixteen rules."""
+    return cat.rule_hit_counts(_logs(spark, root))
+
+
+def unmatched_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Message texts no rule matches, with row and file counts."""
+    return cat.unmatched_messages(_logs(spark, root))
+
+
+def message_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct message text with frequency, file count and rule group."""
+    return cat.message_catalog(_logs(spark, root))
+
+
+def approx_top_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most frequent message texts."""
+    return cat.top_messages(_logs(spark, root), k=20)
+
+
+def approx_distinct_machines(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate number of distinct machine logs per state."""
+    return cat.distinct_machines_per_state(_logs(spark, root))
+
+
+def duplicate_log_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows stored more than once, with their number of copies."""
+    return qa.duplicate_rows(_logs(spark, root))
+
+
+def dedupe_logs(spark: SparkSession, root: str) -> DataFrame:
+    """The consolidated log without repeated rows, written and read back."""
+    path = fresh_folder(spark, "deduplicated_logs")
+    qa.dedupe(_logs(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def file_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored file: rows, unreadable times, first and last event."""
+    return qa.file_row_counts(_logs(spark, root))
+
+
+def machine_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored file: the zone, section, city, place, round and model its own messages state."""
+    return md.machine_metadata(_logs(spark, root))
+
+
+def path_metadata_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Stored files whose own zone, section or city messages disagree with their path."""
+    return md.path_metadata_mismatch(_logs(spark, root))
+
+
+def machine_model_vote_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Average time per vote by machine model."""
+    return md.machine_model_vote_stats(_logs(spark, root))
+
+
+def upsert_resent_logs(spark: SparkSession, root: str) -> DataFrame:
+    """The consolidated log with re-sent files replaced, stored as a new table version."""
+    merged = ups.upsert_files(_logs(spark, root), read_table(spark, root, "resent_logs"))
+    folder = fresh_folder(spark, "consolidated_logs")
+    table = "consolidated_logs_" + folder.rsplit("-", 1)[-1]
+    return replace_table(spark, merged, table, folder)
+
+
+def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Isolated events exported as CSV with a header and read back with their schema."""
+    path = fresh_folder(spark, "isolated_events_csv")
+    write_csv_table(_isolated(spark, root), path)
+    return read_csv_table(spark, path, ISOLATED_EVENTS)

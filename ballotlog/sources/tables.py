@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,3 +68,22 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], spread:
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned Parquet table with its declared schema, columns in schema order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def replace_table(spark: SparkSession, df: DataFrame, table: str, versions_root: str) -> DataFrame:
+    """Atomically replace the contents of catalog table ``table`` with ``df``.
+
+    The new contents are written to a fresh version folder first; only then
+    is the table pointed at it, in one catalog update. Readers see either the
+    old or the new version, never a half-written one, and a failed write
+    leaves the table unchanged. Old versions are left in place for readers
+    still using them.
+    """
+    path = f"{versions_root.rstrip('/')}/version={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=path, source="parquet")
+    return spark.table(table)
