@@ -22,8 +22,15 @@ from ballotlog.operators import votes as vt
 from ballotlog.plans.pipelines import isolate_and_store, rank_zones
 from ballotlog.profile import DEFAULT_PROFILE
 from ballotlog.session import fresh_folder
-from ballotlog.schema import ISOLATED_EVENTS
-from ballotlog.sources.tables import read_csv_table, read_table, replace_table, write_csv_table
+from ballotlog.schema import EVENT_TABLE, ISOLATED_EVENTS, RAW_LOG
+from ballotlog.sources import lines as ln
+from ballotlog.sources.tables import (
+    append_rows,
+    read_csv_table,
+    read_table,
+    replace_table,
+    write_csv_table,
+)
 
 
 def _logs(spark: SparkSession, root: str) -> DataFrame:
@@ -278,3 +285,39 @@ def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_folder(spark, "isolated_events_csv")
     write_csv_table(_isolated(spark, root), path)
     return read_csv_table(spark, path, ISOLATED_EVENTS)
+
+
+# ---------------------------------------------------------------- text lines
+
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "log_lines")
+
+
+def consolidate_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Six-field records of all transcoded round-2 logs, written as CSV with a header and read back."""
+    path = fresh_folder(spark, "consolidated_csv")
+    write_csv_table(ln.consolidate(_lines(spark, root)), path)
+    return read_csv_table(spark, path, RAW_LOG)
+
+
+def load_event_table(spark: SparkSession, root: str) -> DataFrame:
+    """State-folder CSV logs appended to a stored seven-column text table; rejected lines quarantined."""
+    folder = fresh_folder(spark, "event_table")
+    table = "events_" + folder.rsplit("-", 1)[-1]
+    lines = _lines(spark, root)
+    ln.rejected_lines(lines).write.mode("append").parquet(f"{folder}/rejected")
+    append_rows(spark, ln.event_rows(lines), table, f"{folder}/events", EVENT_TABLE)
+    return spark.table(table)
+
+
+def rejected_records(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of state-folder logs that are not six-field records, written to a quarantine table."""
+    path = fresh_folder(spark, "rejected_lines")
+    ln.rejected_lines(_lines(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def record_width_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per state-folder log: lines accepted and lines rejected."""
+    return ln.record_width_report(_lines(spark, root))

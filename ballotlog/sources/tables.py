@@ -87,3 +87,13 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, versions_root:
     else:
         spark.catalog.createTable(table, path=path, source="parquet")
     return spark.table(table)
+
+
+def append_rows(spark: SparkSession, rows: DataFrame, table: str, location: str, schema: T.StructType) -> None:
+    """Create the stored table if it is absent, then append ``rows``.
+
+    Appending the same rows twice stores them twice.
+    """
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION '{location}'")
+    rows.select(*schema.fieldNames()).write.mode("append").insertInto(table)
