@@ -19,10 +19,13 @@ from ballotlog.operators import quality as qa
 from ballotlog.operators import sessions as ss
 from ballotlog.operators import upsert as ups
 from ballotlog.operators import votes as vt
+from ballotlog.plans import pipelines as pl
 from ballotlog.plans.pipelines import isolate_and_store, rank_zones
 from ballotlog.profile import DEFAULT_PROFILE
 from ballotlog.session import fresh_folder
 from ballotlog.schema import EVENT_TABLE, ISOLATED_EVENTS, RAW_LOG
+from ballotlog.sources import archives as ar
+from ballotlog.sources import files as fl
 from ballotlog.sources import lines as ln
 from ballotlog.sources.tables import (
     append_rows,
@@ -321,3 +324,52 @@ def rejected_records(spark: SparkSession, root: str) -> DataFrame:
 def record_width_report(spark: SparkSession, root: str) -> DataFrame:
     """Per state-folder log: lines accepted and lines rejected."""
     return ln.record_width_report(_lines(spark, root))
+
+
+# ---------------------------------------------------------------- raw files and archives
+
+
+def _files(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "log_files")
+
+
+def _archives(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "state_archives")
+
+
+def pending_files(spark: SparkSession, root: str) -> DataFrame:
+    """Raw log files waiting for conversion, their target name and whether it exists."""
+    return fl.pending_files(_files(spark, root))
+
+
+def encoding_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Pending files and bytes per detected encoding."""
+    return fl.encoding_summary(_files(spark, root))
+
+
+def transcode_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Pending raw logs decoded to UTF-8 and written as ``{name}_new.csv`` files.
+
+    The listing's own folders are not writable here, so the targets are
+    written below a fresh folder (keeping their paths); the per-file status
+    report is stored beside them.
+    """
+    folder = fresh_folder(spark, "transcoded")
+    converted = fl.transcode(_files(spark, root))
+    fl.write_texts(converted, f"{folder}/files").write.mode("overwrite").parquet(f"{folder}/status")
+    return converted
+
+
+def unpack_state_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Machine logs extracted from the round-2 state archives, one error row per unreadable archive or member."""
+    return ar.unpack(ar.select_archives(_archives(spark, root)))
+
+
+def archive_error_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every state archive or machine archive that could not be unpacked."""
+    return ar.archive_errors(ar.unpack_members(ar.select_archives(_archives(spark, root))))
+
+
+def ingest_archives(spark: SparkSession, root: str) -> DataFrame:
+    """State archives to the stored consolidated raw log."""
+    return pl.ingest_archives(spark, _archives(spark, root), fresh_folder(spark, "ingested_logs"))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ballotlog.operators.events import isolate
 from ballotlog.operators.sessions import slowest_zones
 from ballotlog.profile import DEFAULT_PROFILE, LogProfile
-from ballotlog.schema import ISOLATED_EVENTS
+from ballotlog.schema import ISOLATED_EVENTS, RAW_LOG
+from ballotlog.sources.archives import archive_errors, log_records, select_archives, unpack_members
 from ballotlog.sources.tables import read_partitioned, write_partitioned
 
 
@@ -32,3 +37,47 @@ def rank_zones(
     """
     events = isolate_and_store(raw, stage_path, profile)
     return slowest_zones(events, k=k, grain=grain, profile=profile)
+
+
+def ingest_archives(
+    spark: SparkSession,
+    files: DataFrame,
+    table_path: str,
+    rounds=(2,),
+    states=DEFAULT_PROFILE.states,
+) -> DataFrame:
+    """State archives to the consolidated raw log stored at ``table_path``; resumable.
+
+    Archives listed in the table's manifest are skipped, so a rerun after a
+    stop only processes the rest. The unpacked logs are staged once (cutting
+    the lineage back to the archive bytes), then the records are written
+    partitioned by archive with dynamic partition overwrite: an archive that
+    is processed again replaces its own rows instead of adding to them. The
+    manifest is appended only after the records are committed. Unreadable
+    archives and members go to ``{table_path}/_errors``. Input is only read.
+    Returns the stored table.
+    """
+    table_path = table_path.rstrip("/")
+    manifest, errors, data = f"{table_path}/_manifest", f"{table_path}/_errors", f"{table_path}/data"
+    selected = select_archives(files, rounds, states)
+    try:
+        done = spark.read.parquet(manifest).select("archive").distinct()
+        selected = selected.join(done, "archive", "left_anti")
+    except AnalysisException:
+        pass
+    stage = f"{table_path}/_staging/{uuid.uuid4().hex}"
+    unpack_members(selected).write.parquet(stage)
+    staged = spark.read.parquet(stage)
+    archive_errors(staged).write.mode("append").parquet(errors)
+    records = log_records(staged, keep_archive=True).withColumn(
+        "archive_id", F.substring(F.sha2(F.col("archive"), 256), 1, 16)
+    )
+    (
+        records.drop("archive")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("archive_id")
+        .parquet(data)
+    )
+    staged.select("archive").distinct().write.mode("append").parquet(manifest)
+    return spark.read.schema(RAW_LOG).parquet(data).select(*RAW_LOG.fieldNames())
