@@ -27,6 +27,8 @@ from ballotlog.schema import EVENT_TABLE, ISOLATED_EVENTS, RAW_LOG
 from ballotlog.sources import archives as ar
 from ballotlog.sources import files as fl
 from ballotlog.sources import lines as ln
+from ballotlog.streaming import isolate as st_iso
+from ballotlog.streaming import stats as st_stats
 from ballotlog.sources.tables import (
     append_rows,
     read_csv_table,
@@ -373,3 +375,33 @@ def archive_error_report(spark: SparkSession, root: str) -> DataFrame:
 def ingest_archives(spark: SparkSession, root: str) -> DataFrame:
     """State archives to the stored consolidated raw log."""
     return pl.ingest_archives(spark, _archives(spark, root), fresh_folder(spark, "ingested_logs"))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_isolate_events(spark: SparkSession, root: str) -> DataFrame:
+    """The consolidated log read as a stream of files, isolated into an append-only table; returns the table."""
+    folder = fresh_folder(spark, "stream_isolate")
+    raw = st_iso.read_raw_stream(spark, f"{root.rstrip('/')}/machine_logs*.parquet")
+    query = st_iso.start_isolation(raw, f"{folder}/table", f"{folder}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return st_iso.read_isolated(spark, f"{folder}/table")
+
+
+def stream_zone_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per-zone vote time kept up to date while isolated events stream in (machine grain)."""
+    folder = fresh_folder(spark, "stream_zone_stats")
+    events = st_stats.read_isolated_stream(spark, f"{root.rstrip('/')}/isolated_events*.parquet")
+    query = st_stats.start_zone_stats(events, f"{folder}/totals", f"{folder}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return st_stats.zone_stats_from_totals(spark, f"{folder}/totals")
+
+
+def stream_hourly_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Events, vote starts and ends per state and hour from the consolidated log read as a stream."""
+    folder = fresh_folder(spark, "stream_hourly_counts")
+    raw = st_iso.read_raw_stream(spark, f"{root.rstrip('/')}/machine_logs*.parquet")
+    query = st_stats.start_hourly_counts(raw, f"{folder}/table", f"{folder}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return spark.read.parquet(f"{folder}/table")
