@@ -11,22 +11,25 @@ from pyspark.sql import functions as F
 
 from ballotlog.profile import NameLayout
 
-_NAME = r"([^/\\]*)$"
-_FOLDER = r"([^/\\]*)[/\\][^/\\]*$"
-
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _last_segment(path: Column) -> Column:
+    return F.substring_index(F.substring_index(path, "/", -1), "\\", -1)
+
+
 def base_name(path: Column | str) -> Column:
     """Last path segment."""
-    return F.regexp_extract(_as_col(path), _NAME, 1)
+    return _last_segment(_as_col(path))
 
 
 def parent_folder(path: Column | str) -> Column:
     """The segment before the last one, or '' when there is none."""
-    return F.regexp_extract(_as_col(path), _FOLDER, 1)
+    p = _as_col(path)
+    head = p.substr(F.lit(1), F.length(p) - F.length(_last_segment(p)) - 1)
+    return _last_segment(head)
 
 
 def file_identity(path: Column | str) -> Column:

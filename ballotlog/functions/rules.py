@@ -27,11 +27,59 @@ def rule_predicate(description: Column | str, rule: MessageRule) -> Column:
     return F.coalesce(test, F.lit(False))
 
 
+def like_to_regex(pattern: str) -> str:
+    """A Java regex (for ``rlike``'s find semantics) equal to a SQL LIKE pattern.
+
+    ``%`` is any run of characters, ``_`` any one character, and ``\\``
+    escapes the next one; everything else is literal. Leading and trailing
+    ``%`` are dropped instead of anchoring, so prefix and substring patterns
+    stop at the first possible match.
+    """
+    body, i = [], 0
+    while i < len(pattern):
+        ch = pattern[i]
+        if ch == "\\" and i + 1 < len(pattern):
+            i += 1
+            ch = pattern[i]
+            body.append(ch if ch.isalnum() or not ch.isascii() else "\\" + ch)
+        elif ch == "%":
+            body.append(".*")
+        elif ch == "_":
+            body.append(".")
+        else:
+            body.append(ch if ch.isalnum() or not ch.isascii() or ch == " " else "\\" + ch)
+        i += 1
+    head = not (body and body[0] == ".*")
+    tail = not (body and body[-1] == ".*")
+    while body and body[0] == ".*":
+        body.pop(0)
+    while body and body[-1] == ".*":
+        body.pop()
+    return ("^" if head else "") + "".join(body) + ("$" if tail else "")
+
+
 def any_rule(description: Column | str, rules: tuple[MessageRule, ...] = MESSAGE_RULES) -> Column:
-    """True when at least one rule matches (a row is kept once however many match)."""
-    if not rules:
+    """True when at least one rule matches (a row is kept once however many match).
+
+    Built for the hot path: equality rules become one set lookup, and all
+    ILIKE rules become one regex over the description lowered once — the
+    same test as ``lower(description) LIKE lower(pattern)`` for each rule.
+    """
+    d = _as_col(description)
+    exact = [r.pattern for r in rules if r.op == "equals"]
+    likes = [r.pattern for r in rules if r.op == "ilike"]
+    unknown = [r for r in rules if r.op not in ("equals", "ilike")]
+    if unknown:
+        raise ValueError(f"unknown rule operator {unknown[0].op!r}")
+    tests = []
+    if exact:
+        tests.append(d.isin(exact))
+    if likes:
+        regex = "(?s)" + "|".join(f"(?:{like_to_regex(p.lower())})" for p in likes)
+        tests.append(F.lower(d).rlike(regex))
+    if not tests:
         return F.lit(False)
-    return reduce(or_, [rule_predicate(description, r) for r in rules])
+    return F.coalesce(reduce(or_, tests), F.lit(False))
 
 
 def group_predicate(description: Column | str, group: str, rules: tuple[MessageRule, ...] = MESSAGE_RULES) -> Column:

@@ -5,20 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted event-time layouts: the whole string must match, and the six
-# capture groups are named in the order they appear.
-DAY_FIRST = (r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})$", ("day", "month", "year", "hour", "minute", "second"))
-ISO = (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", ("year", "month", "day", "hour", "minute", "second"))
+# Accepted event-time layouts: the whole string must have this shape, and
+# each field sits at a fixed 1-based (position, length).
+DAY_FIRST = (
+    r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$",
+    {"day": (1, 2), "month": (4, 2), "year": (7, 4), "hour": (12, 2), "minute": (15, 2), "second": (18, 2)},
+)
+ISO = (
+    r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$",
+    {"year": (1, 4), "month": (6, 2), "day": (9, 2), "hour": (12, 2), "minute": (15, 2), "second": (18, 2)},
+)
 EVENT_TIME_LAYOUTS = (DAY_FIRST, ISO)
 
 
-def _from_layout(text: Column, regex: str, order: tuple[str, ...]) -> Column:
-    part = {name: F.regexp_extract(text, regex, i + 1).cast("int") for i, name in enumerate(order)}
+def _from_layout(text: Column, shape: str, fields: dict[str, tuple[int, int]]) -> Column:
+    part = {name: F.substring(text, pos, length).try_cast("int") for name, (pos, length) in fields.items()}
     built = F.try_make_timestamp_ntz(
         part["year"], part["month"], part["day"], part["hour"], part["minute"], part["second"]
     )
     # make_timestamp rolls second 60 into the next minute; a log time never has it.
-    return F.when(text.rlike(regex) & (part["second"] < 60), built)
+    return F.when(text.rlike(shape) & (part["second"] < 60), built)
 
 
 def parse_event_time(text: Column | str, layouts=EVENT_TIME_LAYOUTS) -> Column:
@@ -26,11 +32,12 @@ def parse_event_time(text: Column | str, layouts=EVENT_TIME_LAYOUTS) -> Column:
 
     The whole string must be ``dd/MM/yyyy HH:mm:ss`` or ``yyyy-MM-dd HH:mm:ss``
     and name a real calendar date and time; anything else, including empty
-    strings and nulls, gives null. No time zone is involved, so the result
-    does not depend on the session zone.
+    strings and nulls, gives null. Digits are taken at fixed positions after
+    one shape test, and no time zone is involved, so the result does not
+    depend on the session zone.
     """
     t = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(*[_from_layout(t, regex, order) for regex, order in layouts])
+    return F.coalesce(*[_from_layout(t, shape, fields) for shape, fields in layouts])
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -48,17 +48,17 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
     return reader.option("enforceSchema", "true").schema(schema).csv(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str], spread: int = 32) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write Parquet partitioned by ``partition_by``.
 
-    Rows are first spread over ``partition_by`` plus a salt of ``spread``
-    values taken from each row's position, so a hot partition value (or a
-    set of identical rows) is written by many tasks while each task writes
-    few files.
+    A rebalance on the partition columns lets adaptive execution size the
+    write tasks from the measured data: small partition values are written
+    together and a hot one (such as one state holding a large share of the
+    rows) is split over several tasks, so the file count follows the data
+    size rather than the task count.
     """
-    salt = F.pmod(F.monotonically_increasing_id(), F.lit(spread))
     (
-        df.repartition(*[F.col(c) for c in partition_by], salt)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .partitionBy(*partition_by)
         .parquet(path)
