@@ -57,6 +57,14 @@ def assign_vote_ids(events: DataFrame, start_marker: str = DEFAULT_PROFILE.start
     return events.join(numbered, cond, "inner").select(*events.columns, "vote_id")
 
 
+def boundary_events(numbered: DataFrame, profile: LogProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Start and end markers of events that carry a ``vote_id``, with the columns a vote needs."""
+    markers = F.col(DESC).isin(profile.start_marker, profile.end_marker)
+    return numbered.filter(markers).select(
+        TS, DESC, "uf", "event_date", "filename", "city_code", "zone_code", "section_code", "vote_id"
+    )
+
+
 def timestamp_profile(
     events: DataFrame,
     profile: LogProfile = DEFAULT_PROFILE,

@@ -12,7 +12,13 @@ from ballotlog.operators.events import isolate
 from ballotlog.operators.sessions import slowest_zones
 from ballotlog.profile import DEFAULT_PROFILE, LogProfile
 from ballotlog.schema import ISOLATED_EVENTS, RAW_LOG
-from ballotlog.sources.archives import archive_errors, log_records, select_archives, unpack_members
+from ballotlog.sources.archives import (
+    archive_errors,
+    log_records,
+    select_archives,
+    unpack_archive_files,
+    unpack_members,
+)
 from ballotlog.sources.tables import read_partitioned, write_partitioned
 
 
@@ -48,6 +54,10 @@ def ingest_archives(
 ) -> DataFrame:
     """State archives to the consolidated raw log stored at ``table_path``; resumable.
 
+    ``files`` is a binary-file listing; with a ``content`` column the bytes
+    are taken from it, without one each archive is opened by path and read
+    member by member (for archives too large to be one value).
+
     Archives listed in the table's manifest are skipped, so a rerun after a
     stop only processes the rest. The unpacked logs are staged once (cutting
     the lineage back to the archive bytes), then the records are written
@@ -66,7 +76,8 @@ def ingest_archives(
     except AnalysisException:
         pass
     stage = f"{table_path}/_staging/{uuid.uuid4().hex}"
-    unpack_members(selected).write.parquet(stage)
+    unpack = unpack_members if "content" in selected.columns else unpack_archive_files
+    unpack(selected).write.parquet(stage)
     staged = spark.read.parquet(stage)
     archive_errors(staged).write.mode("append").parquet(errors)
     records = log_records(staged, keep_archive=True).withColumn(

@@ -16,8 +16,9 @@ import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ballotlog.functions.paths import base_name
 from ballotlog.functions.records import is_valid_record, parse_record, record_fields
@@ -33,20 +34,21 @@ STEM_CUT = 7
 _MEMBERS = "round int, uf string, archive string, member string, stem string, inner binary, error string"
 _LOGS = "round int, uf string, archive string, member string, stem string, content binary, error string"
 
-ZIP_MAGIC = b"PK\x03\x04"
-EMPTY_ZIP_MAGIC = b"PK\x05\x06"
 SEVEN_ZIP_MAGIC = b"7z\xbc\xaf\x27\x1c"
 
 
 def select_archives(files: DataFrame, rounds=(2,), states=STATES) -> DataFrame:
-    """Archives named ``{round}_{uf}.zip`` for the chosen rounds and states, with both parsed out."""
+    """Archives named ``{round}_{uf}.zip`` for the chosen rounds and states, with both parsed out.
+
+    ``files`` is a binary-file listing; its ``content`` column is kept when present.
+    """
     name = base_name(F.col("path"))
     wanted = [f"{r}_{uf}.zip" for r in rounds for uf in states]
     return files.filter(name.isin(wanted)).select(
         F.regexp_extract(name, r"^(\d+)_", 1).cast("int").alias("round"),
         F.regexp_extract(name, r"^\d+_(.*)\.zip$", 1).alias("uf"),
         F.col("path").alias("archive"),
-        "content",
+        *(["content"] if "content" in files.columns else []),
     )
 
 
@@ -150,3 +152,91 @@ def log_records(unpacked: DataFrame, keep_archive: bool = False) -> DataFrame:
         *(["archive"] if keep_archive else []),
     )
     return rows
+
+
+def scan_archives(spark: SparkSession, root: str, rounds=(2,), states=STATES, with_content: bool = True) -> DataFrame:
+    """State archives under ``root`` (any depth) named ``{round}_{uf}.zip`` for the chosen rounds and states.
+
+    Returns ``round, uf, archive`` and, with ``with_content``, the archive
+    bytes. Without content only the file listing is read. An empty or
+    missing folder gives an empty frame.
+    """
+    try:
+        files = (
+            spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.zip")
+            .load(root.rstrip("/"))
+        )
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], "round int, uf string, archive string" + (", content binary" if with_content else ""))
+    return select_archives(files.select("path", *(["content"] if with_content else [])), rounds, states)
+
+
+def _open_archive(path: str):
+    from pyarrow import fs
+
+    if "://" in path:
+        filesystem, local = fs.FileSystem.from_uri(path)
+    else:
+        filesystem, local = fs.LocalFileSystem(), path[len("file:"):] if path.startswith("file:") else path
+    return filesystem.open_input_file(local)
+
+
+def _list_file_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    cols = ["round", "uf", "archive", "member", "stem", "entry", "error"]
+    for pdf in batches:
+        for rnd, uf, archive in zip(pdf["round"], pdf["uf"], pdf["archive"]):
+            rows = []
+            try:
+                with _open_archive(archive) as handle, zipfile.ZipFile(handle) as outer:
+                    last = {}
+                    for info in outer.infolist():
+                        member = info.filename.replace("\\", "/").rsplit("/", 1)[-1]
+                        if not info.is_dir() and member.endswith(MEMBER_SUFFIX):
+                            last.pop(member, None)
+                            last[member] = info.filename
+                    rows = [(rnd, uf, archive, m, m[:-STEM_CUT], name, None) for m, name in last.items()]
+            except Exception as err:
+                rows = [(rnd, uf, archive, None, None, None, _error(err))]
+            yield pd.DataFrame(rows, columns=cols)
+
+
+def _read_file_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        inner, errors = [], []
+        for archive, entry, error in zip(pdf["archive"], pdf["entry"], pdf["error"]):
+            if error is not None:
+                inner.append(None)
+                errors.append(error)
+                continue
+            try:
+                with _open_archive(archive) as handle, zipfile.ZipFile(handle) as outer:
+                    inner.append(outer.read(entry))
+                    errors.append(None)
+            except Exception as err:
+                inner.append(None)
+                errors.append(_error(err))
+        out = pdf.drop(columns=["entry", "error"])
+        out["inner"] = inner
+        out["error"] = errors
+        yield out
+
+
+def unpack_archive_files(archives: DataFrame, spread: int | None = None) -> DataFrame:
+    """Like :func:`unpack_members`, for archives given by path (``round, uf, archive``) instead of bytes.
+
+    Pass one reads only each archive's member table; after the shuffle each
+    task opens the archive itself and seeks to its own members, so no archive
+    is ever held whole in memory and a state with thousands of machines is
+    unpacked by many tasks. Works for archives of any size on any file system
+    Arrow can open.
+    """
+    listed = archives.select("round", "uf", "archive").mapInPandas(
+        _list_file_members, "round int, uf string, archive string, member string, stem string, entry string, error string"
+    )
+    spread_out = listed.repartition(spread, "archive", "member") if spread else listed.repartition("archive", "member")
+    members = spread_out.mapInPandas(_read_file_members, _MEMBERS)
+    return members.mapInPandas(_open_members, _LOGS)

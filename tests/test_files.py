@@ -208,3 +208,32 @@ def test_nested_archive_cases(spark):
     assert [tuple(r) for r in recs] == [
         ("27/10/2024 08:00:00", "INFO", "1", "VOTA", "Zona Eleitoral: 0002", "AB", "2_SP/o1000100020003-_new.csv")
     ]
+
+
+def test_path_based_unpack_equals_content_based(spark, small, tmp_path):
+    archives = pd.read_parquet(Path(small) / "state_archives.parquet")
+    for path, content in zip(archives.path, archives.content):
+        target = tmp_path / path.lstrip("/")
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(bytes(content))
+    listed = ar.scan_archives(spark, str(tmp_path), with_content=False)
+    by_path = ar.unpack_archive_files(listed).collect()
+    by_bytes = ar.unpack_members(ar.scan_archives(spark, str(tmp_path))).collect()
+
+    def key(r):
+        return (r.archive, r.member, r.stem, None if r.content is None else bytes(r.content), r.error is None)
+
+    assert sorted(map(key, by_path), key=str) == sorted(map(key, by_bytes), key=str)
+    assert len(by_path) > 0
+    assert ar.scan_archives(spark, str(tmp_path / "missing")).count() == 0
+
+
+def test_boundary_events_keep_markers_with_vote_ids(spark, tiny):
+    from ballotlog.operators import sessions as ss
+    from ballotlog.profile import END_MARKER, START_MARKER
+
+    numbered = ss.assign_vote_ids(spark.read.parquet(f"{tiny}/isolated_events.parquet"))
+    markers = ss.boundary_events(numbered)
+    assert markers.columns[-1] == "vote_id"
+    assert {r.event_description for r in markers.select("event_description").distinct().collect()} <= {START_MARKER, END_MARKER}
+    assert markers.count() == numbered.filter(numbered.event_description.isin(START_MARKER, END_MARKER)).count()
