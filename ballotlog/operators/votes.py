@@ -227,3 +227,61 @@ def approx_vote_quantiles(events: DataFrame, accuracy: int = 10_000, profile: Lo
             F.col("_q")[1].alias("p90_vote_seconds"),
         )
     )
+
+
+def first_vote_delay(events: DataFrame, profile: LogProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Per machine log and day: seconds from "ready for votes" to the first vote start.
+
+    Only machine-days with both a ready message and a start marker appear;
+    a large delay marks a section that opened late.
+    """
+    bounds = machine_day_bounds(events, profile)
+    return bounds.filter(F.col("ready_at").isNotNull() & F.col("first_start").isNotNull()).select(
+        "uf",
+        "filename",
+        "event_date",
+        "ready_at",
+        "first_start",
+        seconds_between(F.col("ready_at"), F.col("first_start")).alias("delay_seconds"),
+    )
+
+
+def vote_time_by_authorisation(events: DataFrame, profile: LogProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Per zone: completed votes and mean vote time, split by fingerprint and manual authorisation.
+
+    A vote counts as biometric when one of its rows matches the biometric
+    authorisation rule, and as manual when one equals the manual
+    authorisation message (a vote can be both after a failed fingerprint).
+    """
+    feats = {
+        "biometric": rule_predicate(DESC, rule_by_number(14, profile.rules)),
+        "manual": rule_predicate(DESC, rule_by_number(16, profile.rules)),
+    }
+    votes = completed(vote_table(events, profile, "machine", feats))
+    bio = F.coalesce(F.col("biometric_rows"), F.lit(0)) > 0
+    manual = F.coalesce(F.col("manual_rows"), F.lit(0)) > 0
+    d = F.col("duration_seconds")
+    return votes.groupBy("uf", "zone_code").agg(
+        F.count(F.lit(1)).alias("vote_count"),
+        F.count(F.when(bio, 1)).alias("biometric_votes"),
+        F.avg(F.when(bio, d)).alias("biometric_avg_seconds"),
+        F.count(F.when(manual, 1)).alias("manual_votes"),
+        F.avg(F.when(manual, d)).alias("manual_avg_seconds"),
+    )
+
+
+def section_load_curve(events: DataFrame, bucket_minutes: int = 15, profile: LogProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Per section log and day: completed votes per time bucket of completion, and the running total.
+
+    Each polling section has one machine log, so a section is a ``filename``.
+    The running total is a window over one section-day's buckets, at most
+    ``24 * 60 / bucket_minutes`` rows.
+    """
+    bucket = F.window("vote_end", f"{bucket_minutes} minutes").start.alias("bucket_start")
+    counts = (
+        machine_votes(events, profile)
+        .groupBy("uf", "zone_code", "filename", "event_date", bucket)
+        .agg(F.count(F.lit(1)).alias("vote_count"))
+    )
+    running = Window.partitionBy("uf", "zone_code", "filename", "event_date").orderBy("bucket_start")
+    return counts.withColumn("cumulative_votes", F.sum("vote_count").over(running))

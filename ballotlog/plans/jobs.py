@@ -405,3 +405,21 @@ def stream_hourly_event_counts(spark: SparkSession, root: str) -> DataFrame:
     query = st_stats.start_hourly_counts(raw, f"{folder}/table", f"{folder}/checkpoint", available_now=True)
     query.awaitTermination()
     return spark.read.parquet(f"{folder}/table")
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def first_vote_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Per machine log and day: seconds from "ready for votes" to the first vote start."""
+    return vt.first_vote_delay(_isolated(spark, root))
+
+
+def vote_time_by_authorisation(spark: SparkSession, root: str) -> DataFrame:
+    """Per zone: mean vote time of fingerprint-authorised and manually authorised votes."""
+    return vt.vote_time_by_authorisation(_isolated(spark, root))
+
+
+def section_load_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Per section log and day: completed votes per 15 minutes and their running total."""
+    return vt.section_load_curve(_isolated(spark, root))
