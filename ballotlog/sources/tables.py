@@ -22,6 +22,12 @@ CSV_OPTIONS = {
 }
 
 
+# Stands for "no text at all" when reading: the parser reports an unquoted
+# empty field as this token, which then reads as null, while a quoted empty
+# field stays an empty string.
+NULL_TOKEN = "\u0000"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A Parquet table ``{root}/{name}.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -40,9 +46,16 @@ def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a CSV with a header row; types are inferred only when no schema is given.
 
-    A missing path raises an error.
+    Quoted values may span lines. An unquoted empty field reads as null and
+    a quoted empty one (``""``) as an empty string, as written by
+    :func:`write_csv_table`. A missing path raises an error.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = (
+        spark.read.options(**CSV_OPTIONS)
+        .option("multiLine", "true")
+        .option("nullValue", NULL_TOKEN)
+        .option("emptyValue", "")
+    )
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return reader.option("enforceSchema", "true").schema(schema).csv(path)
