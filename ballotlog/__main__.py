@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     from ballotlog.session import build_session
 
     spark = build_session()
-    table[args.job](spark, args.root).write.mode("overwrite").parquet(args.out)
+    table[args.job](spark, args.root).write.parquet(args.out)
 
 
 if __name__ == "__main__":

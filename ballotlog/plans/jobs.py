@@ -130,7 +130,7 @@ def count_records(spark: SparkSession, root: str) -> DataFrame:
 def timestamp_parse_failures(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows whose time cannot be read, written to a quarantine table and read back."""
     path = fresh_folder(spark, "unreadable_times")
-    ev.unreadable_times(_logs(spark, root)).write.mode("overwrite").parquet(path)
+    ev.unreadable_times(_logs(spark, root)).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -253,7 +253,7 @@ def duplicate_log_rows(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_logs(spark: SparkSession, root: str) -> DataFrame:
     """The consolidated log without repeated rows, written and read back."""
     path = fresh_folder(spark, "deduplicated_logs")
-    qa.dedupe(_logs(spark, root)).write.mode("overwrite").parquet(path)
+    qa.dedupe(_logs(spark, root)).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -319,7 +319,7 @@ def load_event_table(spark: SparkSession, root: str) -> DataFrame:
 def rejected_records(spark: SparkSession, root: str) -> DataFrame:
     """Lines of state-folder logs that are not six-field records, written to a quarantine table."""
     path = fresh_folder(spark, "rejected_lines")
-    ln.rejected_lines(_lines(spark, root)).write.mode("overwrite").parquet(path)
+    ln.rejected_lines(_lines(spark, root)).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -358,7 +358,7 @@ def transcode_logs(spark: SparkSession, root: str) -> DataFrame:
     """
     folder = fresh_folder(spark, "transcoded")
     converted = fl.transcode(_files(spark, root))
-    fl.write_texts(converted, f"{folder}/files").write.mode("overwrite").parquet(f"{folder}/status")
+    fl.write_texts(converted, f"{folder}/files").write.parquet(f"{folder}/status")
     return converted
 
 
@@ -404,7 +404,7 @@ def stream_hourly_event_counts(spark: SparkSession, root: str) -> DataFrame:
     raw = st_iso.read_raw_stream(spark, f"{root.rstrip('/')}/machine_logs*.parquet")
     query = st_stats.start_hourly_counts(raw, f"{folder}/table", f"{folder}/checkpoint", available_now=True)
     query.awaitTermination()
-    return spark.read.parquet(f"{folder}/table")
+    return st_stats.hourly_counts_from_table(spark, f"{folder}/table")
 
 
 # ---------------------------------------------------------------- further reports

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ballotlog.operators.events import isolate
@@ -58,37 +59,75 @@ def ingest_archives(
     are taken from it, without one each archive is opened by path and read
     member by member (for archives too large to be one value).
 
-    Archives listed in the table's manifest are skipped, so a rerun after a
-    stop only processes the rest. The unpacked logs are staged once (cutting
-    the lineage back to the archive bytes), then the records are written
-    partitioned by archive with dynamic partition overwrite: an archive that
-    is processed again replaces its own rows instead of adding to them. The
-    manifest is appended only after the records are committed. Unreadable
-    archives and members go to ``{table_path}/_errors``. Input is only read.
+    The table is append-only. Each run writes into its own ``run_id``
+    folder: the unpacked logs are staged once (cutting the lineage back to
+    the archive bytes), then the records and error rows are written, and
+    only then are the run's archives appended to the manifest. Archives
+    already in the manifest are skipped, so a rerun after a stop only
+    processes the rest; rows of a run that stopped before its manifest
+    entry are never read. Input is only read, and nothing is deleted.
     Returns the stored table.
     """
     table_path = table_path.rstrip("/")
-    manifest, errors, data = f"{table_path}/_manifest", f"{table_path}/_errors", f"{table_path}/data"
+    run_id = uuid.uuid4().hex
     selected = select_archives(files, rounds, states)
-    try:
-        done = spark.read.parquet(manifest).select("archive").distinct()
-        selected = selected.join(done, "archive", "left_anti")
-    except AnalysisException:
-        pass
-    stage = f"{table_path}/_staging/{uuid.uuid4().hex}"
+    done = _manifest(spark, table_path)
+    if done is not None:
+        selected = selected.join(done.select("archive"), "archive", "left_anti")
+    stage = f"{table_path}/_staging/{run_id}"
     unpack = unpack_members if "content" in selected.columns else unpack_archive_files
     unpack(selected).write.parquet(stage)
     staged = spark.read.parquet(stage)
-    archive_errors(staged).write.mode("append").parquet(errors)
-    records = log_records(staged, keep_archive=True).withColumn(
-        "archive_id", F.substring(F.sha2(F.col("archive"), 256), 1, 16)
-    )
+    archive_errors(staged).write.parquet(f"{table_path}/errors/run_id={run_id}")
+    records = log_records(staged, keep_archive=True).withColumn("archive_id", _archive_id(F.col("archive")))
+    records.drop("archive").write.partitionBy("archive_id").parquet(f"{table_path}/data/run_id={run_id}")
     (
-        records.drop("archive")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("archive_id")
-        .parquet(data)
+        staged.select("archive")
+        .distinct()
+        .select(
+            "archive",
+            _archive_id(F.col("archive")).alias("archive_id"),
+            F.lit(run_id).alias("run_id"),
+            F.current_timestamp().alias("committed_at"),
+        )
+        .write.mode("append")
+        .parquet(f"{table_path}/_manifest")
+    )
+    return read_ingested(spark, table_path)
+
+
+def _archive_id(archive):
+    return F.substring(F.sha2(archive, 256), 1, 16)
+
+
+def _manifest(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The first committed run of every archive, or ``None`` before the first commit."""
+    try:
+        entries = spark.read.parquet(f"{table_path.rstrip('/')}/_manifest")
+    except AnalysisException:
+        return None
+    return entries.groupBy("archive", "archive_id").agg(F.min_by("run_id", "committed_at").alias("run_id"))
+
+
+def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
+    """The records of an ingested table: for every archive, those of its first committed run."""
+    committed = _manifest(spark, table_path)
+    schema = T.StructType([*RAW_LOG.fields, T.StructField("run_id", T.StringType()), T.StructField("archive_id", T.StringType())])
+    data = spark.read.schema(schema).parquet(f"{table_path.rstrip('/')}/data")
+    if committed is None:
+        return data.limit(0).select(*RAW_LOG.fieldNames())
+    return data.join(committed.select("archive_id", "run_id"), ["archive_id", "run_id"], "left_semi").select(
+        *RAW_LOG.fieldNames()
     )
-    staged.select("archive").distinct().write.mode("append").parquet(manifest)
-    return spark.read.schema(RAW_LOG).parquet(data).select(*RAW_LOG.fieldNames())
+
+
+def read_ingest_errors(spark: SparkSession, table_path: str) -> DataFrame:
+    """Unreadable archives and members of the committed runs of an ingested table."""
+    committed = _manifest(spark, table_path)
+    errors = spark.read.schema(_ERRORS).parquet(f"{table_path.rstrip('/')}/errors")
+    if committed is None:
+        return errors.limit(0).drop("run_id")
+    return errors.join(committed.select("archive", "run_id"), ["archive", "run_id"], "left_semi").drop("run_id")
+
+
+_ERRORS = T.StructType([T.StructField(name, T.StringType()) for name in ("archive", "member", "error", "run_id")])

@@ -33,12 +33,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV with a header row.
 
     Empty strings are written as ``""`` and nulls as nothing, so both
     survive a read with :func:`read_csv_table`. Every task writes its own
-    part file; readers skip each part's header.
+    part file; readers skip each part's header. An existing ``path`` is an
+    error unless ``mode`` says otherwise.
     """
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
@@ -68,12 +69,11 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None
     write tasks from the measured data: small partition values are written
     together and a hot one (such as one state holding a large share of the
     rows) is split over several tasks, so the file count follows the data
-    size rather than the task count.
+    size rather than the task count. ``path`` must not exist yet.
     """
     (
         df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .partitionBy(*partition_by)
+        .write.partitionBy(*partition_by)
         .parquet(path)
     )
 

@@ -108,6 +108,28 @@ def machine_day_totals_stream(events: DataFrame, profile: LogProfile = DEFAULT_P
     )
 
 
+def append_batch(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Append one micro-batch's rows to ``table`` under its ``batch_id`` partition.
+
+    Nothing is ever replaced or deleted. A batch replayed after a restart
+    recomputes the same rows from the same state and offsets, so it only adds
+    identical copies, which :func:`latest_rows` drops.
+    """
+    batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id").parquet(table)
+
+
+def latest_rows(spark: SparkSession, table: str, group: list[str], unique: list[str]) -> DataFrame:
+    """Rows of the last batch that emitted each ``group``, one per ``unique`` key.
+
+    ``unique`` identifies a row within one batch (it includes ``group``);
+    copies left by a replayed batch collapse to one.
+    """
+    rows = spark.read.parquet(table)
+    latest = F.max("batch_id").over(Window.partitionBy(*group))
+    current = rows.withColumn("_latest", latest).filter(F.col("batch_id") == F.col("_latest")).drop("_latest")
+    return current.dropDuplicates(unique)
+
+
 def start_zone_stats(
     events: DataFrame,
     table: str,
@@ -116,25 +138,10 @@ def start_zone_stats(
     available_now: bool = False,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Keep the latest per-machine-day totals in the Parquet table at ``table``.
-
-    Every micro-batch is written to its own ``batch_id`` partition with
-    dynamic partition overwrite, so a batch replayed after a restart
-    replaces its own output instead of adding to it.
-    """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(table)
-        )
-
+    """Keep the per-machine-day totals of every batch in the append-only Parquet table at ``table``."""
     writer = (
         machine_day_totals_stream(events, profile)
-        .writeStream.foreachBatch(write_batch)
+        .writeStream.foreachBatch(lambda batch, batch_id: append_batch(batch, batch_id, table))
         .option("checkpointLocation", checkpoint)
         .outputMode("update")
     )
@@ -144,9 +151,7 @@ def start_zone_stats(
 
 def zone_stats_from_totals(spark: SparkSession, table: str) -> DataFrame:
     """Per-zone average vote time and vote count from the latest totals of every machine-day."""
-    totals = spark.read.parquet(table)
-    latest = F.max("batch_id").over(Window.partitionBy(*SERIES))
-    current = totals.withColumn("_latest", latest).filter(F.col("batch_id") == F.col("_latest"))
+    current = latest_rows(spark, table, SERIES, [*SERIES, "zone_code"])
     return (
         current.filter(F.col("zone_code").isNotNull() & (F.col("vote_count") > 0))
         .groupBy("uf", "zone_code")
@@ -174,6 +179,9 @@ def hourly_counts_stream(raw: DataFrame, profile: LogProfile = DEFAULT_PROFILE)
     )
 
 
+HOURLY_KEY = ["uf", "window_start"]
+
+
 def start_hourly_counts(
     raw: DataFrame,
     table: str,
@@ -182,16 +190,17 @@ def start_hourly_counts(
     available_now: bool = False,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Keep the complete hourly counts in the Parquet table at ``table``, rewritten after each batch."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-
+    """Append the hourly counts that each batch changes to the Parquet table at ``table``."""
     writer = (
         hourly_counts_stream(raw, profile)
-        .writeStream.foreachBatch(write_batch)
+        .writeStream.foreachBatch(lambda batch, batch_id: append_batch(batch, batch_id, table))
         .option("checkpointLocation", checkpoint)
-        .outputMode("complete")
+        .outputMode("update")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
+
+
+def hourly_counts_from_table(spark: SparkSession, table: str) -> DataFrame:
+    """The current count of every (state, hour): its row from the last batch that changed it."""
+    return latest_rows(spark, table, HOURLY_KEY, HOURLY_KEY).drop("batch_id")

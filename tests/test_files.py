@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 
 from ballotlog.plans import jobs
-from ballotlog.plans.pipelines import ingest_archives
+from ballotlog.plans.pipelines import ingest_archives, read_ingested
 from ballotlog.session import fresh_folder
 from ballotlog.sources import archives as ar
 from ballotlog.sources import files as fl
@@ -165,6 +165,10 @@ def test_ingest_matches_brute_force_and_resumes(spark, request, folder):
     assert first == expected
     again = Counter(tuple(r) for r in ingest_archives(spark, files, table).collect())
     assert again == expected
+    # A run that stopped after writing records but before its manifest entry.
+    stopped = spark.read.parquet(f"{table}/data").drop("run_id")
+    stopped.write.partitionBy("archive_id").parquet(f"{table}/data/run_id=stopped")
+    assert Counter(tuple(r) for r in read_ingested(spark, table).collect()) == expected
 
 
 def _zip(members: dict[str, bytes]) -> bytes:

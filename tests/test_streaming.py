@@ -59,6 +59,17 @@ def test_hourly_counts_count_late_rows(spark, odd, tmp_path):
         chunk.to_parquet(path)
         q = st.start_hourly_counts(si.read_raw_stream(spark, str(tmp_path / "in")), f"{folder}/t", f"{folder}/c", available_now=True)
         q.awaitTermination()
-    got = Counter(tuple(r) for r in spark.read.parquet(f"{folder}/t").collect())
+    got = Counter(tuple(r) for r in st.hourly_counts_from_table(spark, f"{folder}/t").collect())
     expected = Counter(tuple(r) for r in st.hourly_counts_stream(spark.read.parquet(f"{odd}/machine_logs.parquet")).collect())
     assert got == expected
+
+
+def test_replayed_batch_is_counted_once(spark, tmp_path):
+    table = str(tmp_path / "t")
+    first = spark.createDataFrame([("SP", 1, 5), ("RJ", 1, 2)], "uf string, window_start int, event_count int")
+    later = spark.createDataFrame([("SP", 1, 9)], "uf string, window_start int, event_count int")
+    st.append_batch(first, 0, table)
+    st.append_batch(later, 1, table)
+    st.append_batch(later, 1, table)
+    got = sorted(tuple(r) for r in st.hourly_counts_from_table(spark, table).collect())
+    assert got == [("RJ", 1, 2), ("SP", 1, 9)]
