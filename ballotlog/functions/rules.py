@@ -58,16 +58,41 @@ def like_to_regex(pattern: str) -> str:
     return ("^" if head else "") + "".join(body) + ("$" if tail else "")
 
 
+def likes_to_regex(patterns: list[str]) -> str:
+    """One Java regex (find semantics) true when any of the LIKE ``patterns`` matches.
+
+    Prefix patterns (``abc%``) and exact ones share a single anchored
+    alternation, so they cost one attempt at the start of the text;
+    substring patterns (``%abc%``) and the rest are separate alternatives.
+    """
+    anchored, floating = [], []
+    for p in patterns:
+        core = p.strip("%")
+        if "%" in core or "_" in core or "\\" in core:
+            floating.append(f"(?:{like_to_regex(p)})")
+            continue
+        literal = like_to_regex(core)[1:-1]
+        head, tail = p.startswith("%"), p.endswith("%")
+        if head and tail:
+            floating.append(literal)
+        elif head:
+            floating.append(literal + "$")
+        else:
+            anchored.append(literal if tail else literal + "$")
+    parts = (["^(?:" + "|".join(anchored) + ")"] if anchored else []) + floating
+    return "(?s)" + "|".join(parts)
+
+
 def any_rule(description: Column | str, rules: tuple[MessageRule, ...] = MESSAGE_RULES) -> Column:
     """True when at least one rule matches (a row is kept once however many match).
 
     Built for the hot path: equality rules become one set lookup, and all
-    ILIKE rules become one regex over the description lowered once — the
-    same test as ``lower(description) LIKE lower(pattern)`` for each rule.
+    ILIKE rules one regex over the description lowered once — the same test
+    as ``lower(description) LIKE lower(pattern)`` for each rule.
     """
     d = _as_col(description)
     exact = [r.pattern for r in rules if r.op == "equals"]
-    likes = [r.pattern for r in rules if r.op == "ilike"]
+    likes = [r.pattern.lower() for r in rules if r.op == "ilike"]
     unknown = [r for r in rules if r.op not in ("equals", "ilike")]
     if unknown:
         raise ValueError(f"unknown rule operator {unknown[0].op!r}")
@@ -75,8 +100,7 @@ def any_rule(description: Column | str, rules: tuple[MessageRule, ...] = MESSAGE
     if exact:
         tests.append(d.isin(exact))
     if likes:
-        regex = "(?s)" + "|".join(f"(?:{like_to_regex(p.lower())})" for p in likes)
-        tests.append(F.lower(d).rlike(regex))
+        tests.append(F.lower(d).rlike(likes_to_regex(likes)))
     if not tests:
         return F.lit(False)
     return F.coalesce(reduce(or_, tests), F.lit(False))
