@@ -285,3 +285,45 @@ def section_load_curve(events: DataFrame, bucket_minutes: int = 15, profile: Log
     )
     running = Window.partitionBy("uf", "zone_code", "filename", "event_date").orderBy("bucket_start")
     return counts.withColumn("cumulative_votes", F.sum("vote_count").over(running))
+
+
+def zone_vote_thresholds(votes: DataFrame, quantile: float = 0.99, accuracy: int = 10_000) -> DataFrame:
+    """Per zone: the approximate ``quantile`` of vote time and the exact vote count.
+
+    ``percentile_approx`` keeps a fixed-size summary per zone and task and
+    merges them, so no zone's durations are gathered in one task; the rank
+    error is at most ``zone_vote_count / accuracy``.
+    """
+    return votes.groupBy("uf", "zone_code").agg(
+        F.percentile_approx("duration_seconds", quantile, accuracy).alias("zone_threshold_seconds"),
+        F.count(F.lit(1)).alias("zone_vote_count"),
+    )
+
+
+def zone_vote_outliers(
+    events: DataFrame, quantile: float = 0.99, accuracy: int = 10_000, profile: LogProfile = DEFAULT_PROFILE
+) -> DataFrame:
+    """Completed votes longer than their zone's ``quantile`` of per-machine vote time.
+
+    The one-row-per-zone thresholds of :func:`zone_vote_thresholds` are
+    joined back to the votes; adaptive execution broadcasts them once their
+    measured size is known to be small. A vote is an outlier when its
+    duration is strictly above the threshold; every such vote is returned,
+    with its machine log and times.
+    """
+    votes = machine_votes(events, profile)
+    thresholds = zone_vote_thresholds(votes, quantile, accuracy)
+    return votes.join(thresholds, ["uf", "zone_code"]).filter(
+        F.col("duration_seconds") > F.col("zone_threshold_seconds")
+    ).select(
+        "uf",
+        "zone_code",
+        "filename",
+        "event_date",
+        "vote_id",
+        "vote_start",
+        "vote_end",
+        "duration_seconds",
+        "zone_threshold_seconds",
+        "zone_vote_count",
+    )

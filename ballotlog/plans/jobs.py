@@ -423,3 +423,8 @@ def vote_time_by_authorisation(spark: SparkSession, root: str) -> DataFrame:
 def section_load_curve(spark: SparkSession, root: str) -> DataFrame:
     """Per section log and day: completed votes per 15 minutes and their running total."""
     return vt.section_load_curve(_isolated(spark, root))
+
+
+def zone_vote_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Completed votes longer than their zone's 99th percentile of per-machine vote time, to find stalled machines."""
+    return vt.zone_vote_outliers(_isolated(spark, root))

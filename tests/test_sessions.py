@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -127,3 +128,28 @@ def test_distinct_machines_within_five_percent(spark, small):
     assert set(got) == set(exact)
     for uf, n in exact.items():
         assert abs(got[uf] - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_zone_outliers_match_brute_force(spark, request, folder):
+    events = spark.read.parquet(f"{request.getfixturevalue(folder)}/isolated_events.parquet")
+    machine = vt.machine_votes(events)
+    votes = pd.DataFrame(
+        [tuple(r) for r in machine.select("uf", "zone_code", "filename", "event_date", "vote_id", "duration_seconds").collect()],
+        columns=["uf", "zone_code", "filename", "event_date", "vote_id", "d"],
+    )
+    thresholds = {(r.uf, r.zone_code): r for r in vt.zone_vote_thresholds(machine).collect()}
+    expected = Counter()
+    for (uf, zone), group in votes.groupby(["uf", "zone_code"]):
+        values = sorted(group["d"])
+        n = len(values)
+        row = thresholds[(uf, zone)]
+        assert row.zone_vote_count == n
+        tol = max(1, math.ceil(n / 10_000))
+        ranks = [i + 1 for i, v in enumerate(values) if v == row.zone_threshold_seconds]
+        assert any(abs(r - math.ceil(0.99 * n)) <= tol for r in ranks), (uf, zone)
+        for vote in group[group["d"] > row.zone_threshold_seconds].itertuples():
+            expected[(uf, zone, vote.filename, vote.event_date, vote.vote_id)] += 1
+    assert set(thresholds) == set(map(tuple, votes[["uf", "zone_code"]].drop_duplicates().values))
+    got = Counter((r.uf, r.zone_code, r.filename, r.event_date, r.vote_id) for r in vt.zone_vote_outliers(events).collect())
+    assert got == expected
