@@ -5,39 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted event-time layouts: the whole string must have this shape, and
-# each field sits at a fixed 1-based (position, length).
-DAY_FIRST = (
-    r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$",
-    {"day": (1, 2), "month": (4, 2), "year": (7, 4), "hour": (12, 2), "minute": (15, 2), "second": (18, 2)},
-)
-ISO = (
-    r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$",
-    {"year": (1, 4), "month": (6, 2), "day": (9, 2), "hour": (12, 2), "minute": (15, 2), "second": (18, 2)},
-)
-EVENT_TIME_LAYOUTS = (DAY_FIRST, ISO)
-
-
-def _from_layout(text: Column, shape: str, fields: dict[str, tuple[int, int]]) -> Column:
-    part = {name: F.substring(text, pos, length).try_cast("int") for name, (pos, length) in fields.items()}
-    built = F.try_make_timestamp_ntz(
-        part["year"], part["month"], part["day"], part["hour"], part["minute"], part["second"]
-    )
-    # make_timestamp rolls second 60 into the next minute; a log time never has it.
-    return F.when(text.rlike(shape) & (part["second"] < 60), built)
+# The accepted event-time layouts, dd/MM/yyyy HH:mm:ss and yyyy-MM-dd
+# HH:mm:ss, as one whole-string shape test.
+EVENT_TIME_SHAPE = r"^(?:\d{2}/\d{2}/\d{4}|\d{4}-\d{2}-\d{2}) \d{2}:\d{2}:\d{2}$"
 
 
-def parse_event_time(text: Column | str, layouts=EVENT_TIME_LAYOUTS) -> Column:
+def parse_event_time(text: Column | str) -> Column:
     """Read a log time as ``timestamp_ntz``.
 
     The whole string must be ``dd/MM/yyyy HH:mm:ss`` or ``yyyy-MM-dd HH:mm:ss``
     and name a real calendar date and time; anything else, including empty
-    strings and nulls, gives null. Digits are taken at fixed positions after
-    one shape test, and no time zone is involved, so the result does not
-    depend on the session zone.
+    strings and nulls, gives null. One shape test fixes the layout; a
+    day-first time is then reordered to ``yyyy-MM-dd HH:mm:ss`` and both go
+    through Spark's own string-to-timestamp cast, which rejects impossible
+    dates and times (such as 30/02 or 24:00:00). No time zone is involved,
+    so the result does not depend on the session zone.
     """
     t = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(*[_from_layout(t, shape, fields) for shape, fields in layouts])
+    day_first = F.concat(
+        F.substring(t, 7, 4), F.lit("-"), F.substring(t, 4, 2), F.lit("-"), F.substring(t, 1, 2), F.substring(t, 11, 9)
+    )
+    iso = F.when(F.substring(t, 3, 1) == F.lit("/"), day_first).otherwise(t)
+    return F.when(t.rlike(EVENT_TIME_SHAPE), iso.try_cast("timestamp_ntz"))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -1,10 +1,14 @@
-"""Message rules: the combined hot-path predicate equals the rules applied one by one."""
+"""Hot-path predicates: the combined rule test and the event-time parser against plain versions."""
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.sql import functions as F
 
 from ballotlog.functions.rules import any_rule, likes_to_regex, rule_predicate
+from ballotlog.functions.timestamps import parse_event_time
 from ballotlog.profile import MESSAGE_RULES, MessageRule
 
 # Made-up messages around the rule texts: case changes, accents, prefixes
@@ -65,3 +69,30 @@ def test_like_patterns_with_inner_wildcards(spark):
 def test_prefix_rules_share_one_anchored_group():
     regex = likes_to_regex(["abc%", "de%", "%fg%"])
     assert regex == "(?s)^(?:abc|de)|fg"
+
+
+def _python_time(text):
+    """Brute-force reading of a log time with the standard library."""
+    if text is None or not re.fullmatch(r"(?:\d{2}/\d{2}/\d{4}|\d{4}-\d{2}-\d{2}) \d{2}:\d{2}:\d{2}", text, re.ASCII):
+        return None
+    layout = "%d/%m/%Y %H:%M:%S" if text[2] == "/" else "%Y-%m-%d %H:%M:%S"
+    try:
+        return dt.datetime.strptime(text, layout)
+    except ValueError:
+        return None
+
+
+def test_event_time_equals_python_parsing(spark):
+    # Made-up times: valid ones, impossible dates and times, other layouts,
+    # signs, padding, non-ASCII digits, empty and null.
+    texts = [
+        "27/10/2024 08:00:00", "2024-10-27 08:00:00", "30/02/2024 08:00:00", "29/02/2024 23:59:59",
+        "29/02/2023 23:59:59", "2024-10-27 24:00:00", "2024-10-27 08:60:00", "2024-10-27 08:00:60",
+        "27/10/2024 08:00:00 ", " 27/10/2024 08:00:00", "2024-10-27T08:00:00", "2024-10-27 08:00:00.5",
+        "27/13/2024 08:00:00", "00/10/2024 08:00:00", "27/10/+024 08:00:00", "+024-10-27 08:00:00",
+        "2024-1--27 08:00:00", "2024-10-27 08:00:0٣", "27-10-2024 08:00:00", "2024/10/27 08:00:00",
+        "31/12/9999 23:59:59", "2024-10-27", "", None,
+    ]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, t string")
+    got = {r.id: r.ts for r in df.select("id", parse_event_time("t").alias("ts")).collect()}
+    assert {i: _python_time(t) for i, t in enumerate(texts)} == got
