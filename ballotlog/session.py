@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
 # splits skewed shuffle partitions at run time; timestamps carry no zone.
@@ -59,13 +62,25 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/ballotlog/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000, max_bytes: int = 64 << 20) -> DataFrame:
     """Mark ``df`` for broadcast only when it is proven small.
 
-    The size is checked by counting at most ``max_rows + 1`` rows; above the
-    bound the frame is returned unchanged and the join shuffles (and adaptive
-    execution may still switch it to a broadcast from measured sizes).
+    At most ``max_rows + 1`` rows are read, counted and sized; above either bound the frame is returned unchanged and the join
+    shuffles (adaptive execution may still switch it to a broadcast from
+    measured sizes).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    widths = [_value_bytes(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields]
+    row_bytes = reduce(add, widths, F.lit(0)).cast("long")
+    size = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes).alias("bytes")).first()
+    if size["rows"] <= max_rows and (size["bytes"] or 0) <= max_bytes:
         return F.broadcast(df)
     return df
+
+
+def _value_bytes(c: Column, data_type: T.DataType) -> Column:
+    """An estimate of a value's size: strings and binaries by length, nested values by their JSON text."""
+    if isinstance(data_type, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(c), F.lit(0))
+    if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
+        return F.coalesce(F.octet_length(F.to_json(c)), F.lit(0))
+    return F.lit(16 if isinstance(data_type, T.DecimalType) else 8)

@@ -39,9 +39,14 @@ def read_files(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def pending_files(files: DataFrame, max_broadcast_paths: int = 2_000_000) -> DataFrame:
-    """Pending files, their target name, and whether the target already exists in the listing."""
+    """Pending files, their target name, and whether the target already exists in the listing.
+
+    Every target ends with ``_new.csv``, so only listed files with that
+    ending can be targets; only their paths are collected for the lookup.
+    """
     pending = files.filter(is_pending(F.col("path"))).select("path", target_path(F.col("path")).alias("target_path"))
-    existing = files.select(F.col("path").alias("_existing")).distinct()
+    converted = files.filter(base_name(F.col("path")).endswith("_new.csv"))
+    existing = converted.select(F.col("path").alias("_existing")).distinct()
     existing = broadcast_if_small(existing, max_broadcast_paths)
     joined = pending.join(existing, pending["target_path"] == existing["_existing"], "left")
     return joined.select("path", "target_path", F.col("_existing").isNotNull().alias("done"))

@@ -9,7 +9,7 @@ import pytest
 
 from ballotlog.operators.upsert import upsert_files
 from ballotlog.schema import ISOLATED_EVENTS, RAW_LOG
-from ballotlog.session import fresh_folder
+from ballotlog.session import broadcast_if_small, fresh_folder
 from ballotlog.sources.tables import read_csv_table, replace_table, write_csv_table
 
 TS = dt.datetime(2024, 10, 27, 8, 0, 0)
@@ -72,3 +72,24 @@ def test_upsert_replaces_whole_files_and_is_idempotent(spark):
     )
     assert Counter(map(tuple, once.collect())) == expected
     assert Counter(map(tuple, twice.collect())) == expected
+
+
+def _joins_by_broadcast(spark, small_side) -> bool:
+    big = spark.range(1000).selectExpr("cast(id % 7 as string) as k")
+    plan = big.join(small_side, "k")._jdf.queryExecution().executedPlan().toString()
+    return "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize(
+    ("max_rows", "max_bytes", "expected"),
+    [(10, 1 << 20, True), (2, 1 << 20, False), (10, 4, False)],
+)
+def test_broadcast_only_within_row_and_byte_bounds(spark, max_rows, max_bytes, expected):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        side = spark.createDataFrame([("1", 1), ("2", 2), ("3", None)], "k string, v int")
+        assert _joins_by_broadcast(spark, broadcast_if_small(side, max_rows, max_bytes)) is expected
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
