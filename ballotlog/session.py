@@ -65,9 +65,9 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000, max_bytes: int = 64 << 20) -> DataFrame:
     """Mark ``df`` for broadcast only when it is proven small.
 
-    At most ``max_rows + 1`` rows are read, counted and sized; above either bound the frame is returned unchanged and the join
-    shuffles (adaptive execution may still switch it to a broadcast from
-    measured sizes).
+    At most ``max_rows + 1`` rows are read, counted and sized; above either
+    bound the frame is returned unchanged and the join shuffles (adaptive
+    execution may still switch it to a broadcast from measured sizes).
     """
     widths = [_value_bytes(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields]
     row_bytes = reduce(add, widths, F.lit(0)).cast("long")
