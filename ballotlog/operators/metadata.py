@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotlog.functions.paths import location_codes, log_name, state_code
-from ballotlog.functions.rules import rule_predicate
+from ballotlog.functions.rules import any_rule, rule_predicate
 from ballotlog.functions.timestamps import parse_event_time
 from ballotlog.operators.events import isolate
 from ballotlog.operators.sessions import vote_durations
@@ -27,8 +27,11 @@ def machine_metadata(raw: DataFrame, profile: LogProfile = DEFAULT_PROFILE) -> D
 
     For each metadata rule the earliest matching message wins (ties: the
     smallest text; messages without a readable time only when no timed one
-    exists). All six picks are conditional minimums of one aggregation per
-    file, which combines map-side, so a busy log costs no more than a quiet one.
+    exists). Only metadata messages, a few per log, reach the aggregation
+    that picks them (conditional minimums of one struct per rule); every
+    file comes from a hash aggregation of the path column alone, which
+    combines map-side. Both results are partitioned by file, so the join
+    that gives files without metadata their nulls adds no shuffle.
     """
     ts = parse_event_time(F.col("column0"))
     order = F.struct(ts.isNull().alias("untimed"), ts.alias("ts"), F.col("column4").alias("text"))
@@ -37,7 +40,9 @@ def machine_metadata(raw: DataFrame, profile: LogProfile = DEFAULT_PROFILE) -> D
         F.min(F.when(rule_predicate("column4", rule), order)).alias(name)
         for rule, name in zip(rules, METADATA_FIELDS)
     ]
-    per_file = raw.groupBy("filename").agg(*picks)
+    files = raw.select("filename").distinct()
+    messages = raw.filter(any_rule(F.col("column4"), rules)).groupBy(F.col("filename").alias("_file")).agg(*picks)
+    per_file = files.join(messages, files["filename"].eqNullSafe(messages["_file"]), "left")
     return per_file.select("filename", *[message_value(F.col(f"{n}.text")).alias(n) for n in METADATA_FIELDS])
 
 
