@@ -15,11 +15,15 @@ MSG = "column4"
 def rule_hit_counts(raw: DataFrame, profile: LogProfile = DEFAULT_PROFILE) -> DataFrame:
     """Rows matched by each rule (a row counts once for every rule it matches); always one row per rule.
 
-    One pass computes all counts as conditional sums, then the single
+    Rows are first counted per distinct message text, which combines
+    map-side (a text repeated in a third of all rows is one row per task),
+    so each rule is tested once per text instead of once per row; the
+    per-text counts are then summed per rule in one pass, and the single
     result row is turned into one row per rule.
     """
-    sums = raw.agg(
-        *[F.sum(rule_predicate(MSG, r).cast("long")).alias(f"r{r.number}") for r in profile.rules]
+    per_text = raw.groupBy(MSG).agg(F.count(F.lit(1)).alias("_rows"))
+    sums = per_text.agg(
+        *[F.sum(F.when(rule_predicate(MSG, r), F.col("_rows"))).alias(f"r{r.number}") for r in profile.rules]
     )
     entries = [
         F.struct(
