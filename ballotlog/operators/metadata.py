@@ -9,8 +9,8 @@ from ballotlog.functions.paths import location_codes, log_name, state_code
 from ballotlog.functions.rules import any_rule, rule_predicate
 from ballotlog.functions.timestamps import parse_event_time
 from ballotlog.operators.events import isolate
-from ballotlog.operators.sessions import vote_durations
-from ballotlog.profile import DEFAULT_PROFILE, LogProfile, rules_in_group
+from ballotlog.operators.sessions import DESC, completed, vote_durations, vote_table
+from ballotlog.profile import DEFAULT_PROFILE, LogProfile, rule_by_number, rules_in_group
 
 # Output name of the value of each metadata rule, in rule order.
 METADATA_FIELDS = ("logged_zone", "logged_section", "logged_city", "logged_place", "logged_round", "logged_model")
@@ -67,15 +67,12 @@ def path_metadata_mismatch(raw: DataFrame, profile: LogProfile = DEFAULT_PROFILE
     return out.filter(differs[0] | differs[1] | differs[2])
 
 
-def machine_model_vote_stats(raw: DataFrame, profile: LogProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Average time per vote by machine model, each log's model taken from its own metadata.
+def log_models(raw: DataFrame, profile: LogProfile = DEFAULT_PROFILE) -> DataFrame:
+    """One row per (state, log name) with the machine model its own metadata states.
 
-    Votes are per machine log; the model table has one row per log, so the
-    join is many-to-one on (uf, log name) and adaptive execution broadcasts
-    it when its measured size allows.
+    A log stored under several paths keeps the largest model text.
     """
-    votes = vote_durations(isolate(raw, profile), profile, grain="machine")
-    models = (
+    return (
         machine_metadata(raw, profile)
         .select(
             state_code("filename", profile.round_no).alias("m_uf"),
@@ -85,11 +82,64 @@ def machine_model_vote_stats(raw: DataFrame, profile: LogProfile = DEFAULT_PROFI
         .groupBy("m_uf", "m_log")
         .agg(F.max("logged_model").alias("model"))
     )
-    joined = votes.join(
-        models, (votes["uf"] == models["m_uf"]) & (votes["filename"] == models["m_log"]), "left"
-    )
+
+
+def _with_model(per_log: DataFrame, models: DataFrame) -> DataFrame:
+    on = (per_log["uf"] == models["m_uf"]) & (per_log["filename"] == models["m_log"])
+    return per_log.join(models, on, "left")
+
+
+def machine_model_vote_stats(raw: DataFrame, profile: LogProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Average time per vote by machine model, each log's model taken from its own metadata.
+
+    Votes are per machine log; the model table has one row per log, so the
+    join is many-to-one on (uf, log name) and adaptive execution broadcasts
+    it when its measured size allows.
+    """
+    votes = vote_durations(isolate(raw, profile), profile, grain="machine")
+    joined = _with_model(votes, log_models(raw, profile))
     return joined.groupBy("model").agg(
         F.countDistinct("uf", "filename").alias("machine_count"),
         F.count(F.lit(1)).alias("vote_count"),
         F.avg("duration_seconds").alias("avg_vote_seconds"),
     )
+
+
+def authorisation_by_model(raw: DataFrame, profile: LogProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Per machine model: completed votes, manual authorisations and fingerprint requests per vote.
+
+    A vote needed manual authorisation when one of its rows equals the
+    manual authorisation message, which the machine shows after the
+    fingerprint reader fails; a model with a high manual share or many
+    requests per vote has poor readers. Votes are summed per machine log
+    first, so the join with the one-row-per-log models carries one row per
+    log, not one per vote.
+    """
+    feats = {
+        "request": rule_predicate(DESC, rule_by_number(15, profile.rules)),
+        "manual": rule_predicate(DESC, rule_by_number(16, profile.rules)),
+    }
+    votes = completed(vote_table(isolate(raw, profile), profile, "machine", feats))
+    per_log = votes.groupBy("uf", "filename").agg(
+        F.count(F.lit(1)).alias("_votes"),
+        F.count(F.when(F.coalesce(F.col("manual_rows"), F.lit(0)) > 0, 1)).alias("_manual"),
+        F.sum(F.coalesce(F.col("request_rows"), F.lit(0))).alias("_requests"),
+    )
+    per_model = (
+        _with_model(per_log, log_models(raw, profile))
+        .groupBy("model")
+        .agg(
+            F.count(F.lit(1)).alias("machine_count"),
+            F.sum("_votes").alias("vote_count"),
+            F.sum("_manual").alias("manual_votes"),
+            F.sum("_requests").alias("_requests"),
+        )
+    )
+    return per_model.select(
+        "model",
+        "machine_count",
+        "vote_count",
+        "manual_votes",
+        (F.col("manual_votes") / F.col("vote_count")).alias("manual_share"),
+        (F.col("_requests") / F.col("vote_count")).alias("requests_per_vote"),
+    )

@@ -121,6 +121,24 @@ def hourly_vote_throughput(events: DataFrame, profile: LogProfile = DEFAULT_PROF
     )
 
 
+def hourly_vote_time(events: DataFrame, profile: LogProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Per state, day and hour of vote start: completed votes and the mean and longest vote time.
+
+    Grouped by the hour a vote began, so a rise of the mean at the busiest
+    hours shows the voting itself slowing down, not just more voters.
+    """
+    return (
+        machine_votes(events, profile)
+        .withColumn("hour", F.hour("vote_start").cast("int"))
+        .groupBy("uf", "event_date", "hour")
+        .agg(
+            F.count(F.lit(1)).alias("vote_count"),
+            F.avg("duration_seconds").alias("avg_vote_seconds"),
+            F.max("duration_seconds").alias("max_vote_seconds"),
+        )
+    )
+
+
 def voter_wait_gaps(events: DataFrame, profile: LogProfile = DEFAULT_PROFILE) -> DataFrame:
     """Idle time between consecutive completed votes of each machine log and day.
 

@@ -428,3 +428,13 @@ def section_load_curve(spark: SparkSession, root: str) -> DataFrame:
 def zone_vote_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Completed votes longer than their zone's 99th percentile of per-machine vote time, to find stalled machines."""
     return vt.zone_vote_outliers(_isolated(spark, root))
+
+
+def hourly_vote_time(spark: SparkSession, root: str) -> DataFrame:
+    """Per state, day and hour of vote start: completed votes, mean and longest vote time."""
+    return vt.hourly_vote_time(_isolated(spark, root))
+
+
+def authorisation_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Per machine model: votes, share authorised manually and fingerprint requests per vote."""
+    return md.authorisation_by_model(_logs(spark, root))
