@@ -92,16 +92,26 @@ def _with_model(per_log: DataFrame, models: DataFrame) -> DataFrame:
 def machine_model_vote_stats(raw: DataFrame, profile: LogProfile = DEFAULT_PROFILE) -> DataFrame:
     """Average time per vote by machine model, each log's model taken from its own metadata.
 
-    Votes are per machine log; the model table has one row per log, so the
-    join is many-to-one on (uf, log name) and adaptive execution broadcasts
-    it when its measured size allows.
+    Votes are summed per machine log first (count and total seconds), so
+    the join with the one-row-per-log models carries one row per log, and
+    the per-model average is the total seconds over the total votes.
     """
     votes = vote_durations(isolate(raw, profile), profile, grain="machine")
-    joined = _with_model(votes, log_models(raw, profile))
-    return joined.groupBy("model").agg(
-        F.countDistinct("uf", "filename").alias("machine_count"),
-        F.count(F.lit(1)).alias("vote_count"),
-        F.avg("duration_seconds").alias("avg_vote_seconds"),
+    per_log = votes.groupBy("uf", "filename").agg(
+        F.count(F.lit(1)).alias("_votes"),
+        F.sum("duration_seconds").alias("_seconds"),
+    )
+    per_model = (
+        _with_model(per_log, log_models(raw, profile))
+        .groupBy("model")
+        .agg(
+            F.count(F.lit(1)).alias("machine_count"),
+            F.sum("_votes").alias("vote_count"),
+            F.sum("_seconds").alias("_seconds"),
+        )
+    )
+    return per_model.select(
+        "model", "machine_count", "vote_count", (F.col("_seconds") / F.col("vote_count")).alias("avg_vote_seconds")
     )
 
 
