@@ -22,7 +22,7 @@ from ballotlog.operators import votes as vt
 from ballotlog.plans import pipelines as pl
 from ballotlog.plans.pipelines import isolate_and_store, rank_zones
 from ballotlog.profile import DEFAULT_PROFILE
-from ballotlog.session import fresh_folder
+from ballotlog.session import arrow_batch_rows, fresh_folder
 from ballotlog.schema import EVENT_TABLE, ISOLATED_EVENTS, RAW_LOG
 from ballotlog.sources import archives as ar
 from ballotlog.sources import files as fl
@@ -363,13 +363,25 @@ def transcode_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unpack_state_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Machine logs extracted from the round-2 state archives, one error row per unreadable archive or member."""
-    return ar.unpack(ar.select_archives(_archives(spark, root)))
+    """Machine logs extracted from the round-2 state archives, one error row per unreadable archive or member.
+
+    The unpacked members are staged in a fresh folder, with small Arrow
+    batches since each row carries a machine archive, and read back.
+    """
+    staged = _unpacked_members(spark, root)
+    return staged.select("round", "uf", "archive", "stem", "content", "error")
 
 
 def archive_error_report(spark: SparkSession, root: str) -> DataFrame:
     """Every state archive or machine archive that could not be unpacked."""
-    return ar.archive_errors(ar.unpack_members(ar.select_archives(_archives(spark, root))))
+    return ar.archive_errors(_unpacked_members(spark, root))
+
+
+def _unpacked_members(spark: SparkSession, root: str) -> DataFrame:
+    path = fresh_folder(spark, "unpacked_members")
+    with arrow_batch_rows(spark, ar.ARCHIVE_BATCH_ROWS):
+        ar.unpack_members(ar.select_archives(_archives(spark, root))).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def ingest_archives(spark: SparkSession, root: str) -> DataFrame:

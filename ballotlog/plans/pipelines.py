@@ -13,7 +13,9 @@ from ballotlog.operators.events import isolate
 from ballotlog.operators.sessions import slowest_zones
 from ballotlog.profile import DEFAULT_PROFILE, LogProfile
 from ballotlog.schema import ISOLATED_EVENTS, RAW_LOG
+from ballotlog.session import arrow_batch_rows
 from ballotlog.sources.archives import (
+    ARCHIVE_BATCH_ROWS,
     archive_errors,
     log_records,
     select_archives,
@@ -76,7 +78,8 @@ def ingest_archives(
         selected = selected.join(done.select("archive"), "archive", "left_anti")
     stage = f"{table_path}/_staging/{run_id}"
     unpack = unpack_members if "content" in selected.columns else unpack_archive_files
-    unpack(selected).write.parquet(stage)
+    with arrow_batch_rows(spark, ARCHIVE_BATCH_ROWS):
+        unpack(selected).write.parquet(stage)
     staged = spark.read.parquet(stage)
     archive_errors(staged).write.parquet(f"{table_path}/errors/run_id={run_id}")
     records = log_records(staged, keep_archive=True).withColumn("archive_id", _archive_id(F.col("archive")))

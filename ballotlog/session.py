@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from operator import add
 
@@ -62,6 +64,27 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/ballotlog/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def arrow_batch_rows(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Within the block, send Arrow batches of at most ``rows`` rows to Python workers.
+
+    For actions whose rows carry large binary values (such as whole
+    archives). A smaller setting already in force is kept, and the previous
+    setting is restored afterwards.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(key, None)
+    current = int(previous) if previous else 10_000
+    spark.conf.set(key, str(min(rows, current) if current > 0 else rows))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000, max_bytes: int = 64 << 20) -> DataFrame:
     """Mark ``df`` for broadcast only when it is proven small.
 

@@ -36,6 +36,13 @@ _LOGS = "round int, uf string, archive string, member string, stem string, conte
 
 SEVEN_ZIP_MAGIC = b"7z\xbc\xaf\x27\x1c"
 
+# Python workers hand back unpacked bytes in frames of about this size, so a
+# state archive with thousands of members never becomes one huge batch.
+BATCH_BYTES = 64 << 20
+# Rows per Arrow batch sent to the workers while archives are unpacked; each
+# row can carry a whole machine archive, so batches stay small.
+ARCHIVE_BATCH_ROWS = 16
+
 
 def select_archives(files: DataFrame, rounds=(2,), states=STATES) -> DataFrame:
     """Archives named ``{round}_{uf}.zip`` for the chosen rounds and states, with both parsed out.
@@ -56,55 +63,88 @@ def _error(err: Exception) -> str:
     return f"{type(err).__name__}: {err}"
 
 
+def _chunked(rows: Iterator[tuple], columns: list[str], size_of, max_bytes: int = BATCH_BYTES) -> Iterator[pd.DataFrame]:
+    """Group ``rows`` into frames of at most about ``max_bytes`` (``size_of`` measures one row)."""
+    chunk, held = [], 0
+    for row in rows:
+        chunk.append(row)
+        held += size_of(row)
+        if held >= max_bytes:
+            yield pd.DataFrame(chunk, columns=columns)
+            chunk, held = [], 0
+    if chunk:
+        yield pd.DataFrame(chunk, columns=columns)
+
+
+def _byte_len(value) -> int:
+    return len(value) if value is not None else 0
+
+
+def _archive_members(rnd, uf, archive, content) -> Iterator[tuple]:
+    """The ``.jez`` members of one state archive's bytes, one at a time (the last of a repeated name)."""
+    try:
+        outer = zipfile.ZipFile(io.BytesIO(bytes(content)))
+    except Exception as err:
+        yield (rnd, uf, archive, None, None, None, _error(err))
+        return
+    with outer:
+        try:
+            last = {}
+            for info in outer.infolist():
+                member = info.filename.replace("\\", "/").rsplit("/", 1)[-1]
+                if not info.is_dir() and member.endswith(MEMBER_SUFFIX):
+                    last.pop(member, None)
+                    last[member] = info
+        except Exception as err:
+            yield (rnd, uf, archive, None, None, None, _error(err))
+            return
+        for member, info in last.items():
+            stem = member[:-STEM_CUT]
+            try:
+                yield (rnd, uf, archive, member, stem, outer.read(info), None)
+            except Exception as err:
+                yield (rnd, uf, archive, member, stem, None, _error(err))
+
+
 def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = ["round", "uf", "archive", "member", "stem", "inner", "error"]
     for pdf in batches:
-        for rnd, uf, archive, content in zip(pdf["round"], pdf["uf"], pdf["archive"], pdf["content"]):
-            rows = []
-            try:
-                with zipfile.ZipFile(io.BytesIO(bytes(content))) as outer:
-                    last = {}
-                    for info in outer.infolist():
-                        member = info.filename.replace("\\", "/").rsplit("/", 1)[-1]
-                        if not info.is_dir() and member.endswith(MEMBER_SUFFIX):
-                            last.pop(member, None)
-                            last[member] = info
-                    for member, info in last.items():
-                        stem = member[:-STEM_CUT]
-                        try:
-                            rows.append((rnd, uf, archive, member, stem, outer.read(info), None))
-                        except Exception as err:
-                            rows.append((rnd, uf, archive, member, stem, None, _error(err)))
-            except Exception as err:
-                rows = [(rnd, uf, archive, None, None, None, _error(err))]
-            yield pd.DataFrame(rows, columns=cols)
+        rows = (
+            member
+            for rnd, uf, archive, content in zip(pdf["round"], pdf["uf"], pdf["archive"], pdf["content"])
+            for member in _archive_members(rnd, uf, archive, content)
+        )
+        yield from _chunked(rows, cols, lambda row: _byte_len(row[5]))
+
+
+def _extract_log(inner, error) -> tuple:
+    """``(content, error)`` of one machine archive: the bytes of its top-level log, or why there are none."""
+    if error is not None or inner is None:
+        return None, error or "member could not be read"
+    data = bytes(inner)
+    try:
+        if data.startswith(SEVEN_ZIP_MAGIC):
+            raise ValueError("7z inner archives are not supported")
+        with zipfile.ZipFile(io.BytesIO(data)) as z:
+            return z.read(LOG_MEMBER), None
+    except KeyError:
+        return None, f"no top-level {LOG_MEMBER}"
+    except Exception as err:
+        return None, _error(err)
+
+
+_LOG_COLUMNS = ["round", "uf", "archive", "member", "stem", "content", "error"]
 
 
 def _open_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        content, errors = [], []
-        for inner, error in zip(pdf["inner"], pdf["error"]):
-            if error is not None or inner is None:
-                content.append(None)
-                errors.append(error or "member could not be read")
-                continue
-            data = bytes(inner)
-            try:
-                if data.startswith(SEVEN_ZIP_MAGIC):
-                    raise ValueError("7z inner archives are not supported")
-                with zipfile.ZipFile(io.BytesIO(data)) as z:
-                    content.append(z.read(LOG_MEMBER))
-                    errors.append(None)
-            except KeyError:
-                content.append(None)
-                errors.append(f"no top-level {LOG_MEMBER}")
-            except Exception as err:
-                content.append(None)
-                errors.append(_error(err))
-        out = pdf.drop(columns=["inner", "error"])
-        out["content"] = content
-        out["error"] = errors
-        yield out
+        rows = (
+            (rnd, uf, archive, member, stem, *_extract_log(inner, error))
+            for rnd, uf, archive, member, stem, inner, error in zip(
+                pdf["round"], pdf["uf"], pdf["archive"], pdf["member"], pdf["stem"], pdf["inner"], pdf["error"]
+            )
+        )
+        yield from _chunked(rows, _LOG_COLUMNS, lambda row: _byte_len(row[5]))
 
 
 def unpack_members(archives: DataFrame, spread: int | None = None) -> DataFrame:
@@ -204,25 +244,24 @@ def _list_file_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
             yield pd.DataFrame(rows, columns=cols)
 
 
-def _read_file_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _read_member(archive: str, entry: str) -> tuple:
+    """``(inner, error)``: the bytes of one member of the archive at ``archive``."""
+    try:
+        with _open_archive(archive) as handle, zipfile.ZipFile(handle) as outer:
+            return outer.read(entry), None
+    except Exception as err:
+        return None, _error(err)
+
+
+def _read_file_logs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        inner, errors = [], []
-        for archive, entry, error in zip(pdf["archive"], pdf["entry"], pdf["error"]):
-            if error is not None:
-                inner.append(None)
-                errors.append(error)
-                continue
-            try:
-                with _open_archive(archive) as handle, zipfile.ZipFile(handle) as outer:
-                    inner.append(outer.read(entry))
-                    errors.append(None)
-            except Exception as err:
-                inner.append(None)
-                errors.append(_error(err))
-        out = pdf.drop(columns=["entry", "error"])
-        out["inner"] = inner
-        out["error"] = errors
-        yield out
+        rows = (
+            (rnd, uf, archive, member, stem, *_extract_log(*(_read_member(archive, entry) if error is None else (None, error))))
+            for rnd, uf, archive, member, stem, entry, error in zip(
+                pdf["round"], pdf["uf"], pdf["archive"], pdf["member"], pdf["stem"], pdf["entry"], pdf["error"]
+            )
+        )
+        yield from _chunked(rows, _LOG_COLUMNS, lambda row: _byte_len(row[5]))
 
 
 def unpack_archive_files(archives: DataFrame, spread: int | None = None) -> DataFrame:
@@ -238,5 +277,4 @@ def unpack_archive_files(archives: DataFrame, spread: int | None = None) -> Data
         _list_file_members, "round int, uf string, archive string, member string, stem string, entry string, error string"
     )
     spread_out = listed.repartition(spread, "archive", "member") if spread else listed.repartition("archive", "member")
-    members = spread_out.mapInPandas(_read_file_members, _MEMBERS)
-    return members.mapInPandas(_open_members, _LOGS)
+    return spread_out.mapInPandas(_read_file_logs, _LOGS)
