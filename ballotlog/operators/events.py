@@ -34,10 +34,8 @@ def enrich(raw: DataFrame, profile: LogProfile = DEFAULT_PROFILE, keep_source_pa
     named = name_columns(raw)
     name = log_name(F.col("source_path"))
     codes = location_codes(name, profile.layout)
-    ts = parse_event_time(F.col("event_timestamp"))
     cols = [
-        ts.alias("event_timestamp"),
-        ts.cast("date").alias("event_date"),
+        parse_event_time(F.col("event_timestamp")).alias("event_timestamp"),
         F.col("event_type"),
         F.col("some_id"),
         F.col("event_system"),
@@ -51,7 +49,11 @@ def enrich(raw: DataFrame, profile: LogProfile = DEFAULT_PROFILE, keep_source_pa
     ]
     if keep_source_path:
         cols.append(F.col("source_path"))
-    return named.select(*cols)
+    # The date is taken from the parsed time in a second projection, which
+    # the optimizer keeps apart, so each time is parsed once.
+    typed = named.select(*cols)
+    ordered = ["event_timestamp", "event_date"] + typed.columns[1:]
+    return typed.withColumn("event_date", F.col("event_timestamp").cast("date")).select(*ordered)
 
 
 def match_rules(df: DataFrame, rules: tuple[MessageRule, ...] = MESSAGE_RULES, column: str = "column4") -> DataFrame:
@@ -88,9 +90,11 @@ def isolate(raw: DataFrame, profile: LogProfile = DEFAULT_PROFILE, keep_source_p
 
     The rule filter runs on the raw message and a date-prefix test on the raw
     time before any parsing, so most rows are dropped by cheap string tests.
+    A row passing the prefix test is on one of the dates exactly when its
+    time is readable, so the date test that remains is a null test.
     """
     pre = raw.filter(any_rule(F.col("column4"), profile.rules) & _date_prefix_filter(F.col("column0"), profile.dates))
-    out = on_dates(enrich(pre, profile, keep_source_path), profile.dates)
+    out = enrich(pre, profile, keep_source_path).filter(F.col("event_timestamp").isNotNull())
     cols = list(ISOLATED_COLUMNS) + (["source_path"] if keep_source_path else [])
     return out.select(*cols)
 

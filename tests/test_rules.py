@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ballotlog.functions.rules import any_rule, likes_to_regex, rule_predicate
 from ballotlog.functions.timestamps import parse_event_time
-from ballotlog.profile import MESSAGE_RULES, MessageRule
+from ballotlog.operators.events import isolate
+from ballotlog.profile import ACCEPTED_DATES, MESSAGE_RULES, MessageRule
 
 # Made-up messages around the rule texts: case changes, accents, prefixes
 # inside other text, line breaks, regex metacharacters and empty values.
@@ -96,3 +97,26 @@ def test_event_time_equals_python_parsing(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, t string")
     got = {r.id: r.ts for r in df.select("id", parse_event_time("t").alias("ts")).collect()}
     assert {i: _python_time(t) for i, t in enumerate(texts)} == got
+
+
+def test_isolate_keeps_readable_times_on_accepted_dates(spark):
+    # Made-up log rows: readable and unreadable times on accepted and other
+    # dates, each with a message that matches a rule and one that does not.
+    times = [
+        "27/10/2024 08:00:00", "2024-10-27 08:00:00", "28/10/2024 00:10:00", "2024-11-30 23:59:59",
+        "27/10/2024 24:00:00", "2024-10-27 08:60:00", "27/10/2024 08:00", "2024-10-27T08:00:00",
+        "27/10/2024 08:00:00 ", "26/10/2024 08:00:00", "2024-10-29 08:00:00", "2024-10-2708:00:00", "", None,
+    ]
+    messages = ["O voto do eleitor foi computado", "Outra mensagem"]
+    rows = [
+        (t, "INFO", "1", "VOTA", m, str(i), "/data/2_SP/o00407-7107000530082_new.csv")
+        for i, (t, m) in enumerate((t, m) for t in times for m in messages)
+    ]
+    raw = spark.createDataFrame(rows, "column0 string, column1 string, column2 string, column3 string, column4 string, column5 string, filename string")
+    got = sorted(int(r.event_id) for r in isolate(raw).collect())
+    accepted = {dt.date.fromisoformat(d) for d in ACCEPTED_DATES}
+    expected = sorted(
+        int(r[5]) for r in rows if r[4] == messages[0] and _python_time(r[0]) is not None and _python_time(r[0]).date() in accepted
+    )
+    assert got == expected
+    assert len(expected) == 4
