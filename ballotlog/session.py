@@ -14,13 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
-# splits skewed shuffle partitions at run time; timestamps carry no zone.
+# splits skewed shuffle partitions at run time; timestamps carry no zone;
+# stream state lives in RocksDB on local disk rather than on the JVM heap,
+# since the per-machine-day vote state grows with the number of machines.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
