@@ -345,3 +345,47 @@ def zone_vote_outliers(
         "zone_threshold_seconds",
         "zone_vote_count",
     )
+
+
+def office_confirmations(events: DataFrame, profile: LogProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Per machine log, day and office: computed votes against the choices confirmed for that office.
+
+    Each computed vote should be preceded by one "Voto confirmado para
+    [office]" line per office on the ballot, so ``confirmation_gap``
+    (computed votes minus confirmations) is zero for a complete log; a
+    positive gap means lost confirmation lines, a negative one lost
+    computed-vote lines. The office is the text between the first ``[`` and
+    the last ``]`` (empty when there are none). A log-day with computed
+    votes but no confirmation at all gets one row with a null office.
+
+    One scan and one aggregation with map-side partial counts give a row per
+    (log-day, office), with the computed votes under a null office; a window
+    over the few rows of each log-day then spreads that count to its offices.
+    """
+    log_day = ["uf", "event_date", "filename"]
+    confirmed = rule_predicate(DESC, rule_by_number(11, profile.rules))
+    computed = is_marker(DESC, profile.end_marker)
+    office = F.when(confirmed, F.regexp_extract(DESC, r"\[(.*)\]", 1))
+    per_office = (
+        events.filter(confirmed | computed)
+        .groupBy(*log_day, office.alias("office"))
+        .agg(
+            F.count(F.when(confirmed, 1)).alias("confirmed_votes"),
+            F.count(F.when(computed, 1)).alias("_computed"),
+        )
+    )
+    w = Window.partitionBy(*log_day)
+    spread = per_office.select(
+        *log_day,
+        "office",
+        F.sum("_computed").over(w).alias("computed_votes"),
+        "confirmed_votes",
+        F.count("office").over(w).alias("_offices"),
+    )
+    return spread.filter(F.col("office").isNotNull() | (F.col("_offices") == 0)).select(
+        *log_day,
+        "office",
+        "computed_votes",
+        "confirmed_votes",
+        (F.col("computed_votes") - F.col("confirmed_votes")).alias("confirmation_gap"),
+    )

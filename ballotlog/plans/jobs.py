@@ -432,6 +432,11 @@ def vote_time_by_authorisation(spark: SparkSession, root: str) -> DataFrame:
     return vt.vote_time_by_authorisation(_isolated(spark, root))
 
 
+def office_confirmations(spark: SparkSession, root: str) -> DataFrame:
+    """Per machine log, day and office: computed votes, confirmed choices and the gap between them."""
+    return vt.office_confirmations(_isolated(spark, root))
+
+
 def section_load_curve(spark: SparkSession, root: str) -> DataFrame:
     """Per section log and day: completed votes per 15 minutes and their running total."""
     return vt.section_load_curve(_isolated(spark, root))

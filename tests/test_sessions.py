@@ -153,3 +153,50 @@ def test_zone_outliers_match_brute_force(spark, request, folder):
     assert set(thresholds) == set(map(tuple, votes[["uf", "zone_code"]].drop_duplicates().values))
     got = Counter((r.uf, r.zone_code, r.filename, r.event_date, r.vote_id) for r in vt.zone_vote_outliers(events).collect())
     assert got == expected
+
+
+def _plain_office_confirmations(rows):
+    """Brute-force counts per log-day and office, from the event tuples."""
+    confirmed, computed = Counter(), Counter()
+    for r in rows:
+        key, desc = (r[11], r[1], r[7]), r[5]
+        if desc is not None and desc.lower().startswith("voto confirmado par"):
+            start, end = desc.find("["), desc.rfind("]")
+            confirmed[key + (desc[start + 1 : end] if 0 <= start < end else "",)] += 1
+        elif desc == E:
+            computed[key] += 1
+    out = set()
+    for uf, day, name, office in confirmed:
+        n = computed[(uf, day, name)]
+        out.add((uf, day, name, office, n, confirmed[(uf, day, name, office)], n - confirmed[(uf, day, name, office)]))
+    with_office = {k[:3] for k in confirmed}
+    for key, n in computed.items():
+        if key not in with_office:
+            out.add(key + (None, n, 0, n))
+    return out
+
+
+def test_office_confirmations_against_plain_counts(spark):
+    # Made-up logs: two offices in one log, a log without confirmations, a
+    # confirmation without brackets, mixed case, another day, a null state,
+    # and a log with confirmations but no computed vote.
+    rows = [
+        ev("0001", 1, "08:00:00", "Voto confirmado para [Prefeito]"),
+        ev("0001", 1, "08:00:01", "Voto confirmado para [Vereador]"),
+        ev("0001", 1, "08:00:02", E),
+        ev("0001", 1, "08:01:00", "VOTO CONFIRMADO PARA [Prefeito]"),
+        ev("0001", 1, "08:01:02", E),
+        ev("0001", 1, "08:02:02", E),
+        ev("0002", 2, "09:00:00", E),
+        ev("0002", 2, "09:00:05", E),
+        ev("0003", 3, "10:00:00", "Voto confirmado para"),
+        ev("0003", 3, "10:00:01", E),
+        ev("0003", 3, "10:00:00", "Voto confirmado para [Prefeito]", day=NEXT),
+        ev("0004", 4, "11:00:00", "Voto confirmado para [Prefeito]"),
+        ev("0004", 4, "11:00:01", X),
+    ]
+    rows.append(ev("0005", 5, "12:00:00", E)[:11] + (None,))
+    events = spark.createDataFrame(rows, ISOLATED_EVENTS)
+    got = {tuple(r) for r in vt.office_confirmations(events).collect()}
+    assert got == _plain_office_confirmations(rows)
+    assert len(got) == 7
