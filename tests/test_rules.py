@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ballotlog.functions.rules import any_rule, likes_to_regex, rule_predicate
 from ballotlog.functions.timestamps import parse_event_time
-from ballotlog.operators.events import isolate
+from ballotlog.operators.events import isolate, on_dates
 from ballotlog.profile import ACCEPTED_DATES, MESSAGE_RULES, MessageRule
 
 # Made-up messages around the rule texts: case changes, accents, prefixes
@@ -120,3 +120,11 @@ def test_isolate_keeps_readable_times_on_accepted_dates(spark):
     )
     assert got == expected
     assert len(expected) == 4
+
+
+def test_on_dates_keeps_listed_dates_and_drops_nulls(spark):
+    # Made-up dates: two accepted, one other and a null.
+    days = [dt.date(2024, 10, 27), dt.date(2024, 11, 30), dt.date(2024, 10, 29), None]
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(days)], "id int, event_date date")
+    assert sorted(r.id for r in on_dates(df, ACCEPTED_DATES).collect()) == [0, 1]
+    assert sorted(r.id for r in on_dates(df, ("2024-10-29",)).collect()) == [2]
