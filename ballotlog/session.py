@@ -47,20 +47,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder). Only a local session without one gets a fresh temporary folder;
-    a cluster must name a shared folder, since executors cannot see each
-    other's local disks.
+    folder). Only a local session without one gets a fresh temporary folder,
+    set as the context's checkpoint folder so later calls return the same
+    one; a cluster must name a shared folder, since executors cannot see
+    each other's local disks. ``spark.checkpoint.dir`` itself is a core
+    setting that cannot be changed on a running session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        sc_dir = spark.sparkContext.getCheckpointDir()
-        root = sc_dir or None
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="ballotlog-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ballotlog-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
