@@ -389,3 +389,54 @@ def office_confirmations(events: DataFrame, profile: LogProfile = DEFAULT_PROFIL
         "confirmed_votes",
         (F.col("computed_votes") - F.col("confirmed_votes")).alias("confirmation_gap"),
     )
+
+
+def midnight_votes(events: DataFrame, profile: LogProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Votes that start on one day and end after midnight, which day-keyed vote sessions lose.
+
+    Sessions are numbered within one log and day, so a vote still open at
+    midnight leaves its start as the day's last session without an end, and
+    its end among the next day's events before the first start (session 0);
+    every vote report drops both halves. This pairs them: the last session
+    (``vote_id`` >= 1) of a log and day with a start and no end marker, and
+    the same log's session 0 of the next day when that holds an end marker.
+    ``vote_end`` is the latest such end, as for any vote.
+
+    One pass: the per-session table is reduced to one row per log-day with
+    its last session and its session-0 end, and a window over each log's
+    few days looks one day ahead.
+    """
+    log = ["uf", "filename"]
+    sessions = (
+        vote_table(events, profile, "machine")
+        .groupBy(*log, "event_date", "vote_id")
+        .agg(F.min("zone_code").alias("zone_code"), F.min("vote_start").alias("vote_start"), F.max("vote_end").alias("vote_end"))
+    )
+    last = F.struct("vote_id", "zone_code", "vote_start", "vote_end")
+    per_day = sessions.groupBy(*log, "event_date").agg(
+        F.max(F.when(F.col("vote_id") >= 1, last)).alias("last"),
+        F.max(F.when(F.col("vote_id") == 0, F.col("vote_end"))).alias("head_end"),
+    )
+    ahead = Window.partitionBy(*log).orderBy("event_date")
+    paired = per_day.select(
+        *log,
+        "event_date",
+        "last",
+        F.lead("event_date").over(ahead).alias("next_date"),
+        F.lead("head_end").over(ahead).alias("vote_end"),
+    )
+    spans = (
+        F.col("last.vote_start").isNotNull()
+        & F.col("last.vote_end").isNull()
+        & (F.col("next_date") == F.date_add("event_date", 1))
+        & F.col("vote_end").isNotNull()
+    )
+    return paired.filter(spans).select(
+        "uf",
+        F.col("last.zone_code").alias("zone_code"),
+        "filename",
+        F.col("event_date").alias("start_date"),
+        F.col("last.vote_start").alias("vote_start"),
+        "vote_end",
+        seconds_between("last.vote_start", "vote_end").alias("duration_seconds"),
+    )

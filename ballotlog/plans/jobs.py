@@ -437,6 +437,11 @@ def office_confirmations(spark: SparkSession, root: str) -> DataFrame:
     return vt.office_confirmations(_isolated(spark, root))
 
 
+def midnight_votes(spark: SparkSession, root: str) -> DataFrame:
+    """Votes started before midnight and ended after it, with start day, times and duration."""
+    return vt.midnight_votes(_isolated(spark, root))
+
+
 def section_load_curve(spark: SparkSession, root: str) -> DataFrame:
     """Per section log and day: completed votes per 15 minutes and their running total."""
     return vt.section_load_curve(_isolated(spark, root))

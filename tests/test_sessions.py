@@ -200,3 +200,54 @@ def test_office_confirmations_against_plain_counts(spark):
     got = {tuple(r) for r in vt.office_confirmations(events).collect()}
     assert got == _plain_office_confirmations(rows)
     assert len(got) == 7
+
+
+def _plain_midnight_votes(rows):
+    """Brute-force pairing of each log-day's open last session with the next day's leading end."""
+    by_log_day = {}
+    for r in rows:
+        by_log_day.setdefault((r[11], r[7], r[1]), []).append((r[0], r[5], r[9]))
+    days = {}
+    for (uf, name, day), evs in by_log_day.items():
+        starts = sorted(t for t, d, _ in evs if d == S)
+        sessions = {}
+        for t, d, zone in evs:
+            vid = sum(1 for s in starts if s <= t)
+            if d in (S, E):
+                sessions.setdefault(vid, []).append((t, d, zone))
+        days[(uf, name, day)] = sessions
+    out = set()
+    for (uf, name, day), sessions in days.items():
+        ids = [v for v in sessions if v >= 1]
+        nxt = days.get((uf, name, day + dt.timedelta(days=1)), {})
+        head_ends = [t for t, d, _ in nxt.get(0, []) if d == E]
+        if not ids or not head_ends:
+            continue
+        last = sessions[max(ids)]
+        if any(d == E for _, d, _ in last):
+            continue
+        start = min(t for t, d, _ in last if d == S)
+        end = max(head_ends)
+        out.add((uf, min(z for _, _, z in last), name, day, start, end, (end - start).total_seconds()))
+    return out
+
+
+def test_midnight_votes_against_plain_pairing(spark):
+    # Made-up logs around midnight: an open last vote ended after midnight,
+    # a closed last vote, a next day starting with a new vote, no next day,
+    # a next day only, two ends before the next day's first start, and an
+    # earlier open vote before the last one.
+    rows = [
+        ev("0001", 1, "23:59:00", S), ev("0001", 1, "23:59:30", X),
+        ev("0001", 1, "00:01:00", E, day=NEXT), ev("0001", 1, "00:05:00", S, day=NEXT), ev("0001", 1, "00:06:00", E, day=NEXT),
+        ev("0001", 2, "23:00:00", S), ev("0001", 2, "23:01:00", E), ev("0001", 2, "00:02:00", E, day=NEXT),
+        ev("0001", 3, "23:58:00", S), ev("0001", 3, "00:01:00", S, day=NEXT), ev("0001", 3, "00:02:00", E, day=NEXT),
+        ev("0002", 4, "23:50:00", S),
+        ev("0002", 5, "00:03:00", E, day=NEXT),
+        ev("0002", 6, "23:59:50", S), ev("0002", 6, "00:00:10", E, day=NEXT), ev("0002", 6, "00:00:20", E, day=NEXT),
+        ev("0003", 7, "22:00:00", S), ev("0003", 7, "23:00:00", S), ev("0003", 7, "00:10:00", E, day=NEXT),
+    ]
+    events = spark.createDataFrame(rows, ISOLATED_EVENTS)
+    got = {tuple(r) for r in vt.midnight_votes(events).collect()}
+    assert got == _plain_midnight_votes(rows)
+    assert sorted(r[-1] for r in got) == [30.0, 120.0, 4200.0]
