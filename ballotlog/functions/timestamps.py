@@ -29,6 +29,23 @@ def parse_event_time(text: Column | str) -> Column:
     return F.when(t.rlike(EVENT_TIME_SHAPE), iso.try_cast("timestamp_ntz"))
 
 
+def readable_on_real_date(text: Column | str) -> Column:
+    """Whether ``parse_event_time`` reads ``text``, for a text whose date part is a real date.
+
+    With the date known to be valid, only the shape and the clock fields can
+    fail: hours above 23 and minutes or seconds above 59. The shape test
+    guarantees ASCII digits, so the fields compare as text. This avoids the
+    reordering and cast where only the yes-or-no answer is needed.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    return (
+        t.rlike(EVENT_TIME_SHAPE)
+        & (F.substring(t, 12, 2) <= F.lit("23"))
+        & (F.substring(t, 15, 2) <= F.lit("59"))
+        & (F.substring(t, 18, 2) <= F.lit("59"))
+    )
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in seconds, as a double, with microsecond precision."""
     s = F.col(start) if isinstance(start, str) else start

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ballotlog.functions.paths import location_codes, log_name, state_code
 from ballotlog.functions.rules import any_rule, group_predicate
-from ballotlog.functions.timestamps import parse_event_time
+from ballotlog.functions.timestamps import parse_event_time, readable_on_real_date
 from ballotlog.profile import DEFAULT_PROFILE, MESSAGE_RULES, LogProfile, MessageRule
 from ballotlog.schema import ISOLATED_COLUMNS, LOG_FIELD_NAMES, RAW_COLUMNS
 
@@ -90,11 +90,13 @@ def isolate(raw: DataFrame, profile: LogProfile = DEFAULT_PROFILE, keep_source_p
 
     The rule filter runs on the raw message and a date-prefix test on the raw
     time before any parsing, so most rows are dropped by cheap string tests.
-    A row passing the prefix test is on one of the dates exactly when its
-    time is readable, so the date test that remains is a null test.
+    A row passing the prefix test carries one of the dates, a real date, so
+    it is kept exactly when its time is readable, which a string test
+    decides; each kept time is then parsed once.
     """
-    pre = raw.filter(any_rule(F.col("column4"), profile.rules) & _date_prefix_filter(F.col("column0"), profile.dates))
-    out = enrich(pre, profile, keep_source_path).filter(F.col("event_timestamp").isNotNull())
+    t = F.col("column0")
+    keep = any_rule(F.col("column4"), profile.rules) & _date_prefix_filter(t, profile.dates) & readable_on_real_date(t)
+    out = enrich(raw.filter(keep), profile, keep_source_path)
     cols = list(ISOLATED_COLUMNS) + (["source_path"] if keep_source_path else [])
     return out.select(*cols)
 

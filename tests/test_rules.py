@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from ballotlog.functions.rules import any_rule, likes_to_regex, rule_predicate
-from ballotlog.functions.timestamps import parse_event_time
+from ballotlog.functions.timestamps import parse_event_time, readable_on_real_date
 from ballotlog.operators.events import isolate, on_dates
 from ballotlog.profile import ACCEPTED_DATES, MESSAGE_RULES, MessageRule
 
@@ -128,3 +128,16 @@ def test_on_dates_keeps_listed_dates_and_drops_nulls(spark):
     df = spark.createDataFrame([(i, d) for i, d in enumerate(days)], "id int, event_date date")
     assert sorted(r.id for r in on_dates(df, ACCEPTED_DATES).collect()) == [0, 1]
     assert sorted(r.id for r in on_dates(df, ("2024-10-29",)).collect()) == [2]
+
+
+def test_readable_test_equals_parsing_on_real_dates(spark):
+    # Made-up times on real dates in both layouts: every hour up to 29 and
+    # minutes and seconds around their limits, plus malformed clocks.
+    dates = ["27/10/2024", "2024-10-27", "29/02/2024", "2024-02-29"]
+    fields = ["00", "01", "30", "58", "59", "60", "61", "99"]
+    texts = [f"{d} {h:02d}:{m}:{sec}" for d in dates for h in range(30) for m in fields for sec in fields]
+    texts += [f"{d}{tail}" for d in dates for tail in (" 8:00:00", " 08:00", " 08:00:00 ", "T08:00:00", " 08-00-00", " ab:cd:ef", "")]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select("t", readable_on_real_date("t").alias("fast"), parse_event_time("t").isNotNull().alias("slow")).collect()
+    assert [r.t for r in rows if r.fast != r.slow] == []
+    assert 0 < sum(r.fast for r in rows) < len(rows)
