@@ -13,6 +13,7 @@ integers, the layout of training shards.
 from __future__ import annotations
 
 import base64
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
@@ -27,44 +28,28 @@ from ballotlog.llm.storage import text_batches
 # The split pattern published with the rank files.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 KNOWN_PIECES = 300_000
+KNOWN_PARTS = 100_000
+LEAF_BYTES = 8
 LEAF_TOKENS = 4096
 
 
 class Pieces(dict):
-    """Packed ids of text pieces that follow a space, computed on first use.
+    """Packed ids of the pieces that the split pattern cuts, computed on first use.
 
-    A split never reaches across a single space between two other characters,
-    so texts are cut there and each piece is encoded once, with its space.
     The table is emptied when full, so memory stays bounded.
     """
 
     def __init__(self, encode):
         self.encode = encode
 
-    def whole(self, text: str) -> bytes:
-        return np.array(self.encode(text), "<u4").tobytes()
-
     def __missing__(self, piece: str) -> bytes:
-        if not piece or piece != piece.strip():
-            raise WideSpace
         if len(self) >= KNOWN_PIECES:
             self.clear()
-        ids = self[piece] = self.whole(" " + piece)
+        ids = self[piece] = array("I", self.encode(piece.encode("utf-8"))).tobytes()
         return ids
 
-    def pack(self, text: str | None) -> bytes:
-        """Ids of a text; null counts as empty. A text with wider white space is encoded whole."""
-        if not text:
-            return b""
-        first, *rest = text.split(" ")
-        try:
-            return b"".join([self.whole(first), *map(self.__getitem__, rest)])
-        except WideSpace:
-            return self.whole(text)
-
-
-class WideSpace(Exception):
-    """A space beside other white space, across which a split can reach."""
+    def pack(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, SPLIT.findall(text)))
 
 
 class TreeEncoder:
@@ -75,29 +60,28 @@ class TreeEncoder:
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
-        self.tree = lru_cache(KNOWN_PIECES)(self._tree)
-        self.merged = lru_cache(KNOWN_PIECES)(self._merged)
+        self.tree = lru_cache(KNOWN_PARTS)(self._tree)
+        self.merged = lru_cache(KNOWN_PARTS)(self._merged)
+        self.stable = lru_cache(KNOWN_PARTS)(self._stable)
         self.pieces = Pieces(self.encode)
 
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        for part in SPLIT.findall(text):
-            data = part.encode("utf-8")
-            rank = self.ranks.get(data)
-            ids.extend(self.tree(data) if rank is None else (rank,))
-        return ids
+    def encode(self, piece: bytes) -> tuple[int, ...]:
+        rank = self.ranks.get(piece)
+        return self.tree(piece) if rank is None else (rank,)
 
     def _tree(self, data: bytes) -> tuple[int, ...]:
-        if len(data) == 1:
-            return (self.ranks[data],)
+        if len(data) <= LEAF_BYTES:
+            return self._merged(data)
         half = len(data) // 2
         return self.join(self.tree(data[:half]), self.tree(data[half:]))
 
     def join(self, left: tuple[int, ...], right: tuple[int, ...]) -> tuple[int, ...]:
         """The encoding of two neighbouring encodings' bytes."""
+        if self.stable(left[-1], right[0]):
+            return left + right
         a = b = 1
         while True:
-            window = self.merged(b"".join(self.tokens[i] for i in left[-a:] + right[:b]))
+            window = self.merged(b"".join([self.tokens[i] for i in left[-a:] + right[:b]]))
             before = a == len(left) or self.stable(left[-a - 1], window[0])
             after = b == len(right) or self.stable(window[-1], right[b])
             if before and after:
@@ -105,20 +89,22 @@ class TreeEncoder:
             a += not before
             b += not after
 
-    def stable(self, first: int, second: int) -> bool:
-        return self.merged(self.tokens[first] + self.tokens[second]) == (first, second)
+    def _stable(self, first: int, second: int) -> bool:
+        return self._merged(self.tokens[first] + self.tokens[second]) == (first, second)
 
     def _merged(self, data: bytes) -> tuple[int, ...]:
         """Merge the lowest-ranked pair, leftmost first, until none is left; for short windows."""
-        parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            ranked = [(self.ranks.get(x + y), i) for i, (x, y) in enumerate(zip(parts, parts[1:]))]
-            best = min((r for r in ranked if r[0] is not None), default=None)
-            if best is None:
-                break
-            i = best[1]
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return tuple(self.ranks[p] for p in parts)
+        rank, last = self.ranks.get, len(self.tokens)
+        cuts = list(range(len(data) + 1))
+        pairs = [rank(data[i : i + 2], last) for i in range(len(data) - 1)]
+        while pairs and (best := min(pairs)) < last:
+            i = pairs.index(best)
+            del cuts[i + 1], pairs[i]
+            if i < len(pairs):
+                pairs[i] = rank(data[cuts[i] : cuts[i + 2]], last)
+            if i:
+                pairs[i - 1] = rank(data[cuts[i - 1] : cuts[i + 1]], last)
+        return tuple([self.ranks[data[i:j]] for i, j in zip(cuts, cuts[1:])])
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes of a token sequence, joined pairwise up the tree."""
@@ -128,7 +114,9 @@ class TreeEncoder:
         return self.decode(ids[:half]) + self.decode(ids[half:])
 
 
-encoder = lru_cache(2)(TreeEncoder)
+@lru_cache(2)
+def encoder(rank_file: bytes) -> TreeEncoder:
+    return TreeEncoder(rank_file)
 
 
 def encode(docs: DataFrame, rank_file: str, text: str = "text", ids: str = "ids") -> DataFrame:

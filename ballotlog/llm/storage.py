@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ballotlog.session import fresh_folder
 
-BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000, "spark.sql.execution.arrow.maxBytesPerBatch": 8 << 20}
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -20,11 +23,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def text_batches(spark: SparkSession, rows: int = 1000) -> None:
-    """Send at most ``rows`` rows at a time to Python workers, since whole texts can be long.
+def text_batches(spark: SparkSession) -> None:
+    """Send Python workers small batches, since whole texts can be long.
 
-    The setting stays on the session, because frames built from it run later.
+    The settings stay on the session, because frames built from it run later.
+    Smaller values already in force are kept.
     """
-    current = int(spark.conf.get(BATCH_ROWS))
-    if not 0 < current <= rows:
-        spark.conf.set(BATCH_ROWS, str(rows))
+    for key, most in BATCH.items():
+        current = int(spark.conf.get(key).removesuffix("b"))
+        if not 0 < current <= most:
+            spark.conf.set(key, str(most))
+
+
+def arrow_type(schema: T.StructType) -> pa.Schema:
+    """The Arrow schema that Python workers return for ``schema``."""
+    return to_arrow_schema(schema)
