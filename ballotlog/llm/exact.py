@@ -26,14 +26,21 @@ def content_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     content = F.col(f"`{text}`") if normalised is None else normalised
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.coalesce(content, F.lit("")).alias("content"))
-    dealt = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)))
-    equal = Window.partitionBy("content", "part")
-    local = dealt.repartitionByRange("content", "part").select(
+    # Splitters are samples of the sort key, so long texts enter it by their start and digest.
+    key = ["start", "text_sha256", "part"]
+    dealt = rows.select(
+        "*",
+        F.left("content", F.lit(32)).alias("start"),
+        F.sha2("content", 256).alias("text_sha256"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part"),
+    )
+    equal = Window.partitionBy(*key, "content")
+    local = dealt.repartitionByRange(*key).select(
         "doc_id",
         "part",
         F.row_number().over(equal.orderBy(F.desc("doc_id"))).alias("place"),
         F.count(F.lit(1)).over(equal).alias("copies"),
-        F.sha2("content", 256).alias("text_sha256"),
+        "text_sha256",
     )
     local = saved(local, "content-groups")
     groups = local.where("place = 1").groupBy("text_sha256").agg(F.max(F.struct("doc_id", "part")).alias("best"), F.sum("copies").alias("group_size"))

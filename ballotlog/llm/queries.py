@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotlog.llm import bpe, exact, packing, secrets
+from ballotlog.llm import bpe, exact, language, packing, secrets, toxicity
+from ballotlog.llm.lines import without_repeated_runs
+from ballotlog.llm.near import near_duplicates
 from ballotlog.llm.fingerprints import likeness, with_fingerprint
 from ballotlog.llm.neighbours import in_descending_ranges
 
@@ -93,3 +95,32 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(secrets.described(F.col("base")), 256).alias("base_sha256"),
         secrets.described(F.col("spans")).alias("spans"),
     )
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every text for toxicity; a third of the documents, by a checksum of their id, is never learned from."""
+    docs = documents(spark, root)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic").where(~held_out)
+    model = toxicity.train(docs.join(labels, "doc_id"))
+    scored = toxicity.with_toxicity(docs, model, score="score")
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict the language of every text; a quarter of the documents, by a checksum of their id, is never learned from."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.train(docs.where(~held_out))
+    found = language.with_language(docs.select("doc_id", "text"), model, score="score")
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents linked by near-equal texts; the one with the smallest id stays."""
+    return near_duplicates(documents(spark, root))
+
+
+def line_runs_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the runs of lines that occur earlier, and how many lines went."""
+    return without_repeated_runs(documents(spark, root))

@@ -1,3 +1,63 @@
-"""The corpus pipeline: documents to packed training sequences."""
+"""The corpus pipeline: from raw documents to packed training sequences.
 
-STAGES = []
+Each stage takes (spark, docs, sf_dir) and works on all that the one before
+it kept. All but the last return the columns of documents.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ballotlog.llm import language, packing, secrets
+from ballotlog.llm.lines import without_repeated_runs
+from ballotlog.llm.near import near_duplicates
+from ballotlog.llm.queries import vocabulary
+from ballotlog.llm.storage import saved
+
+
+def readable_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Label each document with its predicted language; those without one go."""
+    found = language.with_language(docs, language.train(docs))
+    return found.where("lang_pred != 'und'").withColumn("lang", F.col("lang_pred")).select(docs.columns)
+
+
+def without_line_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Delete repeated runs of lines; documents of which nothing is left go."""
+    left = without_repeated_runs(docs).where("n_removed = 0 or text != ''")
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
+def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+
+
+def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Mask the secrets in every text."""
+    found = secrets.with_secrets(docs)
+    return found.withColumn("text", secrets.masked(F.col("text"), F.col("spans"))).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
+def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token pieces with their place in sequences of 2048 tokens."""
+    pieces = packing.token_pieces(docs.select("doc_id", "text"), vocabulary("byte_bpe_50k.tiktoken"))
+    return packing.pack(pieces)
+
+
+STAGES = [
+    ("language", readable_documents),
+    ("lines", without_line_copies),
+    ("near duplicates", one_of_each_group),
+    ("secrets", without_secrets),
+    ("packing", packed),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over the ``documents`` table, each result stored before the next stage reads it."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for name, stage in STAGES:
+        docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs
