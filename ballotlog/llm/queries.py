@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlog.llm import bpe, exact, language, packing, secrets, toxicity
+from ballotlog.llm.fingerprints import likeness, with_fingerprint
 from ballotlog.llm.lines import without_repeated_runs
 from ballotlog.llm.near import near_duplicates
-from ballotlog.llm.fingerprints import likeness, with_fingerprint
 from ballotlog.llm.neighbours import in_descending_ranges
+from ballotlog.llm.passages import without_repeated_passages
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -124,3 +125,9 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def line_runs_removed(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the runs of lines that occur earlier, and how many lines went."""
     return without_repeated_runs(documents(spark, root))
+
+
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Remove runs of 20 words that start earlier in the corpus: word counts and a digest of what is left."""
+    kept = without_repeated_passages(documents(spark, root))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
