@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # The accepted event-time layouts, dd/MM/yyyy HH:mm:ss and yyyy-MM-dd
 # HH:mm:ss, as one whole-string shape test.
-EVENT_TIME_SHAPE = r"^(?:\d{2}/\d{2}/\d{4}|\d{4}-\d{2}-\d{2}) \d{2}:\d{2}:\d{2}$"
+EVENT_TIME_SHAPE = r"^(?:\d{2}/\d{2}/\d{4}|\d{4}-\d{2}-\d{2}) \d{2}:\d{2}:\d{2}\z"
 
 
 def parse_event_time(text: Column | str) -> Column:

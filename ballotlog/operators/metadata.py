@@ -42,7 +42,7 @@ def machine_metadata(raw: DataFrame, profile: LogProfile = DEFAULT_PROFILE) -> D
     ]
     files = raw.select("filename").distinct()
     messages = raw.filter(any_rule(F.col("column4"), rules)).groupBy(F.col("filename").alias("_file")).agg(*picks)
-    per_file = files.join(messages, files["filename"].eqNullSafe(messages["_file"]), "left")
+    per_file = files.join(messages, files["filename"] == messages["_file"], "left")
     return per_file.select("filename", *[message_value(F.col(f"{n}.text")).alias(n) for n in METADATA_FIELDS])
 
 

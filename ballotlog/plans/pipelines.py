@@ -65,17 +65,26 @@ def ingest_archives(
     folder: the unpacked logs are staged once (cutting the lineage back to
     the archive bytes), then the records and error rows are written, and
     only then are the run's archives appended to the manifest. Archives
-    already in the manifest are skipped, so a rerun after a stop only
-    processes the rest; rows of a run that stopped before its manifest
-    entry are never read. Input is only read, and nothing is deleted.
+    already in the manifest with the same length and modification time are
+    skipped, so a rerun after a stop only processes the rest; rows of a run
+    that stopped before its manifest entry are never read. A changed archive,
+    such as a repaired one, counts as new, and its rows take the place of the
+    earlier ones. Input is only read, and nothing is deleted.
     Returns the stored table.
     """
     table_path = table_path.rstrip("/")
     run_id = uuid.uuid4().hex
-    selected = select_archives(files, rounds, states)
-    done = _manifest(spark, table_path)
+    version = {"length": "long", "modificationTime": "timestamp_ntz"}
+    files = files.withColumns({c: (F.col(c) if c in files.columns else F.lit(None)).cast(t) for c, t in version.items()})
+    done = _entries(spark, table_path)
     if done is not None:
-        selected = selected.join(done.select("archive"), "archive", "left_anti")
+        same = (
+            (files["path"] == done["archive"])
+            & files["length"].eqNullSafe(done["size"])
+            & files["modificationTime"].eqNullSafe(done["modified"])
+        )
+        files = files.join(done, same, "left_anti")
+    selected = select_archives(files, rounds, states)
     stage = f"{table_path}/_staging/{run_id}"
     unpack = unpack_members if "content" in selected.columns else unpack_archive_files
     with arrow_batch_rows(spark, ARCHIVE_BATCH_ROWS):
@@ -85,11 +94,12 @@ def ingest_archives(
     records = log_records(staged, keep_archive=True).withColumn("archive_id", _archive_id(F.col("archive")))
     records.drop("archive").write.partitionBy("archive_id").parquet(f"{table_path}/data/run_id={run_id}")
     (
-        staged.select("archive")
-        .distinct()
+        files.join(selected.select("archive"), F.col("path") == F.col("archive"), "left_semi")
         .select(
-            "archive",
-            _archive_id(F.col("archive")).alias("archive_id"),
+            F.col("path").alias("archive"),
+            F.col("length").alias("size"),
+            F.col("modificationTime").alias("modified"),
+            _archive_id(F.col("path")).alias("archive_id"),
             F.lit(run_id).alias("run_id"),
             F.current_timestamp().alias("committed_at"),
         )
@@ -103,17 +113,29 @@ def _archive_id(archive):
     return F.substring(F.sha2(archive, 256), 1, 16)
 
 
-def _manifest(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The first committed run of every archive, or ``None`` before the first commit."""
+def _entries(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """Every committed archive with its size, time and run, or ``None`` before the first commit."""
     try:
-        entries = spark.read.parquet(f"{table_path.rstrip('/')}/_manifest")
-    except AnalysisException:
+        return spark.read.parquet(f"{table_path.rstrip('/')}/_manifest")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
         return None
-    return entries.groupBy("archive", "archive_id").agg(F.min_by("run_id", "committed_at").alias("run_id"))
+
+
+def _manifest(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The run whose rows count for each archive: the first of its latest version."""
+    entries = _entries(spark, table_path)
+    if entries is None:
+        return None
+    versions = entries.groupBy("archive", "archive_id", "size", "modified").agg(
+        F.min("committed_at").alias("since"), F.min_by("run_id", "committed_at").alias("run_id")
+    )
+    return versions.groupBy("archive", "archive_id").agg(F.max_by("run_id", "since").alias("run_id"))
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    """The records of an ingested table: for every archive, those of its first committed run."""
+    """The records of an ingested table: for every archive, those of its latest version."""
     committed = _manifest(spark, table_path)
     schema = T.StructType([*RAW_LOG.fields, T.StructField("run_id", T.StringType()), T.StructField("archive_id", T.StringType())])
     data = spark.read.schema(schema).parquet(f"{table_path.rstrip('/')}/data")

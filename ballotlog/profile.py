@@ -73,12 +73,6 @@ STATES: tuple[str, ...] = (
     "SE", "TO",
 )
 
-# Timestamp layouts a machine log may use, as (regex of the whole string, Spark pattern).
-TIMESTAMP_LAYOUTS: tuple[tuple[str, str], ...] = (
-    (r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})$", "dd/MM/yyyy HH:mm:ss"),
-    (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", "yyyy-MM-dd HH:mm:ss"),
-)
-
 
 @dataclass(frozen=True)
 class NameLayout:

@@ -183,7 +183,7 @@ def log_records(unpacked: DataFrame, keep_archive: bool = False) -> DataFrame:
     lines = logs.select(
         "archive",
         F.concat(F.col("round").cast("string"), F.lit("_"), F.col("uf"), F.lit("/"), F.col("stem"), F.lit("_new.csv")).alias("filename"),
-        F.explode(F.split(F.regexp_replace(text, r"\n$", ""), "\n")).alias("line"),
+        F.explode(F.split(F.regexp_replace(text, r"\n\z", ""), "\n")).alias("line"),
     )
     parsed = lines.withColumn("_record", parse_record("line"))
     rows = parsed.filter(is_valid_record("line", F.col("_record"))).select(

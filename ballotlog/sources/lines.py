@@ -78,7 +78,7 @@ def read_lines(spark: SparkSession, pattern: str, line_numbers: bool = False) ->
     try:
         if line_numbers:
             whole = spark.read.text(pattern, wholetext=True)
-            text = F.regexp_replace(F.col("value"), r"\n$", "")
+            text = F.regexp_replace(F.col("value"), r"\n\z", "")
             parts = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(text, "\n"))
             return whole.select(
                 metadata_path().alias("path"), F.posexplode(parts).alias("pos", "line")

@@ -80,7 +80,12 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned Parquet table with its declared schema, columns in schema order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return with_empty_state(spark.read.schema(schema).parquet(path)).select(*schema.fieldNames())
+
+
+def with_empty_state(events: DataFrame) -> DataFrame:
+    """Give back the empty ``uf`` that partition folders store as null; isolated events never have a null one."""
+    return events.withColumn("uf", F.coalesce("uf", F.lit(""))) if "uf" in events.columns else events
 
 
 def replace_table(spark: SparkSession, df: DataFrame, table: str, versions_root: str) -> DataFrame:

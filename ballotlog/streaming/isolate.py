@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ballotlog.operators.events import isolate
 from ballotlog.profile import DEFAULT_PROFILE, LogProfile
 from ballotlog.schema import ISOLATED_EVENTS, RAW_LOG
+from ballotlog.sources.tables import read_partitioned
 
 
 def read_raw_stream(spark: SparkSession, source: str, files_per_batch: int = 1, fmt: str = "parquet") -> DataFrame:
@@ -49,4 +50,4 @@ def start_isolation(
 
 def read_isolated(spark: SparkSession, sink: str) -> DataFrame:
     """The committed contents of an isolation sink, columns in their declared order."""
-    return spark.read.schema(ISOLATED_EVENTS).parquet(sink).select(*ISOLATED_EVENTS.fieldNames())
+    return read_partitioned(spark, sink, ISOLATED_EVENTS)

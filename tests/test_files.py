@@ -6,6 +6,7 @@ import csv
 import io
 import zipfile
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pandas as pd
@@ -241,3 +242,16 @@ def test_boundary_events_keep_markers_with_vote_ids(spark, tiny):
     assert markers.columns[-1] == "vote_id"
     assert {r.event_description for r in markers.select("event_description").distinct().collect()} <= {START_MARKER, END_MARKER}
     assert markers.count() == numbered.filter(numbered.event_description.isin(START_MARKER, END_MARKER)).count()
+
+
+def test_a_repaired_archive_gives_its_rows_once(spark):
+    line = "27/10/2024 08:00:00\tINFO\t1\tVOTA\tmessage\tAB"
+    whole = _zip({"o00001000100010001-log.jez": _zip({"logd.dat": (line + "\n").encode("latin-1")})})
+    table = fresh_folder(spark, "repaired-archive")
+
+    def ingest(content: bytes, day: int) -> int:
+        fields = "path string, modificationTime timestamp_ntz, length long, content binary"
+        row = ("/in/2_SP.zip", datetime(2024, 10, day), len(content), content)
+        return ingest_archives(spark, spark.createDataFrame([row], fields), table).count()
+
+    assert [ingest(whole[:40], 1), ingest(whole, 2), ingest(whole, 2)] == [0, 1, 1]

@@ -9,9 +9,11 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
+from ballotlog.functions.timestamps import parse_event_time
 from ballotlog.plans import jobs
 from ballotlog.profile import STATES
 from ballotlog.sources import lines as ln
+from ballotlog.sources.tables import read_partitioned, write_partitioned
 
 STATE_FOLDERS = {f"2_{uf}" for uf in STATES}
 
@@ -113,3 +115,20 @@ def test_read_lines_from_files(spark, tmp_path):
     numbered = ln.read_state_logs(spark, str(tmp_path), states=("SP", "RJ", "MG")).collect()
     assert sorted((r.line_no, r.line) for r in numbered) == [(1, "a\tb\tc\td\te\tf"), (2, "bad")]
     assert ln.read_logs(spark, str(tmp_path / "missing")).count() == 0
+
+
+def test_a_blank_last_line_is_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("one\n\n")
+    rows = ln.read_lines(spark, f"{tmp_path}/*.csv", line_numbers=True).collect()
+    assert sorted((r.line_no, r.line) for r in rows) == [(1, "one"), (2, "")]
+
+
+def test_a_time_ends_with_its_text(spark):
+    times = spark.createDataFrame([("27/10/2024 08:00:00\n",), ("27/10/2024 08:00:00",)], "t string")
+    assert [r[0] is None for r in times.select(parse_event_time("t")).collect()] == [True, False]
+
+
+def test_an_empty_state_is_read_back(spark, tmp_path):
+    rows = spark.createDataFrame([("", 1), ("SP", 2)], "uf string, n int")
+    write_partitioned(rows, f"{tmp_path}/t", ["uf"])
+    assert sorted(r.uf for r in read_partitioned(spark, f"{tmp_path}/t", rows.schema).collect()) == ["", "SP"]
