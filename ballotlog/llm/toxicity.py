@@ -63,41 +63,45 @@ def features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
         yield first, len(cuts) - 1, np.concatenate([o for o, _ in found]), np.concatenate([f for _, f in found]).astype(np.int64)
 
 
-def _present(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of text and feature, each once."""
-    pairs = [np.unique((owner + first) << BITS | feature) for first, _, owner, feature in features(pa.array(texts, pa.string()))]
-    both = np.concatenate(pairs) if pairs else np.zeros(0, np.int64)
-    return both >> BITS, both & ((1 << BITS) - 1)
+def _present(texts: list[str]) -> list[np.ndarray]:
+    """Each text's features, once each, as blocks of ``text << BITS | feature``."""
+    return [np.unique((owner + first) << BITS | feature) for first, _, owner, feature in features(pa.array(texts, pa.string()))]
 
 
-def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", sample: int = SAMPLE, penalty: float = 1.0) -> tuple[np.ndarray, np.ndarray, float]:
-    """Learn from at most about ``sample`` random labelled rows; gives feature numbers, their weights and a bias.
+def train(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic", sample: int = SAMPLE, penalty: float = 1.0
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Learn from at most ``sample`` random rows of ``labels``; gives feature numbers, their weights and a bias.
 
     Without labels of both kinds there are no features and every text scores one half or less.
     """
-    rows = labelled.select(F.coalesce(text, F.lit("")).alias("text"), F.col(toxic).alias("y")).where("y is not null")
-    chosen = rows.sample(min(1.0, sample / max(1, rows.count())), seed=7).dropDuplicates(["text"]).toPandas()
+    known_labels = labels.select(F.col(key).alias("_key"), F.col(toxic).alias("y")).dropna()
+    # The sample's bound makes it small enough to send to every task.
+    drawn = F.broadcast(known_labels.sample(min(1.0, sample / max(1, known_labels.count())), seed=7).limit(sample))
+    chosen = docs.join(drawn, F.col(key) == F.col("_key")).select(F.coalesce(text, F.lit("")).alias("text"), "y").toPandas().drop_duplicates("text")
     y = chosen["y"].to_numpy(float)
     if len(set(y)) < 2:
         return np.zeros(0, np.int64), np.zeros(0), 0.0
     texts = chosen["text"].tolist()
-    doc, feature = _present(texts)
+    blocks, size = _present(texts), 1 << BITS
+    toxic_texts, all_texts = np.zeros(size), np.zeros(size)
+    for block in blocks:
+        toxic_texts += np.bincount(block & (size - 1), y[block >> BITS], size)
+        all_texts += np.bincount(block & (size - 1), minlength=size)
     # Only features that toxic texts hold markedly more often can carry weight.
-    size = 1 << BITS
-    toxic_share = (np.bincount(feature, y[doc], size)) / y.sum()
-    other_share = (np.bincount(feature, 1 - y[doc], size) + 0.5) / (len(y) - y.sum())
-    known = np.flatnonzero((np.bincount(feature, y[doc], size) >= 3) & (toxic_share > 8 * other_share))
-    column = np.full(size, -1)
+    other_share = (all_texts - toxic_texts + 0.5) / (len(y) - y.sum())
+    known = np.flatnonzero((toxic_texts >= 3) & (toxic_texts / y.sum() > 8 * other_share))
+    column = np.full(size, -1, np.int32)
     column[known] = np.arange(len(known))
 
-    def kept(doc: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        held = column[feature] >= 0
-        return doc[held], column[feature[held]]
+    def kept(blocks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        held = np.concatenate([np.zeros(0, np.int64), *[b[column[b & (size - 1)] >= 0] for b in blocks]])
+        return held >> BITS, column[held & (size - 1)]
 
-    doc, feature = kept(doc, feature)
+    doc, feature = kept(blocks)
     sentences = [s for t in texts for s in re.split(r"(?<=[.!?])\s+|\n", t) if NAMED.search(s)]
     swapped = [NAMED.sub(lambda m: SWAPS[m[0].lower()], s) for s in sentences]
-    before, after = kept(*_present(sentences)), kept(*_present(swapped))
+    before, after = kept(_present(sentences)), kept(_present(swapped))
     w, bias = np.zeros(len(known)), -1.0
     speed, bias_speed = np.full(len(known), 1e-6), 1e-6
     balance = np.where(y > 0, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
