@@ -59,7 +59,7 @@ def without_repeated_runs(docs: DataFrame, least: int = 2, doc_id: str = "doc_id
     remaining = F.expr("array_join(transform(_kept, i -> _lines[i]), '\n')")
     return (
         keyed.drop(removed)
-        .join(found, [*OWNER], "left")
+        .join(found.hint("merge"), [*OWNER], "left")  # the same plan at every size
         .withColumn("_lines", F.when(F.col("_starts").isNotNull(), lines))
         .withColumn("_kept", F.when(F.col("_starts").isNotNull(), kept))
         .withColumn(removed, F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)))
