@@ -395,7 +395,8 @@ def ingest_archives(spark: SparkSession, root: str) -> DataFrame:
 def stream_isolate_events(spark: SparkSession, root: str) -> DataFrame:
     """The consolidated log read as a stream of files, isolated into an append-only table; returns the table."""
     folder = fresh_folder(spark, "stream_isolate")
-    raw = st_iso.read_raw_stream(spark, f"{root.rstrip('/')}/machine_logs.parquet")
+    # A file stream takes a folder or a pattern; this one matches the table alone.
+    raw = st_iso.read_raw_stream(spark, f"{root.rstrip('/')}/{{machine_logs}}.parquet")
     query = st_iso.start_isolation(raw, f"{folder}/table", f"{folder}/checkpoint", available_now=True)
     query.awaitTermination()
     return st_iso.read_isolated(spark, f"{folder}/table")
@@ -404,7 +405,7 @@ def stream_isolate_events(spark: SparkSession, root: str) -> DataFrame:
 def stream_zone_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-zone vote time kept up to date while isolated events stream in (machine grain)."""
     folder = fresh_folder(spark, "stream_zone_stats")
-    events = st_stats.read_isolated_stream(spark, f"{root.rstrip('/')}/isolated_events.parquet")
+    events = st_stats.read_isolated_stream(spark, f"{root.rstrip('/')}/{{isolated_events}}.parquet")
     query = st_stats.start_zone_stats(events, f"{folder}/totals", f"{folder}/checkpoint", available_now=True)
     query.awaitTermination()
     return st_stats.zone_stats_from_totals(spark, f"{folder}/totals")
@@ -413,7 +414,7 @@ def stream_zone_stats(spark: SparkSession, root: str) -> DataFrame:
 def stream_hourly_event_counts(spark: SparkSession, root: str) -> DataFrame:
     """Events, vote starts and ends per state and hour from the consolidated log read as a stream."""
     folder = fresh_folder(spark, "stream_hourly_counts")
-    raw = st_iso.read_raw_stream(spark, f"{root.rstrip('/')}/machine_logs.parquet")
+    raw = st_iso.read_raw_stream(spark, f"{root.rstrip('/')}/{{machine_logs}}.parquet")
     query = st_stats.start_hourly_counts(raw, f"{folder}/table", f"{folder}/checkpoint", available_now=True)
     query.awaitTermination()
     return st_stats.hourly_counts_from_table(spark, f"{folder}/table")
