@@ -35,7 +35,8 @@ def trigrams(texts: list[str]) -> np.ndarray:
         b = np.frombuffer(f" {text} ".encode(), np.uint8).astype(np.uint32)
         h = (b[:-2] * np.uint32(0x9E3779B1)) ^ (b[1:-1] * np.uint32(0x85EBCA77)) ^ (b[2:] * np.uint32(0xC2B2AE3D))
         row[:] = np.sqrt(np.bincount(h >> np.uint32(20), minlength=CELLS))
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+    out /= np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+    return out
 
 
 def _separate(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4) -> np.ndarray:
