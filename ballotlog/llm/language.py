@@ -41,8 +41,9 @@ def trigrams(texts: list[str]) -> np.ndarray:
 
 def _separate(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4) -> np.ndarray:
     """A linear support vector machine with squared hinge loss; ``y`` is 1 or -1, classes weigh the same."""
-    weight = np.where(y > 0, 0.5 / (y > 0).sum(), 0.5 / (y < 0).sum())
-    w = ahead = np.zeros(x.shape[1])
+    y = y.astype(np.float32)  # one type throughout, or each product copies x
+    weight = np.where(y > 0, 0.5 / (y > 0).sum(), 0.5 / (y < 0).sum()).astype(np.float32)
+    w = ahead = np.zeros(x.shape[1], np.float32)
     for step in range(STEPS):
         slack = np.maximum(0, 1 - y * (x @ ahead))
         gradient = penalty * ahead - 2 * ((weight * y * slack) @ x)
