@@ -21,7 +21,7 @@ from ballotlog.operators import upsert as ups
 from ballotlog.operators import votes as vt
 from ballotlog.plans import pipelines as pl
 from ballotlog.plans.pipelines import isolate_and_store, rank_zones
-from ballotlog.profile import DEFAULT_PROFILE
+from ballotlog.profile import DEFAULT_PROFILE, END_MARKER, START_MARKER
 from ballotlog.session import arrow_batch_rows, fresh_folder
 from ballotlog.schema import EVENT_TABLE, ISOLATED_EVENTS, RAW_LOG
 from ballotlog.sources import archives as ar
@@ -84,6 +84,12 @@ def assign_vote_ids(spark: SparkSession, root: str) -> DataFrame:
     return ss.assign_vote_ids(_isolated(spark, root))
 
 
+def boundary_events(spark: SparkSession, root: str) -> DataFrame:
+    """Start and end markers with their vote numbers; other events go before the numbering shuffles."""
+    markers = F.col("event_description").isin(START_MARKER, END_MARKER)
+    return ss.boundary_events(ss.assign_vote_ids(_isolated(spark, root).where(markers)))
+
+
 # ---------------------------------------------------------------- events
 
 

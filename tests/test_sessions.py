@@ -11,6 +11,7 @@ import pytest
 
 from ballotlog.operators import sessions as ss
 from ballotlog.operators import votes as vt
+from ballotlog.plans import jobs
 from ballotlog.profile import END_MARKER, START_MARKER
 from ballotlog.schema import ISOLATED_EVENTS
 
@@ -251,3 +252,13 @@ def test_midnight_votes_against_plain_pairing(spark):
     got = {tuple(r) for r in vt.midnight_votes(events).collect()}
     assert got == _plain_midnight_votes(rows)
     assert sorted(r[-1] for r in got) == [30.0, 120.0, 4200.0]
+
+
+def test_boundary_events_job_keeps_numbered_markers(spark, tmp_path):
+    rows = [r for r in CASES if r[9] in ("0001", "0004")]
+    spark.createDataFrame(rows, ISOLATED_EVENTS).write.parquet(str(tmp_path / "isolated_events.parquet"))
+    found = Counter((r.zone_code, r.event_timestamp.strftime("%H:%M:%S"), r.event_description, r.vote_id) for r in jobs.boundary_events(spark, str(tmp_path)).collect())
+    assert found == Counter([
+        ("0001", "08:00:00", S, 1), ("0001", "08:00:30", E, 1), ("0001", "08:01:00", S, 2), ("0001", "08:02:00", E, 2),
+        ("0004", "07:59:00", E, 0), ("0004", "08:00:00", S, 1), ("0004", "08:01:00", S, 2), ("0004", "08:01:25", E, 2), ("0004", "08:02:00", S, 3),
+    ])
