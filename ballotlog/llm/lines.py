@@ -39,9 +39,19 @@ def _joined(step: int) -> Callable[[Column], Column]:
     return join
 
 
-def without_repeated_runs(docs: DataFrame, least: int = 2, doc_id: str = "doc_id", text: str = "text", removed: str = "n_removed") -> DataFrame:
+def _runs(ranks: Column, length: int) -> Column:
+    """Where each run starts, how many lines it has, and its rank."""
+    return F.transform(ranks, lambda rank, at: F.struct(at.alias("at"), F.lit(length).alias("length"), rank.alias("rank")))
+
+
+def without_repeated_runs(
+    docs: DataFrame, least: int = 2, doc_id: str = "doc_id", text: str = "text", removed: str = "n_removed", single: bool = False
+) -> DataFrame:
     """Delete runs of at least ``least`` lines that occur earlier, and add the number of deleted lines.
 
+    With ``single``, a line that is not blank is a run by itself as well.
+    Blank lines still go only with a longer run, since they part paragraphs.
+
     Earlier means a smaller id (null ids come last) or an earlier line of the
     same document. A document that repeats others in full becomes empty, a
     null text stays null, and repeated rows count as one document. All other
@@ -49,20 +59,23 @@ def without_repeated_runs(docs: DataFrame, least: int = 2, doc_id: str = "doc_id
     """
     lines = F.split(text, "\n", -1)
     keyed = docs.withColumns({"_id": F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1)), "_content": F.xxhash64(text)})
-    runs = keyed.select(*OWNER, F.posexplode(_ranks(lines, least)).alias("at", "rank"))
+    runs = _runs(_ranks(lines, least), least)
+    if single and least > 1:
+        runs = F.concat(runs, _runs(F.transform(lines, lambda line: F.when(line.rlike(r"\S"), F.xxhash64(line))), 1))
+    runs = keyed.select(*OWNER, F.inline(runs)).where("rank is not null")
     place = F.struct(*OWNER, "at")
     intervals = runs.groupBy("rank").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
     later = runs.join(intervals.select("rank", "first"), "rank").where(place != F.col("first"))
-    found = saved(later.groupBy(*OWNER).agg(F.collect_set("at").alias("_starts")), "line-runs")
-    covered = F.array_distinct(F.flatten(F.transform("_starts", lambda at: F.sequence(at, at + least - 1))))
+    found = saved(later.groupBy(*OWNER).agg(F.collect_set(F.struct("at", "length")).alias("_found")), "line-runs")
+    covered = F.array_distinct(F.flatten(F.transform("_found", lambda run: F.sequence(run["at"], run["at"] + run["length"] - 1))))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered)
     remaining = F.expr("array_join(transform(_kept, i -> _lines[i]), '\n')")
     return (
         keyed.drop(removed)
         .join(found.hint("merge"), [*OWNER], "left")  # the same plan at every size
-        .withColumn("_lines", F.when(F.col("_starts").isNotNull(), lines))
-        .withColumn("_kept", F.when(F.col("_starts").isNotNull(), kept))
+        .withColumn("_lines", F.when(F.col("_found").isNotNull(), lines))
+        .withColumn("_kept", F.when(F.col("_found").isNotNull(), kept))
         .withColumn(removed, F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)))
-        .withColumn(text, F.when(F.col("_starts").isNotNull(), remaining).otherwise(F.col(text)))
+        .withColumn(text, F.when(F.col("_found").isNotNull(), remaining).otherwise(F.col(text)))
         .select(*[F.col(f"`{c}`") for c in docs.columns if c != removed], removed)
     )

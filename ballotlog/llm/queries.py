@@ -123,8 +123,8 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_runs_removed(spark: SparkSession, root: str) -> DataFrame:
-    """Documents without the runs of lines that occur earlier, and how many lines went."""
-    return without_repeated_runs(documents(spark, root))
+    """Documents without the lines and runs of lines that occur earlier, and how many lines went."""
+    return without_repeated_runs(documents(spark, root), single=True)
 
 
 def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:

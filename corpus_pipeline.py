@@ -23,8 +23,8 @@ def readable_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def without_line_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines; documents of which nothing is left go."""
-    left = without_repeated_runs(docs).where("n_removed = 0 or text != ''")
+    """Delete repeated lines and runs of lines; documents of which only blank lines are left go."""
+    left = without_repeated_runs(docs, single=True).where(F.expr(r"n_removed = 0 or text rlike r'\S'"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

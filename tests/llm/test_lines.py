@@ -1,6 +1,8 @@
 import random
 
+import corpus_pipeline
 from ballotlog.llm.lines import without_repeated_runs
+from ballotlog.llm.queries import line_runs_removed
 
 
 def brute_force(rows, least):
@@ -31,3 +33,14 @@ def test_nulls_and_repeated_rows(spark):
     found = without_repeated_runs(docs).collect()
     assert sorted((r.doc_id or 9, r.text) for r in found if r.text is not None) == [(2, ""), (3, "a\nb"), (3, "a\nb"), (9, "c")]
     assert without_repeated_runs(docs.limit(0)).collect() == []
+
+
+def test_single_lines_are_runs_but_blank_ones_are_not(spark, tmp_path):
+    texts = ["shared\n\none", "two\n\nshared\n \nthree", "four\n\nfive\n\nsix", "one\n\n\ntwo", "seven\n\nfive\n\nsix"]
+    rows = [(i, t, len(t)) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    left = {0: "shared\n\none", 1: "two\n\n \nthree", 2: "four\n\nfive\n\nsix", 3: "\n", 4: "seven"}
+    found = line_runs_removed(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in found} == {i: (t, texts[i].count("\n") - t.count("\n")) for i, t in left.items()}
+    stage = corpus_pipeline.without_line_copies(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    assert {r.doc_id: r.text for r in stage.collect()} == {i: t for i, t in left.items() if t.strip()}
