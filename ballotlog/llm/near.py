@@ -1,7 +1,7 @@
 """Near-duplicate documents: one-permutation MinHash, banded buckets and star-shaped candidates.
 
 One hash deals a document's word shingles into bins and keeps each bin's
-smallest; empty bins borrow from others, chosen by a hash of their number.
+smallest; empty bins borrow from others, chosen by hashes of their numbers.
 Documents that agree on a band of bins share a bucket. Each bucket is a star
 around its hub, the member with the most company in all its buckets, and every
 edge is confirmed on the full shingle sets. Where a star leaves its bucket in
@@ -28,6 +28,7 @@ BINS = 256
 TRIES = 48
 _NUMBERS = np.arange(BINS, dtype=np.uint64)
 _BORROW = np.array([mix(_NUMBERS + np.uint64(BINS * t + 1)) % np.uint64(BINS) for t in range(TRIES)], np.int64)
+_PAIRS = mix(np.arange(BINS * BINS, dtype=np.uint64) + np.uint64(BINS * TRIES + 1)).reshape(BINS, BINS)
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)).reshape(BANDS, ROWS) | np.uint64(1)
 _BAND = np.arange(BANDS, dtype=np.uint64)
 
@@ -45,7 +46,9 @@ def buckets(shingles: np.ndarray) -> np.ndarray:
             break
         source[empty] = borrow[empty]
         empty = empty[~full[source[empty]]]
-    source[empty] = number[first][(mix(_NUMBERS[empty]) % np.uint64(len(first))).astype(np.int64)]
+    # Similar sets fill nearly the same bins, so the filled bin with the smallest hash is mostly the same one.
+    filled = number[first]
+    source[empty] = filled[_PAIRS[np.ix_(empty, filled)].argmin(axis=1)]
     smallest = np.zeros(BINS, np.uint64)
     smallest[number[first]] = shingles[first]
     signature = smallest[source][: BANDS * ROWS].reshape(BANDS, ROWS)

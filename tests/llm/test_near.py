@@ -55,3 +55,13 @@ def test_repeated_rows_and_empty_table(spark):
     found = sorted((r.doc_id or 0, r.component_id, r.kept) for r in near_duplicates(docs).collect())
     assert found == [(0, None, True), (1, 1, True), (1, 1, True), (2, 1, False)]
     assert near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_short_texts_with_one_more_word_are_linked(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(0, 600, 2):
+        words = [f"w{n}" for n in rng.sample(range(100000), 8)]
+        rows += [(i, " ".join(words[:7])), (i + 1, " ".join(words))]  # 3 of 4 shingles are shared
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
