@@ -91,13 +91,13 @@ def arrow_batch_rows(spark: SparkSession, rows: int) -> Iterator[None]:
 def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000, max_bytes: int = 64 << 20) -> DataFrame:
     """Mark ``df`` for broadcast only when it is proven small.
 
-    At most ``max_rows + 1`` rows are read, counted and sized; above either
-    bound the frame is returned unchanged and the join shuffles (adaptive
-    execution may still switch it to a broadcast from measured sizes).
+    Its rows are counted and sized by all tasks; above either bound the frame
+    is returned unchanged and the join shuffles (adaptive execution may still
+    switch it to a broadcast from measured sizes).
     """
     widths = [_value_bytes(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields]
     row_bytes = reduce(add, widths, F.lit(0)).cast("long")
-    size = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes).alias("bytes")).first()
+    size = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes).alias("bytes")).first()
     if size["rows"] <= max_rows and (size["bytes"] or 0) <= max_bytes:
         return F.broadcast(df)
     return df
