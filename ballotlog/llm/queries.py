@@ -12,12 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotlog.llm import bpe, exact, language, packing, secrets, toxicity
+from ballotlog.llm import bpe, exact, language, mixing, packing, secrets, toxicity
 from ballotlog.llm.fingerprints import likeness, with_fingerprint
 from ballotlog.llm.lines import without_repeated_runs
 from ballotlog.llm.near import near_duplicates
 from ballotlog.llm.neighbours import in_descending_ranges
 from ballotlog.llm.passages import without_repeated_passages
+from ballotlog.llm.storage import saved
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -131,3 +132,16 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """Remove runs of 20 words that start earlier in the corpus: word counts and a digest of what is left."""
     kept = without_repeated_passages(documents(spark, root))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Mix all documents by source: how many words of each are taken, repeats counted.
+
+    Documents labelled good are four times as likely to be in a part epoch as
+    those labelled bad; the others lie between.
+    """
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    labels = spark.read.parquet(f"{root}/labels.parquet").groupBy("doc_id").agg(F.max("quality").alias("label"))
+    quality = F.when(F.col("label") == 1, 2.0).when(F.col("label") == 0, 0.5).otherwise(1.0)
+    rated = saved(docs.join(labels, "doc_id", "left").withColumn("quality", quality), "rated-documents")
+    return mixing.with_taken(rated, quality="quality").select("doc_id", "size", "source_size", "target", "taken")
