@@ -16,22 +16,25 @@ from ballotlog.profile import DEFAULT_PROFILE, MESSAGE_RULES, LogProfile, Messag
 from ballotlog.schema import ISOLATED_COLUMNS, LOG_FIELD_NAMES, RAW_COLUMNS
 
 
-def name_columns(raw: DataFrame) -> DataFrame:
-    """Give the six positional columns their names; ``filename`` becomes ``source_path``."""
+def name_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Give the six positional columns their names; ``filename`` becomes ``source_path``. Columns in ``keep`` follow."""
     cols = [F.col(src).alias(dst) for src, dst in zip(RAW_COLUMNS, LOG_FIELD_NAMES)]
     cols.append(F.col("filename").alias("source_path"))
-    return raw.select(*cols)
+    return raw.select(*cols, *keep)
 
 
-def enrich(raw: DataFrame, profile: LogProfile = DEFAULT_PROFILE, keep_source_path: bool = False) -> DataFrame:
+def enrich(
+    raw: DataFrame, profile: LogProfile = DEFAULT_PROFILE, keep_source_path: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Name, type and locate every raw log row (one output row per input row).
 
     ``event_timestamp`` is the typed ``column0`` (null when unreadable) and
     ``event_date`` its date; the log name, state and the city, zone and
     section codes come from the row's path. With ``keep_source_path`` the
-    stored path is kept as a last column ``source_path``.
+    stored path is kept as a last column ``source_path``; columns in ``keep``
+    follow as they are.
     """
-    named = name_columns(raw)
+    named = name_columns(raw, keep)
     name = log_name(F.col("source_path"))
     codes = location_codes(name, profile.layout)
     cols = [
@@ -51,7 +54,7 @@ def enrich(raw: DataFrame, profile: LogProfile = DEFAULT_PROFILE, keep_source_pa
         cols.append(F.col("source_path"))
     # The date is taken from the parsed time in a second projection, which
     # the optimizer keeps apart, so each time is parsed once.
-    typed = named.select(*cols)
+    typed = named.select(*cols, *keep)
     ordered = ["event_timestamp", "event_date"] + typed.columns[1:]
     return typed.withColumn("event_date", F.col("event_timestamp").cast("date")).select(*ordered)
 
@@ -85,8 +88,10 @@ def _date_prefix_filter(column0: Column, dates) -> Column:
     return F.substring(column0, 1, 10).isin(prefixes)
 
 
-def isolate(raw: DataFrame, profile: LogProfile = DEFAULT_PROFILE, keep_source_path: bool = False) -> DataFrame:
-    """Enrich the raw log and keep rule-matching events on the accepted dates.
+def isolate(
+    raw: DataFrame, profile: LogProfile = DEFAULT_PROFILE, keep_source_path: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Enrich the raw log and keep rule-matching events on the accepted dates, or on all dates if the profile has none.
 
     The rule filter runs on the raw message and a date-prefix test on the raw
     time before any parsing, so most rows are dropped by cheap string tests.
@@ -95,9 +100,9 @@ def isolate(raw: DataFrame, profile: LogProfile = DEFAULT_PROFILE, keep_source_p
     decides; each kept time is then parsed once.
     """
     t = F.col("column0")
-    keep = any_rule(F.col("column4"), profile.rules) & _date_prefix_filter(t, profile.dates) & readable_on_real_date(t)
-    out = enrich(raw.filter(keep), profile, keep_source_path)
-    cols = list(ISOLATED_COLUMNS) + (["source_path"] if keep_source_path else [])
+    timed = _date_prefix_filter(t, profile.dates) & readable_on_real_date(t) if profile.dates else parse_event_time(t).isNotNull()
+    out = enrich(raw.filter(any_rule(F.col("column4"), profile.rules) & timed), profile, keep_source_path, keep)
+    cols = list(ISOLATED_COLUMNS) + (["source_path"] if keep_source_path else []) + list(keep)
     return out.select(*cols)
 
 

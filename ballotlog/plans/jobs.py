@@ -19,7 +19,7 @@ from ballotlog.operators import quality as qa
 from ballotlog.operators import sessions as ss
 from ballotlog.operators import upsert as ups
 from ballotlog.operators import votes as vt
-from ballotlog.plans import pipelines as pl
+from ballotlog.plans import deliveries as dl
 from ballotlog.plans.pipelines import isolate_and_store, rank_zones
 from ballotlog.profile import DEFAULT_PROFILE, END_MARKER, START_MARKER
 from ballotlog.session import arrow_batch_rows, fresh_folder
@@ -392,7 +392,19 @@ def _unpacked_members(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_archives(spark: SparkSession, root: str) -> DataFrame:
     """State archives to the stored consolidated raw log."""
-    return pl.ingest_archives(spark, _archives(spark, root), fresh_folder(spark, "ingested_logs"))
+    return dl.ingest_archives(spark, _archives(spark, root), fresh_folder(spark, "ingested_logs"))
+
+
+def rank_zones_from_archives(spark: SparkSession, root: str) -> DataFrame:
+    """State archives to the consolidated log, to isolated events, to the ten slowest zones."""
+    return dl.rank_zones_from_archives(spark, _archives(spark, root), fresh_folder(spark, "deliveries"))
+
+
+def archive_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per state: what is left of its delivery at each step from archives to completed votes."""
+    target = fresh_folder(spark, "deliveries")
+    dl.load(spark, _archives(spark, root), target)
+    return dl.load_report(spark, target)
 
 
 # ---------------------------------------------------------------- streams

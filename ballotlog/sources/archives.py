@@ -14,17 +14,20 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ballotlog.functions.paths import base_name
+from ballotlog.functions.paths import base_name, parent_folder
 from ballotlog.functions.records import is_valid_record, parse_record, record_fields
 from ballotlog.functions.text import decode_text, detect_encoding
 from ballotlog.profile import STATES
 from ballotlog.schema import RAW_COLUMNS
+from ballotlog.session import broadcast_if_small
+from ballotlog.sources.files import pending_files
 
 MEMBER_SUFFIX = ".jez"
 LOG_MEMBER = "logd.dat"
@@ -39,6 +42,9 @@ SEVEN_ZIP_MAGIC = b"7z\xbc\xaf\x27\x1c"
 # Python workers hand back unpacked bytes in frames of about this size, so a
 # state archive with thousands of members never becomes one huge batch.
 BATCH_BYTES = 64 << 20
+# Members read by path are dealt to tasks in chunks of about this many
+# compressed bytes, so an archive is opened once for each chunk.
+CHUNK_BYTES = 256 << 20
 # Rows per Arrow batch sent to the workers while archives are unpacked; each
 # row can carry a whole machine archive, so batches stay small.
 ARCHIVE_BATCH_ROWS = 16
@@ -47,7 +53,7 @@ ARCHIVE_BATCH_ROWS = 16
 def select_archives(files: DataFrame, rounds=(2,), states=STATES) -> DataFrame:
     """Archives named ``{round}_{uf}.zip`` for the chosen rounds and states, with both parsed out.
 
-    ``files`` is a binary-file listing; its ``content`` column is kept when present.
+    ``files`` is a binary-file listing; its size, time and content are kept when present.
     """
     name = base_name(F.col("path"))
     wanted = [f"{r}_{uf}.zip" for r in rounds for uf in states]
@@ -55,7 +61,7 @@ def select_archives(files: DataFrame, rounds=(2,), states=STATES) -> DataFrame:
         F.regexp_extract(name, r"^(\d+)_", 1).cast("int").alias("round"),
         F.regexp_extract(name, r"^\d+_(.*)\.zip$", 1).alias("uf"),
         F.col("path").alias("archive"),
-        *(["content"] if "content" in files.columns else []),
+        *[c for c in ("length", "modificationTime", "content") if c in files.columns],
     )
 
 
@@ -106,15 +112,17 @@ def _archive_members(rnd, uf, archive, content) -> Iterator[tuple]:
                 yield (rnd, uf, archive, member, stem, None, _error(err))
 
 
+_MEMBER_COLUMNS = ["round", "uf", "archive", "member", "stem", "inner", "error"]
+
+
 def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["round", "uf", "archive", "member", "stem", "inner", "error"]
     for pdf in batches:
         rows = (
             member
             for rnd, uf, archive, content in zip(pdf["round"], pdf["uf"], pdf["archive"], pdf["content"])
             for member in _archive_members(rnd, uf, archive, content)
         )
-        yield from _chunked(rows, cols, lambda row: _byte_len(row[5]))
+        yield from _chunked(rows, _MEMBER_COLUMNS, lambda row: _byte_len(row[5]))
 
 
 def _extract_log(inner, error) -> tuple:
@@ -147,15 +155,21 @@ def _open_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield from _chunked(rows, _LOG_COLUMNS, lambda row: _byte_len(row[5]))
 
 
-def unpack_members(archives: DataFrame, spread: int | None = None) -> DataFrame:
+def _without(members: DataFrame, loaded: DataFrame | None) -> DataFrame:
+    return members if loaded is None else members.join(loaded.select("archive", "member"), ["archive", "member"], "left_anti")
+
+
+def unpack_members(archives: DataFrame, spread: int | None = None, loaded: DataFrame | None = None) -> DataFrame:
     """One row per ``.jez`` member of the selected archives (the last of a repeated name) plus one per unreadable archive.
 
+    Members listed in ``loaded`` (``archive``, ``member``) are left out.
+
     ``content`` is the exact bytes of the member's top-level ``logd.dat``;
     when the member or its archive cannot be opened, or lacks the log,
     ``content`` is null and ``error`` says why. ``member`` is the member's
     base name (null for an archive error).
     """
-    members = archives.mapInPandas(_list_members, _MEMBERS)
+    members = _without(archives.mapInPandas(_list_members, _MEMBERS), loaded).select(*_MEMBER_COLUMNS)
     spread_out = members.repartition(spread, "archive", "member") if spread else members.repartition("archive", "member")
     return spread_out.mapInPandas(_open_members, _LOGS)
 
@@ -170,26 +184,35 @@ def archive_errors(unpacked_members: DataFrame) -> DataFrame:
     return unpacked_members.filter(F.col("error").isNotNull()).select("archive", "member", "error")
 
 
+def text_lines(content: Column) -> Column:
+    """The lines of a log's bytes, decoded; a final line break ends the last line, and an empty log has none."""
+    text = decode_text(content, detect_encoding(content))
+    lines = F.split(F.regexp_replace(text, r"\n\z", ""), "\n")
+    return F.when(F.length(content) > 0, lines).otherwise(F.array().cast("array<string>"))
+
+
 def log_records(unpacked: DataFrame, keep_archive: bool = False) -> DataFrame:
     """Six-field records of the extracted logs, as the consolidated raw log.
 
     Each log is decoded as raw files are (encoding detection, BOM removed,
     CR LF and CR to LF), its final line break dropped, and split into lines;
     lines of exactly six fields become rows with ``filename`` =
-    ``{round}_{uf}/{stem}_new.csv``. Empty fields stay empty strings.
+    ``{round}_{uf}/{stem}_new.csv``. Empty fields stay empty strings. With
+    ``keep_archive`` the archive, its round and its state follow.
     """
     logs = unpacked.filter(F.col("content").isNotNull())
-    text = decode_text(F.col("content"), detect_encoding(F.col("content")))
     lines = logs.select(
+        "round",
+        "uf",
         "archive",
         F.concat(F.col("round").cast("string"), F.lit("_"), F.col("uf"), F.lit("/"), F.col("stem"), F.lit("_new.csv")).alias("filename"),
-        F.explode(F.split(F.regexp_replace(text, r"\n\z", ""), "\n")).alias("line"),
+        F.explode(text_lines(F.col("content"))).alias("line"),
     )
     parsed = lines.withColumn("_record", parse_record("line"))
     rows = parsed.filter(is_valid_record("line", F.col("_record"))).select(
         *record_fields(F.col("_record"), RAW_COLUMNS, empty_as_null=False),
         "filename",
-        *(["archive"] if keep_archive else []),
+        *(["round", "uf", "archive"] if keep_archive else []),
     )
     return rows
 
@@ -225,8 +248,11 @@ def _open_archive(path: str):
     return filesystem.open_input_file(local)
 
 
+_ENTRIES = "round int, uf string, archive string, member string, stem string, entry string, chunk long, error string"
+_ENTRY_COLUMNS = ["round", "uf", "archive", "member", "stem", "entry", "chunk", "error"]
+
+
 def _list_file_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["round", "uf", "archive", "member", "stem", "entry", "error"]
     for pdf in batches:
         for rnd, uf, archive in zip(pdf["round"], pdf["uf"], pdf["archive"]):
             rows = []
@@ -237,44 +263,95 @@ def _list_file_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
                         member = info.filename.replace("\\", "/").rsplit("/", 1)[-1]
                         if not info.is_dir() and member.endswith(MEMBER_SUFFIX):
                             last.pop(member, None)
-                            last[member] = info.filename
-                    rows = [(rnd, uf, archive, m, m[:-STEM_CUT], name, None) for m, name in last.items()]
+                            last[member] = info
+                    size = 0
+                    for member, info in last.items():
+                        rows.append((rnd, uf, archive, member, member[:-STEM_CUT], info.filename, size // CHUNK_BYTES, None))
+                        size += info.compress_size
             except Exception as err:
-                rows = [(rnd, uf, archive, None, None, None, _error(err))]
-            yield pd.DataFrame(rows, columns=cols)
-
-
-def _read_member(archive: str, entry: str) -> tuple:
-    """``(inner, error)``: the bytes of one member of the archive at ``archive``."""
-    try:
-        with _open_archive(archive) as handle, zipfile.ZipFile(handle) as outer:
-            return outer.read(entry), None
-    except Exception as err:
-        return None, _error(err)
+                rows = [(rnd, uf, archive, None, None, None, 0, _error(err))]
+            yield pd.DataFrame(rows, columns=_ENTRY_COLUMNS)
 
 
 def _read_file_logs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = (
-            (rnd, uf, archive, member, stem, *_extract_log(*(_read_member(archive, entry) if error is None else (None, error))))
-            for rnd, uf, archive, member, stem, entry, error in zip(
-                pdf["round"], pdf["uf"], pdf["archive"], pdf["member"], pdf["stem"], pdf["entry"], pdf["error"]
+    """Logs of the listed members. Rows of one archive come together, so it is opened once for all of them."""
+    with ExitStack() as files:
+        current, outer, failure = None, None, None
+
+        def read(archive: str, entry: str) -> tuple:
+            nonlocal current, outer, failure
+            if archive != current:
+                files.close()
+                current, outer, failure = archive, None, None
+                try:
+                    outer = files.enter_context(zipfile.ZipFile(files.enter_context(_open_archive(archive))))
+                except Exception as err:
+                    failure = _error(err)
+            if failure:
+                return None, failure
+            try:
+                return outer.read(entry), None
+            except Exception as err:
+                return None, _error(err)
+
+        for pdf in batches:
+            rows = (
+                (rnd, uf, archive, member, stem, *_extract_log(*(read(archive, entry) if error is None else (None, error))))
+                for rnd, uf, archive, member, stem, entry, _, error in pdf[_ENTRY_COLUMNS].itertuples(index=False)
             )
-        )
-        yield from _chunked(rows, _LOG_COLUMNS, lambda row: _byte_len(row[5]))
+            yield from _chunked(rows, _LOG_COLUMNS, lambda row: _byte_len(row[5]))
 
 
-def unpack_archive_files(archives: DataFrame, spread: int | None = None) -> DataFrame:
+def unpack_archive_files(archives: DataFrame, spread: int | None = None, loaded: DataFrame | None = None) -> DataFrame:
     """Like :func:`unpack_members`, for archives given by path (``round, uf, archive``) instead of bytes.
 
-    Pass one reads only each archive's member table; after the shuffle each
-    task opens the archive itself and seeks to its own members, so no archive
-    is ever held whole in memory and a state with thousands of machines is
-    unpacked by many tasks. Works for archives of any size on any file system
-    Arrow can open.
+    Pass one reads only each archive's member table and deals the members in
+    chunks. After the shuffle a task opens an archive once for all chunks it
+    has of it and seeks to its members, so no archive is ever held whole in
+    memory and a state with thousands of machines is unpacked by many tasks.
+    Works for archives of any size on any file system Arrow can open.
     """
-    listed = archives.select("round", "uf", "archive").mapInPandas(
-        _list_file_members, "round int, uf string, archive string, member string, stem string, entry string, error string"
+    listed = _without(archives.select("round", "uf", "archive").mapInPandas(_list_file_members, _ENTRIES), loaded).select(*_ENTRY_COLUMNS)
+    spread_out = listed.repartition(spread, "archive", "chunk") if spread else listed.repartition("archive", "chunk")
+    return spread_out.sortWithinPartitions("archive", "chunk").mapInPandas(_read_file_logs, _LOGS)
+
+
+def select_log_files(files: DataFrame, rounds=(2,), states=STATES) -> DataFrame:
+    """Unpacked machine logs in folders ``{round}_{uf}``, in the columns of :func:`select_archives` plus ``member`` and ``stem``.
+
+    Each file stands for itself, as its own archive. A log that was converted
+    (``{name}_new.csv``) is taken in that form, and its original is left out.
+    """
+    folder, name = parent_folder("path"), base_name("path")
+    wanted = files.filter(folder.isin([f"{r}_{uf}" for r in rounds for uf in states]) & name.endswith(".csv"))
+    waiting = pending_files(wanted).where("done").select(F.col("path").alias("converted"))
+    kept = wanted.join(broadcast_if_small(waiting), F.col("path") == F.col("converted"), "left_anti")
+    return kept.select(
+        F.substring_index(folder, "_", 1).cast("int").alias("round"),
+        F.substring_index(folder, "_", -1).alias("uf"),
+        F.col("path").alias("archive"),
+        name.alias("member"),
+        F.regexp_replace(F.substring_index(name, ".", 1), r"_new\z", "").alias("stem"),
+        *[c for c in ("length", "modificationTime", "content") if c in files.columns],
     )
-    spread_out = listed.repartition(spread, "archive", "member") if spread else listed.repartition("archive", "member")
-    return spread_out.mapInPandas(_read_file_logs, _LOGS)
+
+
+def _read_whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def content(path: str) -> tuple:
+        try:
+            with _open_archive(path) as handle:
+                return handle.read(), None
+        except Exception as err:
+            return None, _error(err)
+
+    for pdf in batches:
+        rows = ((*row, *content(row[2])) for row in pdf[_LOG_COLUMNS[:5]].itertuples(index=False))
+        yield from _chunked(rows, _LOG_COLUMNS, lambda row: _byte_len(row[5]))
+
+
+def read_log_files(logs: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+    """The rows of :func:`unpack_members` for logs that are already unpacked; without ``content`` each is read by its path."""
+    logs = _without(logs, loaded)
+    if "content" in logs.columns:
+        return logs.select(*_LOG_COLUMNS[:6], F.lit(None).cast("string").alias("error"))
+    return logs.repartition("archive").mapInPandas(_read_whole, _LOGS)

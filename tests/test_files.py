@@ -13,7 +13,7 @@ import pandas as pd
 import pytest
 
 from ballotlog.plans import jobs
-from ballotlog.plans.pipelines import ingest_archives, read_ingested
+from ballotlog.plans.deliveries import ingest_archives, read_ingested
 from ballotlog.session import fresh_folder
 from ballotlog.sources import archives as ar
 from ballotlog.sources import files as fl
