@@ -15,6 +15,7 @@ events; the running count over that bounded series is the only window.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
@@ -65,12 +66,12 @@ def boundary_events(numbered: DataFrame, profile: LogProfile = DEFAULT_PROFILE)
     )
 
 
-def timestamp_profile(
+def message_counts(
     events: DataFrame,
     profile: LogProfile = DEFAULT_PROFILE,
     features: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """One row per (log, day, zone, timestamp) with message counts and ``vote_id``.
+    """One row per (log, day, zone, timestamp) with message counts.
 
     ``n_start`` and ``n_end`` count the start and end markers; every entry of
     ``features`` (name -> boolean column over events) adds a count column
@@ -83,10 +84,23 @@ def timestamp_profile(
         **(features or {}),
     }
     relevant = events.filter(reduce(or_, preds.values()))
-    per_ts = relevant.groupBy(*SESSION_KEYS, "zone_code", TS).agg(
+    return relevant.groupBy(*SESSION_KEYS, "zone_code", TS).agg(
         *[F.sum(p.cast("long")).alias(f"n_{name}") for name, p in preds.items()]
     )
-    return per_ts.withColumn("vote_id", F.sum("n_start").over(_series_window()))
+
+
+def timestamp_profile(
+    events: DataFrame,
+    profile: LogProfile = DEFAULT_PROFILE,
+    features: dict[str, Column] | None = None,
+) -> DataFrame:
+    """The rows of :func:`message_counts` with their ``vote_id``."""
+    return with_vote_ids(message_counts(events, profile, features))
+
+
+def with_vote_ids(counts: DataFrame) -> DataFrame:
+    """Number the votes of message counts per (log, day, zone, timestamp)."""
+    return counts.withColumn("vote_id", F.sum("n_start").over(_series_window()))
 
 
 def vote_table(
@@ -104,9 +118,13 @@ def vote_table(
     ``vote_end`` the latest end, ``end_rows`` the number of end markers; each
     feature adds ``<name>_rows`` and ``<name>_first`` (earliest time).
     """
+    return votes_of(timestamp_profile(events, profile, features), grain, features)
+
+
+def votes_of(numbered: DataFrame, grain: str = "zone", features: Iterable[str] | None = None) -> DataFrame:
+    """The votes of numbered message counts, as :func:`vote_table` describes them."""
     if grain not in ("zone", "machine"):
         raise ValueError("grain must be 'zone' or 'machine'")
-    prof = timestamp_profile(events, profile, features)
     keys = ["uf", "event_date", "zone_code"] + (["filename"] if grain == "machine" else []) + ["vote_id"]
     aggs = [
         F.min(F.when(F.col("n_start") > 0, F.col(TS))).alias("vote_start"),
@@ -116,7 +134,7 @@ def vote_table(
     for name in features or {}:
         aggs.append(F.sum(f"n_{name}").alias(f"{name}_rows"))
         aggs.append(F.min(F.when(F.col(f"n_{name}") > 0, F.col(TS))).alias(f"{name}_first"))
-    return prof.groupBy(*keys).agg(*aggs)
+    return numbered.groupBy(*keys).agg(*aggs)
 
 
 def completed(votes: DataFrame) -> DataFrame:

@@ -424,9 +424,9 @@ def stream_zone_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-zone vote time kept up to date while isolated events stream in (machine grain)."""
     folder = fresh_folder(spark, "stream_zone_stats")
     events = st_stats.read_isolated_stream(spark, f"{root.rstrip('/')}/{{isolated_events}}.parquet")
-    query = st_stats.start_zone_stats(events, f"{folder}/totals", f"{folder}/checkpoint", available_now=True)
+    query = st_stats.start_zone_stats(events, f"{folder}/markers", f"{folder}/checkpoint", available_now=True)
     query.awaitTermination()
-    return st_stats.zone_stats_from_totals(spark, f"{folder}/totals")
+    return st_stats.zone_stats_from_table(spark, f"{folder}/markers")
 
 
 def stream_hourly_event_counts(spark: SparkSession, root: str) -> DataFrame:

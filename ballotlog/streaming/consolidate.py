@@ -14,13 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from ballotlog.functions.paths import metadata_path
 from ballotlog.schema import RAW_LOG
 from ballotlog.sources.lines import consolidate
+from ballotlog.streaming.isolate import BATCH_BYTES
 
 
-def read_line_stream(spark: SparkSession, root: str, round_no: int = 2, files_per_batch: int = 100) -> DataFrame:
+def read_line_stream(spark: SparkSession, root: str, round_no: int = 2, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Lines of ``{round}_*/*_new.csv`` files under ``root`` as they arrive, with their path."""
     lines = (
         spark.readStream.format("text")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("pathGlobFilter", "*_new.csv")
         .load(f"{root.rstrip('/')}/{round_no}_*/")
     )

@@ -16,13 +16,16 @@ from ballotlog.profile import DEFAULT_PROFILE, LogProfile
 from ballotlog.schema import ISOLATED_EVENTS, RAW_LOG
 from ballotlog.sources.tables import read_partitioned
 
+# New files are taken in batches of about so many bytes, whatever their number.
+BATCH_BYTES = 10 << 30
 
-def read_raw_stream(spark: SparkSession, source: str, files_per_batch: int = 1, fmt: str = "parquet") -> DataFrame:
+
+def read_raw_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES, fmt: str = "parquet") -> DataFrame:
     """The consolidated raw log as a stream of arriving files matching ``source`` (a folder or glob)."""
     return (
         spark.readStream.format(fmt)
         .schema(RAW_LOG)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .load(source)
     )
 

@@ -1,133 +1,94 @@
 """Running statistics over event streams: per-zone vote times and hourly event counts.
 
-Per-zone vote times need the vote sessions of each machine log and day,
-which depend on the order of all its start markers, not on arrival order.
-The stateful step therefore keeps, per (uf, event_date, filename), the
-counts of start and end markers per (zone, timestamp) — at most one entry
-per second of the day — and recomputes that machine-day's votes whenever
-new markers arrive. Each update emits the machine-day's current per-zone
-totals; a downstream table keeps the latest totals per machine-day, and the
-zone statistics sum them. Late or reordered rows therefore change the
-result exactly as if they had arrived in time.
+Both are counts that Spark's own streaming aggregation keeps as state, so rows
+that arrive late or in another order change the result exactly as if they had
+arrived in time. Vote sessions depend on the order of all start markers of a
+machine's day. The state therefore counts start and end markers per log, day,
+zone and second, and the votes are worked out when the statistics are read.
+
+Each batch appends the counts it changed to a table. From time to time the
+latest counts are written together as a snapshot, and readers take the last
+snapshot and the batches after it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
 
 from ballotlog.functions.rules import is_marker
+from ballotlog.operators import sessions as ss
 from ballotlog.operators.events import enrich
 from ballotlog.profile import DEFAULT_PROFILE, LogProfile
 from ballotlog.schema import ISOLATED_EVENTS
+from ballotlog.streaming.isolate import BATCH_BYTES
 
-SERIES = ["uf", "event_date", "filename"]
-
-_STATE = "zones array<string>, ts array<bigint>, starts array<bigint>, ends array<bigint>"
-_TOTALS = (
-    "uf string, event_date date, filename string, zone_code string, vote_count bigint, total_seconds double"
-)
+MARKER_KEY = [*ss.SESSION_KEYS, "zone_code", ss.TS]
+HOURLY_KEY = ["uf", "window_start"]
+COMPACT_EVERY = 50
 
 
-def read_isolated_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def read_isolated_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Isolated events as a stream of arriving Parquet files matching ``source``."""
-    return spark.readStream.schema(ISOLATED_EVENTS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-
-
-def _machine_day_totals(counts: pd.DataFrame) -> pd.DataFrame:
-    """Per-zone completed votes and total seconds of one machine-day, from marker counts per (zone, ts)."""
-    per_ts = counts.groupby("ts", sort=True)["starts"].sum().cumsum()
-    counts = counts.assign(vote_id=counts["ts"].map(per_ts))
-    starts = counts[counts["starts"] > 0].groupby(["zone", "vote_id"])["ts"].min()
-    ends = counts[counts["ends"] > 0].groupby(["zone", "vote_id"])["ts"].max()
-    votes = pd.concat([starts.rename("start"), ends.rename("end")], axis=1).dropna()
-    votes = votes[votes["end"] > votes["start"]]
-    if votes.empty:
-        return pd.DataFrame({"zone": [], "vote_count": [], "total_seconds": []})
-    votes = votes.assign(seconds=(votes["end"] - votes["start"]) / 1_000_000.0)
-    per_zone = votes.groupby(level="zone").agg(vote_count=("seconds", "size"), total_seconds=("seconds", "sum"))
-    return per_zone.reset_index()
-
-
-def _update_machine_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    uf, event_date, filename = key
-    new = pd.concat(list(batches), ignore_index=True)
-    new = new.groupby(["zone", "ts"], as_index=False, dropna=False)[["starts", "ends"]].sum()
-    if state.exists:
-        zones, ts, starts, ends = state.get
-        old = pd.DataFrame({"zone": list(zones), "ts": list(ts), "starts": list(starts), "ends": list(ends)})
-        new = pd.concat([old, new], ignore_index=True)
-        new = new.groupby(["zone", "ts"], as_index=False, dropna=False)[["starts", "ends"]].sum()
-    state.update(
-        (
-            new["zone"].tolist(),
-            new["ts"].astype(np.int64).tolist(),
-            new["starts"].astype(np.int64).tolist(),
-            new["ends"].astype(np.int64).tolist(),
-        )
-    )
-    totals = _machine_day_totals(new)
-    if totals.empty:
-        # An empty snapshot replaces any earlier totals of this machine-day.
-        totals = pd.DataFrame({"zone": [None], "vote_count": [0], "total_seconds": [0.0]})
-    yield pd.DataFrame(
-        {
-            "uf": uf,
-            "event_date": event_date,
-            "filename": filename,
-            "zone_code": totals["zone"],
-            "vote_count": totals["vote_count"].astype(np.int64),
-            "total_seconds": totals["total_seconds"].astype(float),
-        }
-    )
-
-
-def machine_day_totals_stream(events: DataFrame, profile: LogProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Stream of per-(machine-day, zone) vote totals, re-emitted for every machine-day that changes.
-
-    Only start and end markers reach the stateful step, projected to their
-    zone, time in microseconds and marker flags.
-    """
-    start = is_marker("event_description", profile.start_marker)
-    end = is_marker("event_description", profile.end_marker)
-    markers = events.filter(start | end).select(
-        *SERIES,
-        F.col("zone_code").alias("zone"),
-        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("event_timestamp")).alias("ts"),
-        start.cast("long").alias("starts"),
-        end.cast("long").alias("ends"),
-    )
-    return markers.groupBy(*SERIES).applyInPandasWithState(
-        _update_machine_day, _TOTALS, _STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    return spark.readStream.schema(ISOLATED_EVENTS).option("maxBytesPerTrigger", batch_bytes).parquet(source)
 
 
 def append_batch(batch: DataFrame, batch_id: int, table: str) -> None:
-    """Append one micro-batch's rows to ``table`` under its ``batch_id`` partition.
+    """Append one micro-batch's rows to ``table`` under its ``batch_id``.
 
     Nothing is ever replaced or deleted. A batch replayed after a restart
     recomputes the same rows from the same state and offsets, so it only adds
-    identical copies, which :func:`latest_rows` drops.
+    identical copies, of which :func:`latest_rows` takes one.
     """
-    batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id").parquet(table)
+    rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    rows.write.mode("append").partitionBy("batch_id").parquet(f"{table}/batches")
+
+
+def _with_batch(spark: SparkSession, table: str, key: list[str]) -> DataFrame:
+    """The latest row of each ``key`` and the batch it comes from."""
+    rows = spark.read.parquet(f"{table}/batches")
+    try:
+        last = spark.read.parquet(f"{table}/_snapshots").orderBy(F.desc("upto")).first()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+    else:
+        later = rows.where(F.col("batch_id") > last["upto"])
+        rows = spark.read.schema(rows.schema).parquet(last["path"]).unionByName(later)
+    values = [c for c in rows.columns if c not in key]
+    return rows.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("_last")).select(*key, "_last.*")
+
 
+def latest_rows(spark: SparkSession, table: str, key: list[str]) -> DataFrame:
+    """The row of each ``key`` from the last batch that changed it."""
+    return _with_batch(spark, table, key).drop("batch_id")
 
-def latest_rows(spark: SparkSession, table: str, group: list[str], unique: list[str]) -> DataFrame:
-    """Rows of the last batch that emitted each ``group``, one per ``unique`` key.
 
-    ``unique`` identifies a row within one batch (it includes ``group``);
-    copies left by a replayed batch collapse to one.
+def keep_batch(batch: DataFrame, batch_id: int, table: str, key: list[str], compact_every: int = COMPACT_EVERY) -> None:
+    """Append a batch; every so many batches, write the latest rows of all as a new snapshot.
+
+    A snapshot counts from its line in ``_snapshots``, which is written last.
     """
-    rows = spark.read.parquet(table)
-    latest = F.max("batch_id").over(Window.partitionBy(*group))
-    current = rows.withColumn("_latest", latest).filter(F.col("batch_id") == F.col("_latest")).drop("_latest")
-    return current.dropDuplicates(unique)
+    append_batch(batch, batch_id, table)
+    if (batch_id + 1) % compact_every == 0:
+        spark = batch.sparkSession
+        path = f"{table}/snapshots/{batch_id}-{uuid.uuid4().hex[:12]}"
+        _with_batch(spark, table, key).write.parquet(path)
+        spark.createDataFrame([(batch_id, path)], "upto long, path string").coalesce(1).write.mode("append").parquet(f"{table}/_snapshots")
+
+
+def _start(counts: DataFrame, table: str, key: list[str], checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
+    writer = (
+        counts.writeStream.foreachBatch(lambda batch, batch_id: keep_batch(batch, batch_id, table, key))
+        .option("checkpointLocation", checkpoint)
+        .outputMode("update")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
 
 
 def start_zone_stats(
@@ -138,26 +99,14 @@ def start_zone_stats(
     available_now: bool = False,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Keep the per-machine-day totals of every batch in the append-only Parquet table at ``table``."""
-    writer = (
-        machine_day_totals_stream(events, profile)
-        .writeStream.foreachBatch(lambda batch, batch_id: append_batch(batch, batch_id, table))
-        .option("checkpointLocation", checkpoint)
-        .outputMode("update")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    """Keep the counts of start and end markers, per log, day, zone and second, in the table at ``table``."""
+    return _start(ss.message_counts(events, profile), table, MARKER_KEY, checkpoint, available_now, interval)
 
 
-def zone_stats_from_totals(spark: SparkSession, table: str) -> DataFrame:
-    """Per-zone average vote time and vote count from the latest totals of every machine-day."""
-    current = latest_rows(spark, table, SERIES, [*SERIES, "zone_code"])
-    return (
-        current.filter(F.col("zone_code").isNotNull() & (F.col("vote_count") > 0))
-        .groupBy("uf", "zone_code")
-        .agg(F.sum("total_seconds").alias("_seconds"), F.sum("vote_count").alias("vote_count"))
-        .select("uf", "zone_code", (F.col("_seconds") / F.col("vote_count")).alias("avg_vote_seconds"), "vote_count")
-    )
+def zone_stats_from_table(spark: SparkSession, table: str) -> DataFrame:
+    """Per-zone average vote time and vote count of all events so far, machines kept apart."""
+    numbered = ss.with_vote_ids(latest_rows(spark, table, MARKER_KEY))
+    return ss.zone_stats(ss.completed(ss.votes_of(numbered, grain="machine")))
 
 
 def hourly_counts_stream(raw: DataFrame, profile: LogProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -179,9 +128,6 @@ def hourly_counts_stream(raw: DataFrame, profile: LogProfile = DEFAULT_PROFILE)
     )
 
 
-HOURLY_KEY = ["uf", "window_start"]
-
-
 def start_hourly_counts(
     raw: DataFrame,
     table: str,
@@ -190,17 +136,10 @@ def start_hourly_counts(
     available_now: bool = False,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Append the hourly counts that each batch changes to the Parquet table at ``table``."""
-    writer = (
-        hourly_counts_stream(raw, profile)
-        .writeStream.foreachBatch(lambda batch, batch_id: append_batch(batch, batch_id, table))
-        .option("checkpointLocation", checkpoint)
-        .outputMode("update")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    """Keep the hourly counts in the table at ``table``."""
+    return _start(hourly_counts_stream(raw, profile), table, HOURLY_KEY, checkpoint, available_now, interval)
 
 
 def hourly_counts_from_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current count of every (state, hour): its row from the last batch that changed it."""
-    return latest_rows(spark, table, HOURLY_KEY, HOURLY_KEY).drop("batch_id")
+    """The current count of every (state, hour)."""
+    return latest_rows(spark, table, HOURLY_KEY)

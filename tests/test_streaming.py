@@ -45,7 +45,7 @@ def test_zone_stats_ignore_arrival_order(spark, odd, tmp_path):
         chunk.to_parquet(path)
         q = st.start_zone_stats(st.read_isolated_stream(spark, str(tmp_path / "in")), f"{folder}/t", f"{folder}/c", available_now=True)
         q.awaitTermination()
-    got = {(r.uf, r.zone_code): (round(r.avg_vote_seconds, 6), r.vote_count) for r in st.zone_stats_from_totals(spark, f"{folder}/t").collect()}
+    got = {(r.uf, r.zone_code): (round(r.avg_vote_seconds, 6), r.vote_count) for r in st.zone_stats_from_table(spark, f"{folder}/t").collect()}
     batch = ss.zone_stats(ss.vote_durations(spark.read.parquet(f"{odd}/isolated_events.parquet"), grain="machine"))
     assert got == {(r.uf, r.zone_code): (round(r.avg_vote_seconds, 6), r.vote_count) for r in batch.collect()}
 
@@ -73,3 +73,16 @@ def test_replayed_batch_is_counted_once(spark, tmp_path):
     st.append_batch(later, 1, table)
     got = sorted(tuple(r) for r in st.hourly_counts_from_table(spark, table).collect())
     assert got == [("RJ", 1, 2), ("SP", 1, 9)]
+
+
+def test_compaction_keeps_the_latest_rows(spark, tmp_path):
+    table = str(tmp_path / "t")
+    for batch in range(7):
+        rows = [("SP", 1, batch), (f"S{batch}", 1, 1)]
+        st.keep_batch(spark.createDataFrame(rows, "uf string, window_start int, event_count int"), batch, table, st.HOURLY_KEY, compact_every=3)
+    assert len(list((tmp_path / "t" / "snapshots").glob("*/_SUCCESS"))) == 2
+    expected = [(f"S{i}", 1, 1) for i in range(7)] + [("SP", 1, 6)]
+    assert sorted(tuple(r) for r in st.hourly_counts_from_table(spark, table).collect()) == expected
+    # Batches before the last snapshot are not read again.
+    plan = st.hourly_counts_from_table(spark, table)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_id" in plan
