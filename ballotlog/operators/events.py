@@ -74,7 +74,7 @@ def on_dates(df: DataFrame, dates=DEFAULT_PROFILE.dates, column: str = "event_da
     return df.filter(F.col(column).isin([F.lit(d).cast("date") for d in dates]))
 
 
-def _date_prefix_filter(column0: Column, dates) -> Column:
+def date_prefix_filter(column0: Column, dates) -> Column:
     """A cheap necessary condition for a readable time on one of ``dates``.
 
     A readable time starts with its date in one of the two layouts, so rows
@@ -100,7 +100,7 @@ def isolate(
     decides; each kept time is then parsed once.
     """
     t = F.col("column0")
-    timed = _date_prefix_filter(t, profile.dates) & readable_on_real_date(t) if profile.dates else parse_event_time(t).isNotNull()
+    timed = date_prefix_filter(t, profile.dates) & readable_on_real_date(t) if profile.dates else parse_event_time(t).isNotNull()
     out = enrich(raw.filter(any_rule(F.col("column4"), profile.rules) & timed), profile, keep_source_path, keep)
     cols = list(ISOLATED_COLUMNS) + (["source_path"] if keep_source_path else []) + list(keep)
     return out.select(*cols)

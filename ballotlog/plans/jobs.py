@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlog.operators import catalog as cat
+from ballotlog.operators import clocks as ck
 from ballotlog.operators import events as ev
 from ballotlog.operators import metadata as md
 from ballotlog.operators import quality as qa
@@ -25,6 +26,7 @@ from ballotlog.profile import DEFAULT_PROFILE, END_MARKER, START_MARKER
 from ballotlog.session import arrow_batch_rows, fresh_folder
 from ballotlog.schema import EVENT_TABLE, ISOLATED_EVENTS, RAW_LOG
 from ballotlog.sources import archives as ar
+from ballotlog.sources import buckets
 from ballotlog.sources import files as fl
 from ballotlog.sources import lines as ln
 from ballotlog.streaming import isolate as st_iso
@@ -33,7 +35,6 @@ from ballotlog.sources.tables import (
     append_rows,
     read_csv_table,
     read_table,
-    replace_table,
     write_csv_table,
 )
 
@@ -284,11 +285,27 @@ def machine_model_vote_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_resent_logs(spark: SparkSession, root: str) -> DataFrame:
-    """The consolidated log with re-sent files replaced, stored as a new table version."""
-    merged = ups.upsert_files(_logs(spark, root), read_table(spark, root, "resent_logs"))
-    folder = fresh_folder(spark, "consolidated_logs")
-    table = "consolidated_logs_" + folder.rsplit("-", 1)[-1]
-    return replace_table(spark, merged, table, folder)
+    """The consolidated log, stored in buckets of files, with re-sent files replaced."""
+    table = fresh_folder(spark, "consolidated_logs")
+    buckets.create(_logs(spark, root), table)
+    buckets.upsert(read_table(spark, root, "resent_logs"), table)
+    return buckets.read(spark, table)
+
+
+def zone_ranking_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every zone's mean vote time and place in the ranking, before and after re-sent logs replace the stored ones."""
+    resent = read_table(spark, root, "resent_logs")
+    folder = fresh_folder(spark, "isolated_events")
+    ev.isolate(_logs(spark, root), keep_source_path=True).write.parquet(folder)
+    before = spark.read.parquet(folder)
+    kept = ups.without_files(before, ups.sent_files(resent), "source_path").drop("source_path")
+    after = kept.unionByName(ev.isolate(resent))
+    return ups.ranking_changes(*[ss.zone_stats(ss.vote_durations(events, grain="zone")) for events in (before, after)])
+
+
+def machine_silences(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of over 30 minutes of a voting day without any logged event."""
+    return ck.machine_silences(_logs(spark, root))
 
 
 def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
@@ -312,6 +329,11 @@ def consolidate_logs(spark: SparkSession, root: str) -> DataFrame:
     return read_csv_table(spark, path, RAW_LOG)
 
 
+def clock_setbacks(spark: SparkSession, root: str) -> DataFrame:
+    """Records whose time is earlier than that of the record before them in the same log."""
+    return ck.clock_setbacks(ln.record_times(_lines(spark, root)))
+
+
 def load_event_table(spark: SparkSession, root: str) -> DataFrame:
     """State-folder CSV logs appended to a stored seven-column text table; rejected lines quarantined."""
     folder = fresh_folder(spark, "event_table")

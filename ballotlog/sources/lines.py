@@ -13,6 +13,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ballotlog.functions.paths import base_name, metadata_path, parent_folder
 from ballotlog.functions.records import is_valid_record, parse_record, record_fields
+from ballotlog.functions.timestamps import parse_event_time
 from ballotlog.profile import STATES
 from ballotlog.schema import LOG_FIELD_NAMES, RAW_COLUMNS
 
@@ -41,6 +42,14 @@ def consolidate(lines: DataFrame, round_no: int = 2) -> DataFrame:
     )
 
 
+def record_times(lines: DataFrame, round_no: int = 2) -> DataFrame:
+    """File, line number and time of the records that :func:`consolidate` takes; an unreadable time is null."""
+    chosen = _parsed(lines.filter(consolidation_files(F.col("path"), round_no)))
+    return chosen.filter(is_valid_record("line", F.col(_P))).select(
+        F.col("path").alias("filename"), "line_no", parse_event_time(F.col(_P)["f0"]).alias("event_timestamp")
+    )
+
+
 def event_rows(lines: DataFrame, states=STATES, round_no: int = 2) -> DataFrame:
     """Rows of the stored event table: named text fields (empty kept as ''), file base name."""
     chosen = _parsed(lines.filter(state_folder_files(F.col("path"), states, round_no)))
