@@ -334,12 +334,16 @@ def clock_setbacks(spark: SparkSession, root: str) -> DataFrame:
     return ck.clock_setbacks(ln.record_times(_lines(spark, root)))
 
 
-def load_event_table(spark: SparkSession, root: str) -> DataFrame:
-    """State-folder CSV logs appended to a stored seven-column text table; rejected lines quarantined."""
+def load_event_table(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """State-folder CSV logs appended to a stored seven-column text table; rejected lines quarantined.
+
+    Rows are added to ``table``, which is created if it is absent; by default
+    it is a new one. Loading twice doubles the rows.
+    """
     folder = fresh_folder(spark, "event_table")
-    table = "events_" + folder.rsplit("-", 1)[-1]
+    table = table or "events_" + folder.rsplit("-", 1)[-1]
     lines = _lines(spark, root)
-    ln.rejected_lines(lines).write.mode("append").parquet(f"{folder}/rejected")
+    ln.rejected_lines(lines).write.parquet(f"{folder}/rejected")
     append_rows(spark, ln.event_rows(lines), table, f"{folder}/events", EVENT_TABLE)
     return spark.table(table)
 
@@ -377,17 +381,12 @@ def encoding_summary(spark: SparkSession, root: str) -> DataFrame:
     return fl.encoding_summary(_files(spark, root))
 
 
-def transcode_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Pending raw logs decoded to UTF-8 and written as ``{name}_new.csv`` files.
+def transcode_logs(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Pending raw logs decoded to UTF-8 and written as ``{name}_new.csv`` files below ``target``, by default a new folder.
 
-    The listing's own folders are not writable here, so the targets are
-    written below a fresh folder (keeping their paths); the per-file status
-    report is stored beside them.
+    A later run with the same target converts only what is missing there.
     """
-    folder = fresh_folder(spark, "transcoded")
-    converted = fl.transcode(_files(spark, root))
-    fl.write_texts(converted, f"{folder}/files").write.parquet(f"{folder}/status")
-    return converted
+    return fl.convert(spark, _files(spark, root), target or fresh_folder(spark, "transcoded"))
 
 
 def unpack_state_archives(spark: SparkSession, root: str) -> DataFrame:

@@ -9,12 +9,14 @@ plus ``_new.csv``.
 
 from __future__ import annotations
 
+import sys
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ballotlog.functions.paths import base_name
 from ballotlog.functions.text import decode_text, detect_encoding
@@ -64,6 +66,59 @@ def transcode(files: DataFrame) -> DataFrame:
     )
 
 
+def _read_contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for path in pdf["path"]:
+            content = None
+            try:
+                filesystem, local = _filesystem(path)
+                with filesystem.open_input_stream(local) as stream:
+                    content = stream.read()
+            except OSError as err:
+                print(f"{path} could not be read: {err}", file=sys.stderr)
+            yield pd.DataFrame({"path": [path], "content": [content]})
+
+
+def with_content(files: DataFrame) -> DataFrame:
+    """``path`` and ``content`` of listed files. Without a ``content`` column each file is opened by its path; content is null if that fails."""
+    if "content" in files.columns:
+        return files.select("path", "content")
+    return files.select("path").repartition("path").mapInPandas(_read_contents, "path string, content binary")
+
+
+def convert(spark: SparkSession, files: DataFrame, target: str) -> DataFrame:
+    """Convert all pending files once, into the folder ``target``; returns path, target path, encoding and text of each.
+
+    The texts are stored as a table below ``texts``, and from there written
+    as UTF-8 files below ``files``, which keep their own paths. A later run
+    drops files that are already converted by their path, before it reads any
+    content, and writes only the text files that are missing. The outcome of
+    each write is listed below ``status``. A file that cannot be read has no
+    text and is tried again. Originals are only read.
+    """
+    texts, out = f"{target}/texts", f"{target}/files"
+    done = _stored(spark, texts, "path string, target_path string, encoding string, text string")
+    waiting = files.where(is_pending(F.col("path"))).join(broadcast_if_small(done.select("path")), "path", "left_anti")
+    if not waiting.select("path").isEmpty():
+        read = with_content(waiting)
+        transcode(read).where("text is not null").write.mode("append").parquet(texts)
+        done = _stored(spark, texts, done.schema)
+    written = _stored(spark, f"{target}/status", "path string, status string").where("status != 'failed'").select("path")
+    missing = done.join(broadcast_if_small(written), "path", "left_anti")
+    if not missing.select("path").isEmpty():
+        write_texts(missing, out).write.mode("append").parquet(f"{target}/status")
+    return done
+
+
+def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def encoding_summary(files: DataFrame) -> DataFrame:
     """Pending files and their bytes per detected encoding."""
     pending = files.filter(is_pending(F.col("path")))

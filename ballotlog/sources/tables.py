@@ -44,16 +44,17 @@ def write_csv_table(df: DataFrame, path: str, mode: str = "errorifexists") -> No
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = True) -> DataFrame:
     """Read a CSV with a header row; types are inferred only when no schema is given.
 
-    Quoted values may span lines. An unquoted empty field reads as null and
+    Quoted values may span lines, which takes one task for each file. Where
+    no value does, ``multi_line=False`` lets many tasks share a large file. An unquoted empty field reads as null and
     a quoted empty one (``""``) as an empty string, as written by
     :func:`write_csv_table`. A missing path raises an error.
     """
     reader = (
         spark.read.options(**CSV_OPTIONS)
-        .option("multiLine", "true")
+        .option("multiLine", multi_line)
         .option("nullValue", NULL_TOKEN)
         .option("emptyValue", "")
     )

@@ -13,7 +13,7 @@ import pandas as pd
 import pytest
 
 from ballotlog.plans import jobs
-from ballotlog.plans.deliveries import ingest_archives, read_ingested
+from ballotlog.plans.deliveries import ingest_archives, list_files, read_ingested
 from ballotlog.session import fresh_folder
 from ballotlog.sources import archives as ar
 from ballotlog.sources import files as fl
@@ -255,3 +255,25 @@ def test_a_repaired_archive_gives_its_rows_once(spark):
         return ingest_archives(spark, spark.createDataFrame([row], fields), table).count()
 
     assert [ingest(whole[:40], 1), ingest(whole, 2), ingest(whole, 2)] == [0, 1, 1]
+
+
+def test_conversion_resumes_and_reads_nothing_twice(spark, tmp_path):
+    logs = tmp_path / "logs" / "2_SP"
+    logs.mkdir(parents=True)
+    for name, content in {"a.csv": "é\r\n".encode("latin-1"), "b.csv": b"b", "c_new.csv": b"c"}.items():
+        (logs / name).write_bytes(content)
+    target = str(tmp_path / "target")
+
+    def run():
+        return {r.path.rsplit("/", 1)[-1]: r.text for r in fl.convert(spark, list_files(spark, str(tmp_path / "logs")), target).collect()}
+
+    assert run() == {"a.csv": "é\n", "b.csv": "b"}
+    written = sorted(Path(target, "files").rglob("*_new.csv"))
+    assert [p.name for p in written] == ["a_new.csv", "b_new.csv"] and written[0].read_text("utf-8") == "é\n"
+    # An original that changed shows whether it is read again.
+    (logs / "a.csv").write_bytes(b"changed")
+    (logs / "d.csv").write_bytes(b"d")
+    assert run() == {"a.csv": "é\n", "b.csv": "b", "d.csv": "d"}
+    stored = set(Path(target).rglob("*"))
+    run()
+    assert set(Path(target).rglob("*")) == stored

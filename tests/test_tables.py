@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from ballotlog.operators.upsert import upsert_files
+from ballotlog.plans import jobs
 from ballotlog.schema import ISOLATED_EVENTS, RAW_LOG
 from ballotlog.session import broadcast_if_small, fresh_folder
 from ballotlog.sources.tables import read_csv_table, replace_table, write_csv_table
@@ -30,6 +31,24 @@ def test_csv_round_trip_keeps_every_value(spark):
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, df.collect()))
 
 
+def test_one_large_csv_is_read_by_many_tasks(spark):
+    path = fresh_folder(spark, "csv-test")
+    write_csv_table(spark.range(50_000).selectExpr("id", "'some text' text").coalesce(1), path)
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        whole, parts = (read_csv_table(spark, path, multi_line=m) for m in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 < parts.rdd.getNumPartitions()
+        assert parts.agg({"id": "sum"}).first()[0] == 50_000 * 49_999 // 2
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+
+
+def test_loading_events_twice_doubles_them(spark, tiny):
+    once = jobs.load_event_table(spark, tiny, "events_loaded_twice").count()
+    assert once > 0 and jobs.load_event_table(spark, tiny, "events_loaded_twice").count() == 2 * once
+
+
 def test_reading_a_missing_csv_raises(spark):
     with pytest.raises(Exception):
         read_csv_table(spark, fresh_folder(spark, "missing"), ISOLATED_EVENTS).collect()
