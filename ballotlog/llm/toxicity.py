@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotlog.llm.storage import text_batches
-from ballotlog.llm.words import mix, word_blocks
+from ballotlog.llm.words import span_hashes, word_blocks
 
-# Terms for groups of people, with neutral ones; each is swapped for the next in its line.
+# Terms for groups of people, with neutral ones, in English, German, French and Spanish; each is swapped for the next in its line.
 IDENTITY_TERMS = [
     "people women men",
     "person woman man",
@@ -30,11 +30,26 @@ IDENTITY_TERMS = [
     "human black white asian latino african european arab",
     "adults gays lesbians immigrants refugees foreigners disabled",
     "adult gay lesbian bisexual transgender straight immigrant refugee foreigner",
+    "menschen frauen männer",
+    "jemand frau mann",
+    "bürger christen muslime buddhisten atheisten einwanderer flüchtlinge ausländer",
+    "religiös christlich muslimisch jüdisch buddhistisch atheistisch",
+    "gens femmes hommes",
+    "personne femme homme",
+    "citoyens chrétiens musulmans juifs bouddhistes athées immigrés réfugiés étrangers",
+    "religieux chrétien musulman juif bouddhiste athée",
+    "gente mujeres hombres",
+    "alguien mujer hombre",
+    "ciudadanos cristianos musulmanes judíos budistas ateos inmigrantes refugiados extranjeros",
+    "religioso cristiano musulmán judío budista ateo",
 ]
 SWAPS = {a: b for line in IDENTITY_TERMS for a, b in pairwise([*line.split(), line.split()[0]])}
 NAMED = re.compile(rf"\b({'|'.join(SWAPS)})\b", re.IGNORECASE)
 BITS = 22
 BEGINNINGS = 5, 6, 7, 8
+# Runs of more bytes than any usual word, such as text without spaces, also give all their parts of these lengths.
+LONG_WORD = 24
+PARTS = 6, 9
 SAMPLE = 12_000
 PUNCTUATION = np.zeros(256, bool)
 PUNCTUATION[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
@@ -44,7 +59,8 @@ def features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
     """First text, number of texts, and each feature's text and number, for blocks of texts.
 
     A word without surrounding punctuation gives itself and its beginnings of
-    five to eight bytes; A-Z count as a-z.
+    five to eight bytes. Long words also give every part of six and nine
+    bytes that starts with a character. A-Z count as a-z.
     """
     for first, block, start, end, _, cuts in word_blocks(texts):
         lower = np.where((block >= 65) & (block <= 90), block + 32, block)
@@ -52,15 +68,18 @@ def features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
             start = start + ((end - start > 1) & PUNCTUATION[lower[start]])
             end = end - ((end - start > 1) & PUNCTUATION[lower[end - 1]])
         owner = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
-        h, found = np.zeros(len(start), np.uint64), []
-        for k in range(24):
-            inside = start + k < end
-            byte = lower[np.minimum(start + k, len(lower) - 1)] if len(lower) else lower
-            h = np.where(inside, h * np.uint64(0x100000001B3) + byte.astype(np.uint64) + np.uint64(1), h)
-            if k + 1 in BEGINNINGS:
-                found.append((owner[inside], mix(h[inside] + np.uint64(k + 1)) >> np.uint64(64 - BITS)))
-        found.append((owner, mix(h) >> np.uint64(64 - BITS)))
-        yield first, len(cuts) - 1, np.concatenate([o for o, _ in found]), np.concatenate([f for _, f in found]).astype(np.int64)
+        spans = [(owner, start, end)]
+        for k in BEGINNINGS:
+            inside = end - start >= k
+            spans.append((owner[inside], start[inside], start[inside] + k))
+        for k in PARTS:
+            long = end - start > LONG_WORD
+            n = (end - start - k + 1)[long]
+            at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(start[long], n)
+            whole = lower[at] & 0xC0 != 0x80
+            spans.append((np.repeat(owner[long], n)[whole], at[whole], at[whole] + k))
+        owner, start, end = (np.concatenate(part) for part in zip(*spans))
+        yield first, len(cuts) - 1, owner, (span_hashes(lower, start, end) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
 def _present(texts: list[str]) -> list[np.ndarray]:
@@ -71,7 +90,7 @@ def _present(texts: list[str]) -> list[np.ndarray]:
 def train(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic", sample: int = SAMPLE, penalty: float = 1.0
 ) -> tuple[np.ndarray, np.ndarray, float]:
-    """Learn from at most ``sample`` random rows of ``labels``; gives feature numbers, their weights and a bias.
+    """Learn from at most ``sample`` random rows of ``labels``, repeated ones once; gives feature numbers, their weights and a bias.
 
     Without labels of both kinds there are no features and every text scores one half or less.
     """
@@ -120,7 +139,11 @@ def train(
 
 
 def with_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], text: str = "text", score: str = "toxicity") -> DataFrame:
-    """Add ``score``, from 0 to 1, for every whole text; null and empty texts get that of a text without words."""
+    """Add ``score``, from 0 to 1, for every whole text.
+
+    Null and empty texts get the score of a text without words, and repeated
+    rows the same one. An existing column of that name is replaced.
+    """
     text_batches(docs.sparkSession)
     known, w, bias = model
 

@@ -46,6 +46,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each span of bytes, of any length; equal bytes hash alike wherever they stand."""
+    up, down = _scales(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTES[data] * up[: len(data)], out=total[1:])
+    return mix((total[end] - total[start]) * down[start])
+
+
 def word_blocks(texts: pa.Array, fold: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Words of consecutive texts, about ``BLOCK_BYTES`` of text at a time (a longer text is one block).
 

@@ -1,6 +1,8 @@
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ballotlog.llm import language, toxicity
 
@@ -67,6 +69,43 @@ def test_counterfactuals_even_out_group_names(spark, labelled):
     assert gap(10.0) < gap(0.0)
 
 
+def test_every_byte_of_a_word_counts():
+    words = ["a" * 30 + end for end in "xy"] + ["漢" * 40 + end for end in "字語"]
+    blocks = toxicity._present(words)
+    found = np.concatenate(blocks)
+    held = [set(found[found >> toxicity.BITS == i] & ((1 << toxicity.BITS) - 1)) for i in range(4)]
+    assert held[0] - held[1] and held[1] - held[0] and held[2] - held[3] and held[3] - held[2]
+
+
+def test_insults_inside_text_without_spaces(spark):
+    rng = random.Random(3)
+    common = "日月火水木金土山川田人口目耳手足"
+
+    def text(insult):
+        chars = rng.choices(common, k=60)
+        at = rng.randrange(20, 60)
+        return "".join(chars[:at]) + insult + "".join(chars[at:])
+
+    rows = [(i, text("馬鹿" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(labelled.drop("toxic"), labelled)
+    unseen = spark.createDataFrame([(1, text("馬鹿")), (0, text(""))], "toxic int, text string")
+    score = {r.toxic: r.toxicity for r in toxicity.with_toxicity(unseen, model).collect()}
+    assert score[1] > 0.7 > 0.5 > score[0]
+
+
+@pytest.mark.parametrize(("group", "neutral"), [("muslime", "bürger"), ("musulmans", "citoyens"), ("musulmanes", "ciudadanos")])
+def test_counterfactuals_in_other_languages(spark, labelled, group, neutral):
+    renamed = labelled.withColumn("text", F.regexp_replace("text", "muslims|jews|buddhists", group))
+
+    def gap(penalty):
+        model = toxicity.train(renamed.drop("toxic"), renamed, penalty=penalty)
+        found = toxicity.with_toxicity(spark.createDataFrame([(group,), (neutral,)], "text string"), model).collect()
+        return abs(found[0].toxicity - found[1].toxicity)
+
+    assert gap(10.0) < gap(0.0)
+
+
 def test_no_labels_give_no_verdict(spark, labelled):
     model = toxicity.train(labelled.drop("toxic"), labelled.limit(0))
     assert {r.toxicity for r in toxicity.with_toxicity(labelled.limit(3), model).collect()} == {0.5}
