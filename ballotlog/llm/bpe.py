@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 from array import array
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -27,29 +28,31 @@ from ballotlog.llm.storage import text_batches
 
 # The split pattern published with the rank files.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-KNOWN_PIECES = 300_000
-KNOWN_PARTS = 100_000
+KNOWN_BYTES = 96 << 20
+KNOWN_PAIRS = 100_000
+SHORT = 64
 LEAF_BYTES = 8
 LEAF_TOKENS = 4096
 
 
-class Pieces(dict):
-    """Packed ids of the pieces that the split pattern cuts, computed on first use.
+class Known(dict):
+    """Results of ``compute`` by text or bytes, worked out on first use.
 
-    The table is emptied when full, so memory stays bounded.
+    The table is emptied when it has grown to about ``KNOWN_BYTES``, so a few
+    very long keys cannot fill the memory.
     """
 
-    def __init__(self, encode):
-        self.encode = encode
+    def __init__(self, compute):
+        self.compute, self.held = compute, 0
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= KNOWN_PIECES:
+    def __missing__(self, key):
+        value = self.compute(key)
+        self.held += 200 + 12 * len(key)
+        if self.held > KNOWN_BYTES:
             self.clear()
-        ids = self[piece] = array("I", self.encode(piece.encode("utf-8"))).tobytes()
-        return ids
-
-    def pack(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, SPLIT.findall(text)))
+            self.held = 0
+        self[key] = value
+        return value
 
 
 class TreeEncoder:
@@ -60,10 +63,14 @@ class TreeEncoder:
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
-        self.tree = lru_cache(KNOWN_PARTS)(self._tree)
-        self.merged = lru_cache(KNOWN_PARTS)(self._merged)
-        self.stable = lru_cache(KNOWN_PARTS)(self._stable)
-        self.pieces = Pieces(self.encode)
+        self.tree = Known(self._tree).__getitem__
+        self.merged = Known(self._merged).__getitem__
+        self.stable = lru_cache(KNOWN_PAIRS)(self._stable)
+        self.pieces = Known(lambda piece: array("I", self.encode(piece.encode("utf-8"))).tobytes())
+
+    def pack(self, text: str) -> bytes:
+        """The packed ids of a whole text, piece by piece as the split pattern cuts it."""
+        return b"".join(map(self.pieces.__getitem__, SPLIT.findall(text)))
 
     def encode(self, piece: bytes) -> tuple[int, ...]:
         rank = self.ranks.get(piece)
@@ -86,14 +93,16 @@ class TreeEncoder:
             after = b == len(right) or self.stable(window[-1], right[b])
             if before and after:
                 return left[:-a] + window + right[b:]
-            a += not before
-            b += not after
+            a = a if before else min(2 * a, len(left))
+            b = b if after else min(2 * b, len(right))
 
     def _stable(self, first: int, second: int) -> bool:
         return self._merged(self.tokens[first] + self.tokens[second]) == (first, second)
 
     def _merged(self, data: bytes) -> tuple[int, ...]:
-        """Merge the lowest-ranked pair, leftmost first, until none is left; for short windows."""
+        """Merge the lowest-ranked pair, leftmost first, until none is left."""
+        if len(data) > SHORT:
+            return self._merged_by_heap(data)
         rank, last = self.ranks.get, len(self.tokens)
         cuts = list(range(len(data) + 1))
         pairs = [rank(data[i : i + 2], last) for i in range(len(data) - 1)]
@@ -106,6 +115,31 @@ class TreeEncoder:
                 pairs[i - 1] = rank(data[cuts[i - 1] : cuts[i + 1]], last)
         return tuple([self.ranks[data[i:j]] for i, j in zip(cuts, cuts[1:])])
 
+    def _merged_by_heap(self, data: bytes) -> tuple[int, ...]:
+        """The same for long windows: pairs wait in a heap, and parts know where the next and the last one begin."""
+        rank, size = self.ranks.get, len(data)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        waiting = [(r, i, i + 2) for i in range(size - 1) if (r := rank(data[i : i + 2])) is not None]
+        heapify(waiting)
+        while waiting:
+            _, i, end = heappop(waiting)
+            middle = after[i]
+            if middle >= size or after[middle] != end:
+                continue  # one of the two parts has changed meanwhile
+            after[i] = end
+            after[middle] = size + 1
+            if end < size:
+                before[end] = i
+                if (r := rank(data[i : after[end]])) is not None:
+                    heappush(waiting, (r, i, after[end]))
+            if i and (r := rank(data[before[i] : end])) is not None:
+                heappush(waiting, (r, before[i], end))
+        ids, i = [], 0
+        while i < size:
+            ids.append(self.ranks[data[i : after[i]]])
+            i = after[i]
+        return tuple(ids)
+
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes of a token sequence, joined pairwise up the tree."""
         if len(ids) <= LEAF_TOKENS:
@@ -130,7 +164,7 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", ids: str = "ids"
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
-        return texts.map(encoder(ranks).pieces.pack)
+        return texts.map(encoder(ranks).pack)
 
     return docs.withColumn(ids, packed(F.coalesce(F.col(text), F.lit(""))))
 
