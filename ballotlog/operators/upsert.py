@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ballotlog.functions.paths import file_identity
 from ballotlog.operators.ranks import with_place
+from ballotlog.schema import RAW_COLUMNS
 from ballotlog.session import broadcast_if_small
 
 
@@ -31,6 +32,23 @@ def upsert_files(current: DataFrame, batch: DataFrame) -> DataFrame:
     return without_files(current, sent_files(batch)).unionByName(batch.select(*current.columns))
 
 
+def file_differences(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """Per re-sent file, how many records it would lose, gain and keep.
+
+    Equal records are paired one to one, so copies count; null equals null.
+    Records are counted per distinct content first, which also spreads a
+    large file over many tasks.
+    """
+    file = F.when(F.col("filename").rlike(r"[/\\]"), file_identity("filename")).otherwise(F.col("filename"))
+    known = current.join(sent_files(batch), file_identity(current["filename"]) == F.col("_file"), "left_semi")
+    sides = [df.select(file.alias("file"), *RAW_COLUMNS, F.lit(a).alias("stored"), F.lit(b).alias("resent")) for df, a, b in ((known, 1, 0), (batch, 0, 1))]
+    counts = sides[0].unionByName(sides[1]).groupBy("file", *RAW_COLUMNS).agg(F.sum("stored").alias("stored"), F.sum("resent").alias("resent"))
+    files = counts.groupBy("file").agg(
+        F.sum("stored").alias("stored_count"), F.sum("resent").alias("resent_count"), F.sum(F.least("stored", "resent")).alias("kept_count")
+    )
+    return files.select("*", (F.col("stored_count") - F.col("kept_count")).alias("lost_count"), (F.col("resent_count") - F.col("kept_count")).alias("added_count"))
+
+
 def ranking_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each zone's mean vote time, votes and place in the ranking, before and after.
 

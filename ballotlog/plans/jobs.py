@@ -16,6 +16,7 @@ from ballotlog.operators import catalog as cat
 from ballotlog.operators import clocks as ck
 from ballotlog.operators import events as ev
 from ballotlog.operators import metadata as md
+from ballotlog.operators import pace as pc
 from ballotlog.operators import quality as qa
 from ballotlog.operators import sessions as ss
 from ballotlog.operators import upsert as ups
@@ -303,6 +304,11 @@ def zone_ranking_changes(spark: SparkSession, root: str) -> DataFrame:
     return ups.ranking_changes(*[ss.zone_stats(ss.vote_durations(events, grain="zone")) for events in (before, after)])
 
 
+def resent_log_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Per re-sent file: the records that replacing the stored ones would lose, gain and keep."""
+    return ups.file_differences(_logs(spark, root), read_table(spark, root, "resent_logs"))
+
+
 def machine_silences(spark: SparkSession, root: str) -> DataFrame:
     """Stretches of over 30 minutes of a voting day without any logged event."""
     return ck.machine_silences(_logs(spark, root))
@@ -334,6 +340,11 @@ def clock_setbacks(spark: SparkSession, root: str) -> DataFrame:
     return ck.clock_setbacks(ln.record_times(_lines(spark, root)))
 
 
+def compare_rounds(spark: SparkSession, root: str) -> DataFrame:
+    """Each zone's votes and average vote time in the first and second election round."""
+    return pc.compare_rounds(_lines(spark, root))
+
+
 def load_event_table(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """State-folder CSV logs appended to a stored seven-column text table; rejected lines quarantined.
 
@@ -500,3 +511,23 @@ def hourly_vote_time(spark: SparkSession, root: str) -> DataFrame:
 def authorisation_by_model(spark: SparkSession, root: str) -> DataFrame:
     """Per machine model: votes, share authorised manually and fingerprint requests per vote."""
     return md.authorisation_by_model(_logs(spark, root))
+
+
+def unmeasured_votes(spark: SparkSession, root: str) -> DataFrame:
+    """Per zone: computed votes, those that became measured votes, and why the others did not."""
+    return pc.unmeasured_votes(_isolated(spark, root))
+
+
+def queue_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches in which a machine took one voter after another without a pause."""
+    return pc.queue_periods(_isolated(spark, root))
+
+
+def zone_slowness(spark: SparkSession, root: str) -> DataFrame:
+    """Per zone: time from identification to vote, against what fingerprint trouble alone explains."""
+    return pc.zone_slowness(_isolated(spark, root))
+
+
+def vote_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """The combinations of steps that votes go through, how common each is and how long it takes."""
+    return pc.vote_patterns(_isolated(spark, root))
