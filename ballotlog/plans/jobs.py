@@ -22,6 +22,7 @@ from ballotlog.operators import sessions as ss
 from ballotlog.operators import upsert as ups
 from ballotlog.operators import votes as vt
 from ballotlog.plans import deliveries as dl
+from ballotlog.plans import vote_table as votes_kept
 from ballotlog.plans.pipelines import isolate_and_store, rank_zones
 from ballotlog.profile import DEFAULT_PROFILE, END_MARKER, START_MARKER
 from ballotlog.session import arrow_batch_rows, fresh_folder
@@ -293,6 +294,14 @@ def upsert_resent_logs(spark: SparkSession, root: str) -> DataFrame:
     return buckets.read(spark, table)
 
 
+def refresh_vote_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """All votes of the consolidated log, stored at ``target``, by default a new folder, then refreshed by the re-sent logs."""
+    target = target or fresh_folder(spark, "votes")
+    votes_kept.store(_logs(spark, root), target)
+    votes_kept.refresh(read_table(spark, root, "resent_logs"), target)
+    return votes_kept.read(spark, target)
+
+
 def zone_ranking_changes(spark: SparkSession, root: str) -> DataFrame:
     """Every zone's mean vote time and place in the ranking, before and after re-sent logs replace the stored ones."""
     resent = read_table(spark, root, "resent_logs")

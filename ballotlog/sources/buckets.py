@@ -1,81 +1,89 @@
-"""A stored log table whose files can be replaced without writing the whole table again.
-
-Rows are dealt into buckets by the identity of their log file (folder and
-name). A manifest says which version of each bucket counts. An upsert writes
-new versions of the buckets that its files fall into, then appends one
-manifest entry, a single file, which switches them all at once. The other
-buckets keep their files. Readers see the table before or after, never a mix.
-One writer at a time; older versions stay in place for readers still on them.
+"""Stored tables by machine log, in which logs can be replaced without writing the whole table again.
+
+Rows are dealt into buckets by their log (state and name). A manifest says
+which version of each bucket counts. A change writes new versions of the
+buckets it touches, then appends one manifest entry, a single file, which
+switches them all at once. The other buckets keep their files. Readers see the
+table before or after, never a mix. One writer at a time; older versions stay
+in place for readers still on them.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ballotlog.functions.paths import file_identity
+from ballotlog.functions.paths import log_name, state_code
 from ballotlog.operators.upsert import upsert_files
 from ballotlog.schema import RAW_LOG
 from ballotlog.sources.tables import write_partitioned
 
 ROWS_PER_BUCKET = 4_000_000
-_ENTRY = "number long, buckets int, versions map<int, string>, batch string"
+_ENTRY = "number long, buckets int, versions map<int, string>, columns string, batch string"
+
+
+def bucket_of(uf: Column, log: Column, buckets: int) -> Column:
+    """The bucket of a machine log."""
+    return F.pmod(F.xxhash64(uf, log), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def _raw_bucket(buckets: int) -> Column:
+    return bucket_of(state_code("filename"), log_name("filename"), buckets)
 
 
 def create(df: DataFrame, path: str, buckets: int | None = None) -> None:
     """Store a raw log as a new table at ``path``; by default buckets hold about ``ROWS_PER_BUCKET`` rows."""
     if buckets is None:
         buckets = max(16, df.count() // ROWS_PER_BUCKET)
-    _commit(df.sparkSession, path, Row(number=0, buckets=buckets, versions=_write(df, path, buckets), batch=None))
+    switch(df.select(*RAW_LOG.fieldNames(), _raw_bucket(buckets)), path, buckets)
 
 
 def read(spark: SparkSession, path: str, only: set[int] | None = None) -> DataFrame:
     """The table's current rows, or those of some buckets only."""
-    versions = _last_entry(spark, path)["versions"]
-    folders = [f"{path}/data/version={version}/bucket={b}" for b, version in versions.items() if only is None or b in only]
-    return spark.read.schema(RAW_LOG).parquet(*folders) if folders else spark.createDataFrame([], RAW_LOG)
+    entry = last_entry(spark, path)
+    folders = [f"{path}/data/version={version}/bucket={b}" for b, version in entry["versions"].items() if only is None or b in only]
+    return spark.read.schema(entry["columns"]).parquet(*folders) if folders else spark.createDataFrame([], entry["columns"])
 
 
 def upsert(batch: DataFrame, path: str) -> None:
-    """Replace the files that ``batch`` carries, and add those not seen before.
+    """Replace the files that ``batch`` carries in a raw log, and add those not seen before.
 
     The batch that was applied last changes nothing when it comes again.
     """
     spark = batch.sparkSession
-    entry, digest = _last_entry(spark, path), _digest(batch)
-    if digest == entry["batch"]:
+    entry, name = last_entry(spark, path), digest(batch)
+    if name == entry["batch"]:
         return
-    touched = {r[0] for r in batch.select(_bucket(entry["buckets"])).distinct().collect()}
+    own = _raw_bucket(entry["buckets"])
+    touched = {r[0] for r in batch.select(own).distinct().collect()}
     merged = upsert_files(read(spark, path, touched), batch)
-    versions = entry["versions"] | _write(merged, path, entry["buckets"])
-    _commit(spark, path, Row(number=entry["number"] + 1, buckets=entry["buckets"], versions=versions, batch=digest))
-
+    switch(merged.select(*RAW_LOG.fieldNames(), own), path, entry["buckets"], touched, name)
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(file_identity("filename")), F.lit(buckets)).cast("int").alias("bucket")
 
-
-def _write(df: DataFrame, path: str, buckets: int) -> dict[int, str]:
-    """Write the rows as a new version; returns it for each bucket that has rows."""
-    version = uuid.uuid4().hex
+def switch(df: DataFrame, path: str, buckets: int, touched: set[int] | None = None, batch: str | None = None) -> None:
+    """Let ``df``, whose rows name their ``bucket``, take the place of the ``touched`` buckets, or be a new table without any."""
+    version, spark = uuid.uuid4().hex, df.sparkSession
     folder = f"{path}/data/version={version}"
-    write_partitioned(df.select(*RAW_LOG.fieldNames(), _bucket(buckets)), folder, ["bucket"])
-    written = df.sparkSession.read.schema(f"{RAW_LOG.fieldNames()[0]} string, bucket int").parquet(folder)
-    return {r["bucket"]: version for r in written.select("bucket").distinct().collect()}
+    write_partitioned(df, folder, ["bucket"])
+    written = spark.read.schema(df.schema).parquet(folder).select("bucket").distinct().collect()
+    number, versions = 0, {}
+    if touched is not None:
+        before = last_entry(spark, path)
+        number, versions = before["number"] + 1, {b: v for b, v in before["versions"].items() if b not in touched}
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != "bucket")
+    entry = Row(number=number, buckets=buckets, versions=versions | {r["bucket"]: version for r in written}, columns=columns, batch=batch)
+    spark.createDataFrame([entry], _ENTRY).coalesce(1).write.mode("append").parquet(f"{path}/_manifest")
 
 
-def _digest(batch: DataFrame) -> str:
-    """Names the batch's rows, whatever their order."""
+def digest(batch: DataFrame) -> str:
+    """Names a raw log's rows, whatever their order."""
     columns = RAW_LOG.fieldNames()
     hashes = [F.sum(F.xxhash64(F.to_json(F.struct(*cs))).cast("decimal(38,0)")) for cs in (columns, columns[::-1])]
     return "-".join(str(part) for part in batch.agg(F.count(F.lit(1)), *hashes).first())
 
 
-def _last_entry(spark: SparkSession, path: str) -> Row:
+def last_entry(spark: SparkSession, path: str) -> Row:
+    """The manifest entry that counts."""
     return spark.read.schema(_ENTRY).parquet(f"{path}/_manifest").orderBy(F.desc("number")).first()
-
-
-def _commit(spark: SparkSession, path: str, entry: Row) -> None:
-    spark.createDataFrame([entry], _ENTRY).coalesce(1).write.mode("append").parquet(f"{path}/_manifest")
