@@ -60,19 +60,16 @@ def load(
     files = files.withColumns({c: (F.col(c) if c in files.columns else F.lit(None)).cast(t) for c, t in version.items()})
     chosen = (ar.select_log_files if unpacked else ar.select_archives)(files, rounds, states)
     known = _latest(spark, target).select("archive", "size", "modified", "version", "failures")
-    same = F.col("version").isNotNull() & F.col("length").eqNullSafe(F.col("size")) & F.col("modificationTime").eqNullSafe(F.col("modified"))
-    todo = (
-        chosen.join(broadcast_if_small(known), "archive", "left")
-        .where(~same | (F.col("failures") > 0))
-        .withColumn("version", F.when(same, F.col("version")).otherwise(F.lit(run_id)))
-        .drop("size", "modified", "failures")
-    )
+    if known.isEmpty():
+        todo, loaded = chosen.withColumn("version", F.lit(run_id)), None
+    else:
+        todo = _unfinished(chosen, known, run_id)
+        again = todo.where(F.col("version") != run_id).select("archive")
+        done = _stored(spark, target, "logs", _LOGS).where("error is null").join(again, "archive", "left_semi")
+        loaded = broadcast_if_small(done.select("archive", "member"))
     if todo.drop("content").isEmpty():
         return
 
-    again = todo.where(F.col("version") != run_id).select("archive")
-    loaded = _stored(spark, target, "logs", _LOGS).where("error is null").join(again, "archive", "left_semi").select("archive", "member")
-    loaded = broadcast_if_small(loaded)
     if unpacked:
         members = ar.read_log_files(todo, loaded)
     else:
@@ -114,6 +111,17 @@ def load(
     )
 
 
+def _unfinished(chosen: DataFrame, known: DataFrame, run_id: str) -> DataFrame:
+    """Archives that are new, changed or failed in part; only those last ones keep their ``version``."""
+    same = F.col("version").isNotNull() & F.col("length").eqNullSafe(F.col("size")) & F.col("modificationTime").eqNullSafe(F.col("modified"))
+    return (
+        chosen.join(broadcast_if_small(known), "archive", "left")
+        .where(~same | (F.col("failures") > 0))
+        .withColumn("version", F.when(same, F.col("version")).otherwise(F.lit(run_id)))
+        .drop("size", "modified", "failures")
+    )
+
+
 def _records_schema() -> str:
     return ", ".join(f"{c} string" for c in RAW_LOG.fieldNames()) + ", round int, uf string, " + _OWNER
 
