@@ -1,27 +1,36 @@
 """Removing repeated runs of lines.
 
-Every line gets an id, and prefix doubling turns ids into ranks of longer and
-longer runs, as a suffix array over line ids would order them. Suffixes that
-share a rank form an interval with a common prefix of at least that many
-lines. Joined intervals are the maximal repeated runs; all but their first
-copy are deleted.
+Every line gets a rank, and prefix doubling turns ranks into those of longer and
+longer runs. Suffixes of documents that share a rank form an interval with a
+common prefix of that many lines, as they would stand together in a suffix
+array. A run found only once can't begin a longer repeated one and leaves, so
+doubling ends when every rank is unique. All but the first copy of each interval
+are deleted; those that overlap join to maximal repeated runs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotlog.llm.storage import saved
 
 OWNER = "_id", "_content"
+PLACE = *OWNER, "at"
+PARTS = 64
+
+
+def _rank(*run: Column) -> Column:
+    """A name of 96 bits, so that different runs don't meet in one even in very large tables."""
+    return F.struct(F.xxhash64(*run).alias("a"), F.hash(*run).alias("b"))
 
 
 def _ranks(lines: Column, length: int) -> Column:
     """Ranks of the runs of ``length`` lines that start at each line, doubled from single lines."""
-    ranks, done = F.transform(lines, lambda line: F.xxhash64(line)), 1
+    ranks, done = F.transform(lines, lambda line: _rank(line)), 1
     while done < length:
         step = min(done, length - done)
         ranks = F.get(F.transform(F.array(ranks), _joined(step)), F.lit(0))
@@ -34,14 +43,56 @@ def _joined(step: int) -> Callable[[Column], Column]:
 
     def join(ranks: Column) -> Column:
         near = F.slice(ranks, F.lit(1), F.greatest(F.size(ranks) - step, F.lit(0)))
-        return F.zip_with(near, F.slice(ranks, F.lit(1 + step), F.size(ranks)), lambda a, b: F.xxhash64(a, b))
+        return F.zip_with(near, F.slice(ranks, F.lit(1 + step), F.size(ranks)), lambda a, b: _rank(a, b))
 
     return join
 
 
-def _runs(ranks: Column, length: int) -> Column:
-    """Where each run starts, how many lines it has, and its rank."""
-    return F.transform(ranks, lambda rank, at: F.struct(at.alias("at"), F.lit(length).alias("length"), rank.alias("rank")))
+def _runs(keyed: DataFrame, ranks: Column) -> DataFrame:
+    """Where each run starts, and its rank."""
+    return keyed.select(*OWNER, F.posexplode(ranks).alias("at", "rank")).where("rank is not null")
+
+
+def _intervals(runs: DataFrame) -> DataFrame:
+    """The runs whose rank occurs at several places, with the ``first`` of these.
+
+    The members of an interval find its first place in up to ``PARTS`` parts,
+    so those of a very common line spread over many tasks.
+    """
+    runs = runs.withColumn("part", F.pmod(F.hash(*PLACE), F.lit(PARTS)))
+    parts = F.bit_or(F.expr("shiftleft(1L, part)")).alias("parts")
+    shared = runs.groupBy("rank").agg(F.min(F.struct(*PLACE)).alias("first"), F.max(F.struct(*PLACE)).alias("last"), parts).where("first != last")
+    used = F.filter(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda part: F.getbit("parts", part) == 1)
+    return runs.join(shared.select("rank", "first", F.explode(used).alias("part")), ["rank", "part"]).drop("part")
+
+
+def _later(intervals: DataFrame, length: int) -> DataFrame:
+    """Start and end of each run that is not the first of its interval."""
+    return intervals.where(F.struct(*PLACE) != F.col("first")).select(*PLACE, (F.col("at") + length).alias("end"))
+
+
+def _doubled(runs: DataFrame, length: int) -> list[DataFrame]:
+    """Later copies among ``runs`` of ``length`` lines, then among runs twice as long, until none is repeated."""
+    found = []
+    while True:
+        intervals = saved(_intervals(runs), "line-intervals")
+        if intervals.isEmpty():
+            return found
+        found.append(_later(intervals, length))
+        ahead = Window.partitionBy(*OWNER).orderBy("at").rangeBetween(length, length)
+        runs = intervals.withColumn("next", F.first("rank").over(ahead)).where("next is not null")
+        runs = runs.select(*PLACE, _rank(F.col("rank"), F.col("next")).alias("rank"))
+        length *= 2
+
+
+def _joined_runs(later: DataFrame) -> DataFrame:
+    """For each document its maximal repeated runs (``_found``): spans that don't overlap."""
+    ordered = Window.partitionBy(*OWNER).orderBy("at")
+    reached = F.max("end").over(ordered.rangeBetween(Window.unboundedPreceding, -1))
+    spans = later.groupBy(*PLACE).agg(F.max("end").alias("end"))
+    spans = spans.withColumn("opens", F.coalesce(F.col("at") > reached, F.lit(True)).cast("int"))
+    runs = spans.withColumn("run", F.sum("opens").over(ordered)).groupBy(*OWNER, "run").agg(F.min("at").alias("at"), F.max("end").alias("end"))
+    return runs.groupBy(*OWNER).agg(F.collect_list(F.struct("at", "end")).alias("_found"))
 
 
 def without_repeated_runs(
@@ -59,15 +110,13 @@ def without_repeated_runs(
     """
     lines = F.split(text, "\n", -1)
     keyed = docs.withColumns({"_id": F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1)), "_content": F.xxhash64(text)})
-    runs = _runs(_ranks(lines, least), least)
+    later = _doubled(_runs(keyed, _ranks(lines, least)), least)
     if single and least > 1:
-        runs = F.concat(runs, _runs(F.transform(lines, lambda line: F.when(line.rlike(r"\S"), F.xxhash64(line))), 1))
-    runs = keyed.select(*OWNER, F.inline(runs)).where("rank is not null")
-    place = F.struct(*OWNER, "at")
-    intervals = runs.groupBy("rank").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    later = runs.join(intervals.select("rank", "first"), "rank").where(place != F.col("first"))
-    found = saved(later.groupBy(*OWNER).agg(F.collect_set(F.struct("at", "length")).alias("_found")), "line-runs")
-    covered = F.array_distinct(F.flatten(F.transform("_found", lambda run: F.sequence(run["at"], run["at"] + run["length"] - 1))))
+        alone = F.transform(lines, lambda line: F.when(line.rlike(r"\S"), _rank(line)))
+        later.append(_later(_intervals(_runs(keyed, alone)), 1))
+    none = keyed.select(*OWNER, F.lit(0).alias("at"), F.lit(0).alias("end")).limit(0)
+    found = saved(_joined_runs(reduce(DataFrame.unionByName, later, none)), "line-runs")
+    covered = F.flatten(F.transform("_found", lambda run: F.sequence(run["at"], run["end"] - 1)))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered)
     remaining = F.expr("array_join(transform(_kept, i -> _lines[i]), '\n')")
     return (

@@ -24,6 +24,7 @@ HEX = r"[0-9a-f]{16,}"
 STRING = r"[A-Za-z0-9+/_=-]{20,}"
 KINDS = "assign", "access", "hex", "random"
 SPAN = "array<struct<start:int,kind:int,end:int>>"
+FOUND = "array<struct<start:int,kind:int,end:int,found:string>>"
 
 DIGITS = "0123456789"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -34,30 +35,52 @@ ALPHABETS = {
     "": LOWER.upper() + LOWER + DIGITS + "+/",
 }
 CELLS = 8
+BLOCK = 256
 DISMISSED_SECRETS = 0.01
 
 
+def _let(value: Column, use) -> Column:
+    """``use`` applied to ``value``, which is computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(values: Column) -> Column:
+    """``values`` in arrays of up to ``BLOCK``, so that results which grow step by step stay short."""
+    numbers = F.sequence(F.lit(0), F.floor((F.size(values) - 1) / BLOCK).cast("int"))
+    return F.when(F.size(values) > 0, F.transform(numbers, lambda b: F.slice(values, b * BLOCK + 1, BLOCK))).otherwise(F.array())
+
+
 def _spans(text: Column, pattern: str, kind: str, value: int = 0, least: int = 0) -> Column:
-    """Matches from left to right, without those whose group ``value`` is shorter than ``least``."""
+    """Matches from left to right (``found``), without those whose group ``value`` is shorter than ``least``."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(value)) if value else found
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("found"), values.alias("value"))
 
+    def span(start: Column, end: Column, found: Column) -> Column:
+        return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), found.alias("found"))
+
     def step(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["found"]), F.lit(0))
-        span = F.array(F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end")))
         held = F.length(part["value"]) >= least
-        return F.struct(end.alias("at"), F.when(held, F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
+        spans = F.when(held, F.concat(done["spans"], F.array(span(start, end, part["found"])))).otherwise(done["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
 
-    none = F.array().cast(SPAN)
+    none = F.array().cast(FOUND)
     first = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(F.regexp(text, F.lit(pattern)), F.aggregate(parts, first, step, lambda x: x["spans"])).otherwise(none)
 
+    def placed(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, F.array(F.lit(0)), lambda done, block: F.concat(done, F.array(F.element_at(done, -1) + block["at"])))
+        moved = F.zip_with(blocks, F.slice(starts, F.lit(1), F.size(blocks)), lambda block, at: F.transform(block["spans"], lambda s: span(s["start"] + at, s["end"] + at, s["found"])))
+        return F.flatten(moved)
+
+    measured = _let(parts, lambda x: F.transform(_blocks(x), lambda block: F.aggregate(block, first, step)))
+    return F.when(F.regexp(text, F.lit(pattern)), _let(measured, placed)).otherwise(none)
 
-def _let(value: Column, use) -> Column:
-    """``use`` applied to ``value``, which is computed once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+def _bare(spans: Column) -> Column:
+    """Spans without the text found."""
+    return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
 
 
 def _tail(z: Column) -> Column:
@@ -104,24 +127,33 @@ def randomness(token: Column) -> Column:
 
 
 def _random_spans(text: Column, known: Column) -> Column:
-    """Strings that no fixed pattern covers and that cannot be told from random data.
+    """Strings that none of the sorted spans ``known`` meets and that cannot be told from random data.
 
     A p-value is divided by its string's share of the length, since tests on
     longer strings are surer, before the step-up rule of Benjamini and
     Hochberg picks those to dismiss.
     """
-    strings = F.filter(_spans(text, STRING, "random"), lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+    def meets(x: Column, y: Column) -> Column:
+        return (x["start"] < y["end"]) & (y["start"] < x["end"])
+
+    def around(block: Column) -> Column:
+        ends = F.array_max(F.transform(block, lambda k: k["end"]))
+        return F.struct(F.get(block, F.lit(0))["start"].alias("start"), ends.alias("end"), block.alias("spans"))
+
+    def uncovered(blocks: Column) -> Column:
+        return F.filter(_spans(text, STRING, "random"), lambda s: ~F.exists(blocks, lambda b: meets(b, s) & F.exists(b["spans"], lambda k: meets(k, s))))
 
     def weigh(found: Column) -> Column:
         mean = F.aggregate(found, F.lit(0.0), lambda a, s: a + s["end"] - s["start"]) / F.size(found)
-        return F.transform(found, lambda s: F.struct((randomness(F.substring(text, s["start"] + 1, s["end"] - s["start"])) * mean / (s["end"] - s["start"])).alias("p"), s.alias("span")))
+        return _let(mean, lambda mean: F.transform(found, lambda s: F.struct((randomness(s["found"]) * mean / (s["end"] - s["start"])).alias("p"), s.alias("span"))))
 
     def undismissed(tested: Column) -> Column:
         ranked = F.array_sort(F.transform(tested, lambda t: t["p"]))
         limit = F.array_max(F.filter(ranked, lambda p, i: p <= DISMISSED_SECRETS * (i + 1) / F.size(tested)))
         return _let(F.coalesce(limit, F.lit(-1.0)), lambda most: F.transform(F.filter(tested, lambda t: t["p"] > most), lambda t: t["span"]))
 
-    return _let(strings, lambda found: F.when(F.size(found) > 0, _let(weigh(found), undismissed)).otherwise(F.array().cast(SPAN)))
+    strings = _let(F.transform(_blocks(known), around), uncovered)
+    return _let(strings, lambda found: F.when(F.size(found) > 0, _bare(_let(weigh(found), undismissed))).otherwise(F.array().cast(SPAN)))
 
 
 def with_secrets(docs: DataFrame, text: str = "text", base: str = "base", spans: str = "spans") -> DataFrame:
@@ -133,19 +165,28 @@ def with_secrets(docs: DataFrame, text: str = "text", base: str = "base", spans:
     """
     content = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     fixed = F.concat(_spans(content, ASSIGNMENT, "assign", 1, 12), _spans(content, ACCESS_KEY, "access"), _spans(content, HEX, "hex"))
-    found = docs.withColumn(base, F.array_sort(fixed))
+    found = docs.withColumn(base, F.array_sort(_bare(fixed)))
     return found.withColumn(spans, F.array_sort(F.concat(base, _random_spans(content, F.col(base)))))
 
 
 def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     """``text`` with every span replaced by ``mask``; overlapping spans give one mask."""
-    def step(done: Column, span: Column) -> Column:
-        before = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        hidden = F.concat(done["text"], before, F.when(span["start"] >= done["at"], mask).otherwise(""))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), hidden.alias("text"))
 
-    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    whole = F.aggregate(spans, first, step, lambda x: F.concat(x["text"], F.substring(text, x["at"] + 1, F.length(text))))
+    def hide(done: Column, span: Column, part: Column) -> Column:
+        start, end = span["start"] - part["at"], span["end"] - part["at"]
+        before = F.substring(part["text"], done["at"] + 1, F.greatest(start - done["at"], F.lit(0)))
+        hidden = F.concat(done["text"], before, F.when(start >= done["at"], mask).otherwise(""))
+        return F.struct(F.greatest(done["at"], end).alias("at"), hidden.alias("text"))
+
+    def step(done: Column, block: Column) -> Column:
+        end = F.greatest(done["at"], F.array_max(F.transform(block, lambda s: s["end"])))
+        part = F.struct(done["at"].alias("at"), F.substring(text, done["at"] + 1, end - done["at"]).alias("text"))
+        none = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+        hidden = _let(part, lambda part: F.aggregate(block, none, lambda x, span: hide(x, span, part), lambda x: x["text"]))
+        return F.struct(end.alias("at"), F.concat(done["parts"], F.array(hidden)).alias("parts"))
+
+    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    whole = F.aggregate(_blocks(spans), first, step, lambda x: F.concat(F.array_join(x["parts"], ""), F.substring(text, x["at"] + 1, F.length(text))))
     return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 

@@ -44,3 +44,11 @@ def test_single_lines_are_runs_but_blank_ones_are_not(spark, tmp_path):
     assert {r.doc_id: (r.text, r.n_removed) for r in found} == {i: (t, texts[i].count("\n") - t.count("\n")) for i, t in left.items()}
     stage = corpus_pipeline.without_line_copies(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
     assert {r.doc_id: r.text for r in stage.collect()} == {i: t for i, t in left.items() if t.strip()}
+
+
+def test_a_long_copied_run_goes_whole(spark):
+    block = [f"line {i % 97} of {i}" for i in range(700)]
+    rows = [(1, block), (2, ["top", *block, "end"]), (3, [*block[100:333], "x", *block[90:340]]), (4, block)]
+    docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in rows], "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_removed) for r in without_repeated_runs(docs, 3).collect()}
+    assert found == {1: ("\n".join(block), 0), 2: ("top\nend", 700), 3: ("x", 483), 4: ("", 700)}
