@@ -16,11 +16,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ballotlog.llm.groups import with_group
 from ballotlog.llm.storage import saved
 
 OWNER = "_id", "_content"
 PLACE = *OWNER, "at"
-PARTS = 64
 
 
 def _rank(*run: Column) -> Column:
@@ -54,16 +54,9 @@ def _runs(keyed: DataFrame, ranks: Column) -> DataFrame:
 
 
 def _intervals(runs: DataFrame) -> DataFrame:
-    """The runs whose rank occurs at several places, with the ``first`` of these.
-
-    The members of an interval find its first place in up to ``PARTS`` parts,
-    so those of a very common line spread over many tasks.
-    """
-    runs = runs.withColumn("part", F.pmod(F.hash(*PLACE), F.lit(PARTS)))
-    parts = F.bit_or(F.expr("shiftleft(1L, part)")).alias("parts")
-    shared = runs.groupBy("rank").agg(F.min(F.struct(*PLACE)).alias("first"), F.max(F.struct(*PLACE)).alias("last"), parts).where("first != last")
-    used = F.filter(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda part: F.getbit("parts", part) == 1)
-    return runs.join(shared.select("rank", "first", F.explode(used).alias("part")), ["rank", "part"]).drop("part")
+    """The runs whose rank occurs at several places, with the ``first`` of these."""
+    place = F.struct(*PLACE)
+    return with_group(runs, "rank", place, "first != last", first=F.min(place), last=F.max(place)).drop("last")
 
 
 def _later(intervals: DataFrame, length: int) -> DataFrame:

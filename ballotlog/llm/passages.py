@@ -2,10 +2,10 @@
 
 The corpus is its own reference. Every window of words is represented by the
 smallest of its short word groups, an anchor. Anchors found more than once
-lead to reference blocks that may hold the same window. A document is parsed
-greedily into factors, stretches in which each window occurs earlier; at
-factor boundaries every window is looked up by itself, so the spans are exact
-but for collisions of 64-bit hashes.
+lead to the reference blocks that may hold the same window. A document is then
+parsed into factors: the longest stretches that continue one earlier place word
+for word. Windows that cross the boundary of two factors are looked up by
+themselves, so the spans are exact but for collisions of 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -14,13 +14,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ballotlog.llm.groups import with_group
 from ballotlog.llm.storage import saved, text_batches
 from ballotlog.llm.words import windows, word_blocks
 
 GROUP = 6
+LAST = (1 << 63) - 1
+PACKED = "name long, doc_id long, packed binary"
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -55,7 +58,7 @@ def _anchors(size: int) -> Callable[[Batches], Batches]:
                 own = np.unique(anchors)
                 found.append(np.concatenate([own, np.intersect1d(own, distinct[times > 1], assume_unique=True)]).astype(np.int64))
                 counts.append(n)
-            columns = [*batch.select(["name", "doc_id", "content"]).columns, pa.array(counts, "int64"), pa.array(found, pa.list_(pa.int64()))]
+            columns = [*batch.select(["name", "doc_id", "content"]).columns, pa.array(counts, "int32"), pa.array(found, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["name", "doc_id", "content", "n_words", "anchors"])
 
     return find
@@ -91,30 +94,67 @@ def _unpacked(packed: pa.Array) -> pa.Array:
     return pa.array([pa.decompress(v[8:], int.from_bytes(v[:8], "little"), "zstd", asbytes=True) for v in values], "binary").cast("string")
 
 
-def _kept(size: int) -> Callable[[Batches], Batches]:
+def _kept(batches: Batches) -> Batches:
     """The words that no factor covers, joined by single spaces."""
+    for batch in batches:
+        out, removed, totals = [], [], []
+        for text, factors in zip(_unpacked(batch.column("packed")), batch.column("factors")):
+            words = text.as_py().encode().split()
+            edge = np.zeros(len(words) + 1, np.int64)
+            if factors.is_valid:
+                np.add.at(edge, np.asarray(factors.values.field("start")), 1)
+                np.add.at(edge, np.asarray(factors.values.field("end")), -1)
+            left = [w for w, covered in zip(words, np.cumsum(edge).tolist()) if not covered]
+            out.append(b" ".join(left).decode())
+            removed.append(len(words) - len(left))
+            totals.append(len(words))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(out, "string"), pa.array(totals, "int64"), pa.array(removed, "int64")], ["doc_id", "text", "n_words", "n_removed"])
+
+
+def _factors(later: DataFrame, size: int) -> DataFrame:
+    """Windows (``start``, and ``first``, where the same words stand first) joined while both move on together."""
+    later = later.select("name", "doc_id", "start", F.col("first.doc_id").alias("source_id"), (F.col("first.start") - F.col("start")).alias("shift"))
+    along = Window.partitionBy("name", "source_id", "shift").orderBy("start")
+    later = later.withColumn("factor", F.col("start") - F.dense_rank().over(along))
+    ends = later.groupBy("name", "source_id", "shift", "factor").agg(F.min("doc_id").alias("doc_id"), F.min("start").alias("start"), (F.max("start") + size).alias("end"))
+    return ends.select("name", "doc_id", "start", "end", "source_id", (F.col("start") + F.col("shift")).alias("source_start"))
+
+
+def _prepared(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    text_batches(docs.sparkSession)
+    rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
+    return rows.withColumns({"content": F.xxhash64("text"), "name": F.xxhash64("doc_id", "text")})
+
+
+def _parse(rows: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    fields = "name long, doc_id long, content long, n_words int, anchors array<long>"
+    parsed = saved(rows.select("name", F.coalesce("doc_id", F.lit(LAST)).alias("doc_id"), "content", "text").mapInArrow(_anchors(size), fields), "anchors")
+    # Of identical texts only the first is parsed; each other one is a single factor.
+    own = with_group(parsed.where(f"n_words >= {size}"), "content", F.col("name"), "true", source_id=F.min("doc_id"))
+    start = F.lit(0)
+    copies = own.where("doc_id != source_id").select("name", "doc_id", start.alias("start"), F.col("n_words").alias("end"), "source_id", start.alias("source_start")).distinct()
+    entries = own.where("doc_id = source_id").select("name", "doc_id", F.explode("anchors").alias("anchor"))
+    common = with_group(entries, "anchor", F.col("name"), "n > 1", n=F.count(F.lit(1)))
+    suspects = common.groupBy("name").agg(F.first("doc_id").alias("doc_id"), F.collect_set("anchor").alias("repeated"))
+    fields = "name long, doc_id long, starts array<int>, hashes array<long>"
+    found = saved(suspects.join(texts.drop("doc_id"), "name").mapInArrow(_windows(size), fields), "windows")
+    single = found.select("name", "doc_id", F.explode(F.arrays_zip("starts", "hashes")).alias("w")).select("name", "doc_id", F.col("w.starts").alias("start"), F.col("w.hashes").alias("hash"))
+    place = F.struct("doc_id", "start")
+    later = with_group(single, "hash", place, "first != last", first=F.min(place), last=F.max(place)).where(place != F.col("first"))
+    return saved(_factors(later, size).unionByName(copies), "factors")
 
-    def cut(batches: Batches) -> Batches:
-        for batch in batches:
-            out, removed, totals = [], [], []
-            for text, whole, starts in zip(_unpacked(batch.column("packed")), batch.column("is_copy"), batch.column("starts")):
-                words = text.as_py().encode().split()
-                keep = np.ones(len(words) + 1, np.int64)
-                if whole.as_py() and len(words) >= size:
-                    keep[:] = 0
-                elif starts.is_valid:
-                    at = np.asarray(starts.values)
-                    edge = np.zeros(len(words) + 1, np.int64)
-                    np.add.at(edge, at, 1)
-                    np.add.at(edge, at + size, -1)
-                    keep = np.cumsum(edge) == 0
-                left = [w for w, k in zip(words, keep.tolist()) if k]
-                out.append(b" ".join(left).decode())
-                removed.append(len(words) - len(left))
-                totals.append(len(words))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(out, "string"), pa.array(totals, "int64"), pa.array(removed, "int64")], ["doc_id", "text", "n_words", "n_removed"])
-
-    return cut
+
+def repeated_passages(docs: DataFrame, size: int = 20, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Where passages of at least ``size`` words were copied from: one row per factor.
+
+    ``doc_id`` has the words from ``start`` up to ``end`` (from 0, exclusive),
+    which also stand in ``source_id`` from ``source_start`` on. The source is
+    where the first words of the factor occur first; factors may overlap.
+    Null ids count as the largest and are null here.
+    """
+    rows = _prepared(docs, doc_id, text)
+    found = _parse(rows, rows.mapInArrow(_packed, PACKED), size).drop("name")
+    return found.withColumns({c: F.nullif(c, F.lit(LAST)) for c in ("doc_id", "source_id")})
 
 
 def without_repeated_passages(docs: DataFrame, size: int = 20, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -126,23 +166,7 @@ def without_repeated_passages(docs: DataFrame, size: int = 20, doc_id: str = "do
     has no words, repeated rows count as one document, and other columns are
     not read.
     """
-    text_batches(docs.sparkSession)
-    rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
-    rows = rows.withColumns({"content": F.xxhash64("text"), "name": F.xxhash64("doc_id", "text")})
-    fields = "name long, doc_id long, content long, n_words long, anchors array<long>"
-    parsed = saved(rows.select("name", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), "content", "text").mapInArrow(_anchors(size), fields), "anchors")
-    # Of identical texts only the first is parsed; the others repeat it in full.
-    firsts = parsed.where(f"n_words >= {size}").groupBy("content").agg(F.min("doc_id").alias("first"))
-    own = parsed.join(firsts, "content")
-    copies = own.where("doc_id != first").select("name", F.lit(True).alias("is_copy")).distinct()
-    entries = own.where("doc_id = first").select("name", "doc_id", F.explode("anchors").alias("anchor"))
-    common = entries.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    suspects = entries.join(common, "anchor").groupBy("name").agg(F.first("doc_id").alias("doc_id"), F.collect_set("anchor").alias("repeated"))
-    texts = rows.mapInArrow(_packed, "name long, doc_id long, packed binary")
-    fields = "name long, doc_id long, starts array<int>, hashes array<long>"
-    found = saved(suspects.join(texts.drop("doc_id"), "name").mapInArrow(_windows(size), fields), "windows")
-    single = found.select("name", "doc_id", F.explode(F.arrays_zip("starts", "hashes")).alias("w")).select("name", F.struct("doc_id", "w.starts").alias("place"), F.col("w.hashes").alias("hash"))
-    earliest = single.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last").select("hash", "first")
-    later = single.join(earliest, "hash").where("place != first").groupBy("name").agg(F.collect_set("place.starts").alias("starts"))
-    spans = saved(later.join(copies, "name", "full"), "spans")
-    return texts.join(spans, "name", "left").mapInArrow(_kept(size), "doc_id long, text string, n_words long, n_removed long")
+    rows = _prepared(docs, doc_id, text)
+    texts = rows.mapInArrow(_packed, PACKED)
+    factors = _parse(rows, texts, size).groupBy("name").agg(F.collect_set(F.struct("start", "end")).alias("factors"))
+    return texts.join(factors, "name", "left").mapInArrow(_kept, "doc_id long, text string, n_words long, n_removed long")

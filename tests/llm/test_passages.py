@@ -1,6 +1,6 @@
 import random
 
-from ballotlog.llm.passages import without_repeated_passages
+from ballotlog.llm.passages import repeated_passages, without_repeated_passages
 
 
 def brute_force(rows, size):
@@ -35,3 +35,11 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     found = [(r.doc_id, r.n_removed) for r in without_repeated_passages(docs).collect()]
     assert sorted(found, key=str) == [(3, 0), (3, 0), (None, 0), (None, 30)]
     assert without_repeated_passages(docs.limit(0)).collect() == []
+
+
+def test_factors_name_their_sources(spark):
+    a, b = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    mixed = " ".join(["new", *a.split()[10:40], *b.split()[5:30], "end"])
+    docs = spark.createDataFrame([(1, a), (2, f"{b} x"), (3, mixed), (None, mixed), (5, None)], "doc_id long, text string")
+    found = {tuple(r) for r in repeated_passages(docs).collect()}
+    assert found == {(3, 1, 31, 1, 10), (3, 31, 56, 2, 5), (None, 0, 57, 3, 0)}
