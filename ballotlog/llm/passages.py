@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotlog.llm.groups import with_group
@@ -114,9 +114,10 @@ def _kept(batches: Batches) -> Batches:
 def _factors(later: DataFrame, size: int) -> DataFrame:
     """Windows (``start``, and ``first``, where the same words stand first) joined while both move on together."""
     later = later.select("name", "doc_id", "start", F.col("first.doc_id").alias("source_id"), (F.col("first.start") - F.col("start")).alias("shift"))
-    along = Window.partitionBy("name", "source_id", "shift").orderBy("start")
-    later = later.withColumn("factor", F.col("start") - F.dense_rank().over(along))
-    ends = later.groupBy("name", "source_id", "shift", "factor").agg(F.min("doc_id").alias("doc_id"), F.min("start").alias("start"), (F.max("start") + size).alias("end"))
+    key = ["name", "source_id", "shift"]
+    along = later.groupBy(*key).agg(F.min("doc_id").alias("doc_id"), F.collect_set("start").alias("starts"))
+    along = along.select(*key, "doc_id", F.posexplode(F.array_sort("starts")).alias("place", "start"))
+    ends = along.groupBy(*key, (F.col("start") - F.col("place")).alias("factor")).agg(F.min("doc_id").alias("doc_id"), F.min("start").alias("start"), (F.max("start") + size).alias("end"))
     return ends.select("name", "doc_id", "start", "end", "source_id", (F.col("start") + F.col("shift")).alias("source_start"))
 
 
@@ -134,8 +135,8 @@ def _parse(rows: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     start = F.lit(0)
     copies = own.where("doc_id != source_id").select("name", "doc_id", start.alias("start"), F.col("n_words").alias("end"), "source_id", start.alias("source_start")).distinct()
     entries = own.where("doc_id = source_id").select("name", "doc_id", F.explode("anchors").alias("anchor"))
-    common = with_group(entries, "anchor", F.col("name"), "n > 1", n=F.count(F.lit(1)))
-    suspects = common.groupBy("name").agg(F.first("doc_id").alias("doc_id"), F.collect_set("anchor").alias("repeated"))
+    common = entries.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    suspects = entries.join(common, "anchor").groupBy("name").agg(F.first("doc_id").alias("doc_id"), F.collect_set("anchor").alias("repeated"))
     fields = "name long, doc_id long, starts array<int>, hashes array<long>"
     found = saved(suspects.join(texts.drop("doc_id"), "name").mapInArrow(_windows(size), fields), "windows")
     single = found.select("name", "doc_id", F.explode(F.arrays_zip("starts", "hashes")).alias("w")).select("name", "doc_id", F.col("w.starts").alias("start"), F.col("w.hashes").alias("hash"))
