@@ -88,7 +88,7 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every text: counts by fixed pattern, a digest of their spans, and all spans found."""
     found = secrets.with_secrets(documents(spark, root))
     counts = [
-        F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+        F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long").alias(f"n_{kind}")
         for k, kind in enumerate(secrets.KINDS[:3])
     ]
     return found.select(
