@@ -14,14 +14,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballotlog.llm.groups import with_group
+from ballotlog.llm.groups import PARTS, with_group
 from ballotlog.llm.storage import saved, text_batches
 from ballotlog.llm.words import windows, word_blocks
 
 GROUP = 6
+# Windows whose anchor is found more often than this may form groups too large for one task.
+FREQUENT = 1000
 LAST = (1 << 63) - 1
 PACKED = "name long, doc_id long, packed binary"
 Batches = Iterator[pa.RecordBatch]
@@ -65,18 +67,19 @@ def _anchors(size: int) -> Callable[[Batches], Batches]:
 
 
 def _windows(size: int) -> Callable[[Batches], Batches]:
-    """Start and hash of each window whose anchor is among the repeated ones."""
+    """Start and hash of each window whose anchor is among the repeated ones, and whether it is a frequent one."""
 
     def find(batches: Batches) -> Batches:
         for batch in batches:
-            starts, hashes = [], []
+            starts, hashes, frequent = [], [], []
             texts = _unpacked(batch.column("packed"))
-            for (_, _, anchors, whole), known in zip(_parsed(texts, size), batch.column("repeated")):
+            for (_, _, anchors, whole), known, often in zip(_parsed(texts, size), batch.column("repeated"), batch.column("frequent")):
                 at = np.flatnonzero(np.isin(anchors, np.asarray(known.values).astype(np.uint64)))
                 starts.append(at.astype(np.int32))
                 hashes.append(whole[at].astype(np.int64))
-            columns = [*batch.select(["name", "doc_id"]).columns, pa.array(starts, pa.list_(pa.int32())), pa.array(hashes, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["name", "doc_id", "starts", "hashes"])
+                frequent.append(np.isin(anchors[at], np.asarray(often.values).astype(np.uint64)))
+            columns = [*batch.select(["name", "doc_id"]).columns, pa.array(starts, pa.list_(pa.int32())), pa.array(hashes, pa.list_(pa.int64())), pa.array(frequent, pa.list_(pa.bool_()))]
+            yield pa.RecordBatch.from_arrays(columns, ["name", "doc_id", "starts", "hashes", "frequent"])
 
     return find
 
@@ -111,6 +114,23 @@ def _kept(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(out, "string"), pa.array(totals, "int64"), pa.array(removed, "int64")], ["doc_id", "text", "n_words", "n_removed"])
 
 
+def _later(windows: DataFrame) -> DataFrame:
+    """Windows whose words also stand earlier, with the place where these stand ``first``.
+
+    Equal windows share their anchor, so all of them are frequent or none is.
+    Frequent ones are dealt to many parts; a row without a name tells each
+    part the first place of all.
+    """
+    place = F.struct("doc_id", "start")
+    part = F.when(F.col("frequent"), F.pmod(F.hash(place), F.lit(PARTS))).otherwise(0)
+    dealt = windows.withColumn("part", part)
+    firsts = dealt.where("frequent").groupBy("hash").agg(F.min(place).alias("first"), F.collect_set("part").alias("parts"))
+    told = firsts.select(F.lit(None).cast("long").alias("name"), "first.doc_id", "first.start", "hash", F.explode("parts").alias("part"))
+    members = dealt.drop("frequent").unionByName(told)
+    found = members.withColumn("first", F.min(place).over(Window.partitionBy("hash", "part")))
+    return found.where(F.col("name").isNotNull() & (place != F.col("first")))
+
+
 def _factors(later: DataFrame, size: int) -> DataFrame:
     """Windows (``start``, and ``first``, where the same words stand first) joined while both move on together."""
     later = later.select("name", "doc_id", "start", F.col("first.doc_id").alias("source_id"), (F.col("first.start") - F.col("start")).alias("shift"))
@@ -135,14 +155,14 @@ def _parse(rows: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     start = F.lit(0)
     copies = own.where("doc_id != source_id").select("name", "doc_id", start.alias("start"), F.col("n_words").alias("end"), "source_id", start.alias("source_start")).distinct()
     entries = own.where("doc_id = source_id").select("name", "doc_id", F.explode("anchors").alias("anchor"))
-    common = entries.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    suspects = entries.join(common, "anchor").groupBy("name").agg(F.first("doc_id").alias("doc_id"), F.collect_set("anchor").alias("repeated"))
-    fields = "name long, doc_id long, starts array<int>, hashes array<long>"
+    common = entries.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    often = F.collect_set(F.when(F.col("n") > FREQUENT, F.col("anchor")))
+    suspects = entries.join(common, "anchor").groupBy("name").agg(F.first("doc_id").alias("doc_id"), F.collect_set("anchor").alias("repeated"), often.alias("frequent"))
+    fields = "name long, doc_id long, starts array<int>, hashes array<long>, frequent array<boolean>"
     found = saved(suspects.join(texts.drop("doc_id"), "name").mapInArrow(_windows(size), fields), "windows")
-    single = found.select("name", "doc_id", F.explode(F.arrays_zip("starts", "hashes")).alias("w")).select("name", "doc_id", F.col("w.starts").alias("start"), F.col("w.hashes").alias("hash"))
-    place = F.struct("doc_id", "start")
-    later = with_group(single, "hash", place, "first != last", first=F.min(place), last=F.max(place)).where(place != F.col("first"))
-    return saved(_factors(later, size).unionByName(copies), "factors")
+    each = found.select("name", "doc_id", F.explode(F.arrays_zip("starts", "hashes", "frequent")).alias("w"))
+    single = each.select("name", "doc_id", F.col("w.starts").alias("start"), F.col("w.hashes").alias("hash"), F.col("w.frequent").alias("frequent"))
+    return saved(_factors(_later(single), size).unionByName(copies), "factors")
 
 
 def repeated_passages(docs: DataFrame, size: int = 20, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

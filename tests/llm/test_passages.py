@@ -1,5 +1,11 @@
+import json
+import os
 import random
+import subprocess
+import sys
+from pathlib import Path
 
+from ballotlog.llm import passages
 from ballotlog.llm.passages import repeated_passages, without_repeated_passages
 
 
@@ -43,3 +49,34 @@ def test_factors_name_their_sources(spark):
     docs = spark.createDataFrame([(1, a), (2, f"{b} x"), (3, mixed), (None, mixed), (5, None)], "doc_id long, text string")
     found = {tuple(r) for r in repeated_passages(docs).collect()}
     assert found == {(3, 1, 31, 1, 10), (3, 31, 56, 2, 5), (None, 0, 57, 3, 0)}
+
+
+def test_frequent_passages_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(passages, "FREQUENT", 5)
+    rng = random.Random(6)
+    often, seldom = (" ".join(f"{x}{i}" for i in range(50)) for x in "ab")
+    rows = [(i, " ".join(f"w{rng.randrange(900)}" for _ in range(9)) + f" {often} " + (seldom if i % 7 == 3 else "")) for i in range(25)]
+    rows += [(30, "la " * 60), (31, f"{seldom} {often}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(tuple(r) for r in without_repeated_passages(docs).collect()) == brute_force(rows, 20)
+
+
+PAIRS = """
+import sys
+from ballotlog.llm.passages import without_repeated_passages
+from ballotlog.session import build_session
+log = {"spark.eventLog.enabled": "true", "spark.eventLog.dir": "file://" + sys.argv[1], "spark.eventLog.compress": "false", "spark.eventLog.rolling.enabled": "false"}
+spark = build_session("local[2]", "pairs", {**log, "spark.sql.shuffle.partitions": "4", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+rows = [(i, f"start{i} " + " ".join(f"{i // 2}x{k}" for k in range(500))) for i in range(300)]
+assert without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed = 500").count() == 150
+spark.stop()
+"""
+
+
+def test_windows_are_shuffled_once(tmp_path):
+    root = str(Path(passages.__file__).parents[2])
+    subprocess.run([sys.executable, "-c", PAIRS, str(tmp_path)], check=True, cwd=tmp_path, env={**os.environ, "PYTHONPATH": root}, timeout=300)
+    events = [json.loads(line) for file in tmp_path.iterdir() if file.is_file() for line in file.open()]
+    written = [e["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"] for e in events if e["Event"] == "SparkListenerTaskEnd"]
+    windows = 300 * 481
+    assert windows < sum(written) < 2 * windows
