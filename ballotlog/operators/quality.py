dedupe_logs: stop combining rows that have no copies before the shuffle

Symptom: dedupe_logs wrote 853 MB of spill for a log table of 40 million rows (0.35 GB), in memory of about 450 MB a task.
Evidence: all of it came from the scan stage, which held every row of a task in a hash table and passed on 40.19 of 40.44 million rows.
Fix: rows go straight to the shuffle and copies are dropped there by sorting; only seconds of a log that hold a large share of all rows, found by a sketch of fixed size, are still combined first. The sketch needs Spark 4.1.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 876 -> 672 s, shuffle 1.51 -> 2.00 GB, spill 1.00 -> 0.00 GB, read 1.34 -> 1.30 GB, longest task 42 -> 15 s, peak JVM execution memory of a task 885 -> 336 MB; at 6 GB of input CPU 3591 -> 2805 s, shuffle 8.98 -> 11.89 GB, spill 6.08 -> 0.00 GB, read 8.86 -> 8.85 GB, longest task 56 -> 17 s, peak JVM execution memory of a task 1544 -> 336 MB; with hot keys, at 1 GB of input CPU 800 -> 646 s, shuffle 1.51 -> 2.00 GB, spill 1.03 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 885 -> 336 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotlog.functions.paths import state_code
@@ -11,6 +11,10 @@ from ballotlog.schema import RAW_LOG
 
 RAW_NAMES = RAW_LOG.fieldNames()
 
+# Copies are brought together by sorting. Log and time lead, so a stored
+# result keeps the rows of a log side by side and compresses well.
+SORTED_BY = ["filename", *RAW_NAMES[:-1]]
+
 
 def duplicate_rows(raw: DataFrame) -> DataFrame:
     """Each set of identical rows (nulls equal) stored more than once, with its size.
@@ -27,8 +31,31 @@ def duplicate_rows(raw: DataFrame) -> DataFrame:
 
 
 def dedupe(raw: DataFrame) -> DataFrame:
-    """One row per distinct combination of the seven columns."""
-    return raw.select(*RAW_NAMES).distinct()
+    """One row per distinct combination of the seven columns.
+
+    Most rows have no copy, so they are not combined before the shuffle: that
+    would hold every row of a task in memory and leave as many. Only rows of
+    crowded seconds are.
+    """
+    crowded, others = split_crowded_seconds(raw.select(*RAW_NAMES))
+    place = F.row_number().over(Window.partitionBy(*SORTED_BY).orderBy("filename"))
+    first = others.repartition(*RAW_NAMES).withColumn("_place", place).where("_place = 1").drop("_place")
+    return crowded.distinct().unionByName(first)
+
+
+def split_crowded_seconds(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` of those seconds of a log that hold over a thousandth of all rows, and all other rows.
+
+    All copies of a row share its log and time, so a row with very many copies
+    is always in the first part. The sketch that finds these seconds has a
+    fixed size and names at most 2,000 of them, however large the table is; in
+    a table of few rows it may name emptier ones too.
+    """
+    second = F.xxhash64("filename", "column0")
+    found = rows.select(second.alias("second")).agg(F.expr("approx_top_k(second, 2000, 4096)").alias("top"))
+    crowded = F.broadcast(found.select(F.explode("top.item").alias("_second")))
+    same = second == F.col("_second")
+    return rows.join(crowded, same, "left_semi"), rows.join(crowded, same, "left_anti")
 
 
 def file_row_counts(raw: DataFrame, round_no: int = 2) -> DataFrame:
