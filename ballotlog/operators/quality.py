duplicate_log_rows: count copies after the shuffle, where they meet

Symptom: duplicate_log_rows wrote 1523 MB of spill for a log table of 40 million rows (0.35 GB), in memory of about 450 MB a task.
Evidence: all of it came from counting rows in the scan stage, whose hash tables held every row of a task and passed on 40.19 of 40.44 million.
Fix: rows are shuffled as they are and each set of copies is counted there in sorted order; only seconds of a log that hold a large share of all rows are still counted first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 544 -> 403 s, shuffle 2.17 -> 2.00 GB, spill 1.82 -> 0.00 GB, read 0.39 -> 0.53 GB, longest task 36 -> 9 s, peak JVM execution memory of a task 885 -> 336 MB; at 6 GB of input CPU 2313 -> 1657 s, shuffle 13.06 -> 11.89 GB, spill 11.15 -> 0.00 GB, read 2.31 -> 3.08 GB, longest task 53 -> 19 s, peak JVM execution memory of a task 1611 -> 336 MB; with hot keys, at 1 GB of input CPU 518 -> 463 s, shuffle 2.11 -> 2.00 GB, spill 1.77 -> 0.00 GB, read 0.41 -> 0.55 GB, longest task 34 -> 10 s, peak JVM execution memory of a task 885 -> 336 MB.

@@ -19,15 +19,16 @@ SORTED_BY = ["filename", *RAW_NAMES[:-1]]
 def duplicate_rows(raw: DataFrame) -> DataFrame:
     """Each set of identical rows (nulls equal) stored more than once, with its size.
 
-    Identical rows are counted with map-side partial aggregation, so even a
-    set of copies holding a large share of the table is collapsed inside
-    each task before the shuffle.
+    As in :func:`dedupe`, only rows of crowded seconds are counted before the
+    shuffle, so a set of copies holding a large share of the table never
+    reaches one task whole.
     """
-    return (
-        raw.groupBy(*RAW_NAMES)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .filter(F.col("copies") > 1)
-    )
+    crowded, others = split_crowded_seconds(raw.select(*RAW_NAMES))
+    copies = Window.partitionBy(*SORTED_BY).orderBy("filename")
+    size = F.count(F.lit(1)).over(copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    counted = others.repartition(*RAW_NAMES).withColumns({"copies": size, "_place": F.row_number().over(copies)})
+    sets = crowded.groupBy(*RAW_NAMES).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    return sets.unionByName(counted.where("_place = 1 and copies > 1").drop("_place"))
 
 
 def dedupe(raw: DataFrame) -> DataFrame:

@@ -34,8 +34,9 @@ def test_only_very_common_rows_are_set_apart(rows):
     assert (crowded.count(), others.count()) == (5000, 20100)
 
 
-def test_rows_are_not_combined_before_the_shuffle_that_joins_copies(rows):
-    plan = qa.dedupe(rows)._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("report", [qa.dedupe, qa.duplicate_rows])
+def test_rows_are_not_combined_before_the_shuffle_that_joins_copies(rows, report):
+    plan = report(rows)._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate(keys=[column" not in plan.split("REPARTITION_BY_COL")[1]
 
 
@@ -44,3 +45,9 @@ def test_dedupe_keeps_each_row_once(spark, rows):
     odd = odd_rows()
     assert Counter(map(tuple, qa.dedupe(spark.createDataFrame(odd, RAW_LOG)).collect())) == Counter(set(odd))
     assert qa.dedupe(spark.createDataFrame([], RAW_LOG)).collect() == []
+
+
+def test_duplicate_rows_counts_every_set_of_copies(spark, rows):
+    for table in (rows, spark.createDataFrame(odd_rows(), RAW_LOG), spark.createDataFrame([], RAW_LOG)):
+        sizes = Counter(map(tuple, table.collect()))
+        assert Counter(map(tuple, qa.duplicate_rows(table).collect())) == Counter((*row, n) for row, n in sizes.items() if n > 1)
