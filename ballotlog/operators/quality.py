dedupe_logs: keep first copies with one pass over the sorted rows

Symptom: after its shuffle, dedupe_logs spent more CPU time on dropping copies than sorting and writing need.
Evidence: filtering on a row number made Spark compare all sorted rows twice, in a WindowGroupLimit and again in the window.
Fix: a row is kept if the window finds no copy before it, which takes a single pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 876 -> 672 s, shuffle 1.51 -> 2.00 GB, spill 1.00 -> 0.00 GB, read 1.34 -> 1.30 GB, longest task 42 -> 15 s, peak JVM execution memory of a task 885 -> 336 MB; at 6 GB of input CPU 3591 -> 2805 s, shuffle 8.98 -> 11.89 GB, spill 6.08 -> 0.00 GB, read 8.86 -> 8.85 GB, longest task 56 -> 17 s, peak JVM execution memory of a task 1544 -> 336 MB; with hot keys, at 1 GB of input CPU 800 -> 646 s, shuffle 1.51 -> 2.00 GB, spill 1.03 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 885 -> 336 MB.

@@ -39,8 +39,8 @@ def dedupe(raw: DataFrame) -> DataFrame:
     crowded seconds are.
     """
     crowded, others = split_crowded_seconds(raw.select(*RAW_NAMES))
-    place = F.row_number().over(Window.partitionBy(*SORTED_BY).orderBy("filename"))
-    first = others.repartition(*RAW_NAMES).withColumn("_place", place).where("_place = 1").drop("_place")
+    earlier_copy = F.lag(F.lit(True)).over(Window.partitionBy(*SORTED_BY).orderBy("filename"))
+    first = others.repartition(*RAW_NAMES).withColumn("_earlier_copy", earlier_copy).where("_earlier_copy is null").drop("_earlier_copy")
     return crowded.distinct().unionByName(first)
 
 
